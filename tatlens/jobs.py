@@ -9,10 +9,15 @@ writing the result is left to the caller or to ``tatlens.sources.sinks``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from tatlens.config import run_config
 from tatlens.plans import fact as FT
+from tatlens.plans import journey as J
+from tatlens.plans import quality as Q
+from tatlens.plans import reports as R
+from tatlens.plans import tasklogs as TL
 from tatlens.plans import logistics as L
 from tatlens.plans import orders as O
 from tatlens.plans import sla as S
@@ -183,3 +188,275 @@ def priority_delivery_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return FT.priority_delivery_fact(src, run)
 
 
+
+
+# ---------------------------------------------------------------- SLA reports
+
+def _cohort_rows(spark: SparkSession, source_dir: str):
+    src, run = _open(spark, source_dir)
+    return src, run, _adherence(src, run, G.priority_order_cohort(src["order_facts"], run))
+
+
+def daily_sla_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard tile per placement date: orders, delivered, on time, breached, on-time share."""
+    return R.daily_sla_summary(_cohort_rows(spark, source_dir)[2])
+
+
+def city_sla_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Promise adherence per normalised delivery city."""
+    return R.city_sla_summary(_cohort_rows(spark, source_dir)[2])
+
+
+def hourly_placement_sla(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Breach share by hour of placement."""
+    return R.hourly_placement_sla(_cohort_rows(spark, source_dir)[2])
+
+
+def retailer_type_sla(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Promise adherence per retail partner type."""
+    src, run, rows = _cohort_rows(spark, source_dir)
+    return R.retailer_type_sla(O.retailer_type(rows, src["partners"]))
+
+
+def rider_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries and breaches per rider."""
+    return R.rider_performance(_cohort_rows(spark, source_dir)[2])
+
+
+def rolling_city_adherence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven-day trailing on-time share per delivery city and placement date."""
+    return R.rolling_city_adherence(_cohort_rows(spark, source_dir)[2])
+
+
+def carrier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per logistics partner: shipments, deliveries, breaches, late cancellations, mean turnaround."""
+    return R.carrier_scorecard(_cohort_rows(spark, source_dir)[2])
+
+
+def carrier_breach_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carrier-days with a breach share far above the carrier's usual level."""
+    return R.carrier_breach_anomalies(_cohort_rows(spark, source_dir)[2])
+
+
+def parent_order_sla(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer view per parent order: on time only if all its orders were."""
+    return R.parent_order_sla(_cohort_rows(spark, source_dir)[2])
+
+
+def open_overdue_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders past their deadline at the run date, undelivered and not cancelled."""
+    _, run, rows = _cohort_rows(spark, source_dir)
+    return R.open_overdue_orders(rows, run)
+
+
+def cashback_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child orders whose breach and cashback disagree."""
+    src, run, rows = _cohort_rows(spark, source_dir)
+    cash = O.breach_cashback(src["legacy_orders"], src["child_orders"], src["wallet_txns"], run)
+    return R.cashback_reconciliation(rows, cash)
+
+
+def _rows_with_tat(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, run, rows = _cohort_rows(spark, source_dir)
+    return rows.select("*", *S.turnaround_columns(run))
+
+
+def promise_buffer_p95(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery city, the promise length 95% of delivered priority orders met."""
+    return R.promise_buffer_p95(_rows_with_tat(spark, source_dir))
+
+
+def promise_slot_recommendation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per city and placement hour, the promise length 90% of orders met."""
+    return R.promise_slot_recommendation(_rows_with_tat(spark, source_dir))
+
+
+def approx_tat_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of placement-to-delivery minutes per city."""
+    return R.approx_tat_quantiles(_rows_with_tat(spark, source_dir))
+
+
+def fees_and_cashback_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Priority fees collected and guarantee cashback paid per placement date."""
+    src, run = _open(spark, source_dir)
+    cohort = G.priority_order_cohort(src["order_facts"], run)
+    fees = O.priority_fees(src["legacy_orders"], src["child_orders"], run)
+    cash = O.breach_cashback(src["legacy_orders"], src["child_orders"], src["wallet_txns"], run)
+    return R.fees_and_cashback_daily(cohort, fees, cash)
+
+
+def jit_green_share_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of JIT priority orders fully in stock, per supplier city."""
+    src, run = _open(spark, source_dir)
+    rows = O.green_to_jit(G.priority_order_cohort(src["order_facts"], run),
+                          G.legacy_item_availability(src["notes"], src["note_logs"], run),
+                          O.child_item_availability(src["child_orders"]))
+    return R.jit_green_share_by_city(rows)
+
+
+def stage_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, min and max of each stage duration per supplier city."""
+    src, run = _open(spark, source_dir)
+    return R.stage_duration_stats(stage_turnaround_rows(src, run))
+
+
+def picker_wait_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Picker wait minutes in fixed buckets per supplier city."""
+    src, run = _open(spark, source_dir)
+    rows = L.attach_warehouse(G.recent_orders(src["order_facts"], run), src["warehouse_orders"], run)
+    return R.picker_wait_histogram(rows)
+
+
+def cohort_client_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort size per load date, client, category and order system."""
+    src, run = _open(spark, source_dir)
+    return R.cohort_client_mix(G.priority_order_cohort(src["order_facts"], run))
+
+
+def orders_without_shipment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recent priority orders without any recent shipment."""
+    src, run = _open(spark, source_dir)
+    return R.orders_without_shipment(G.priority_order_cohort(src["order_facts"], run),
+                                     G.recent_shipments(src["shipments"], run))
+
+
+def multi_shipment_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders matching two or more recent shipments."""
+    src, run = _open(spark, source_dir)
+    return R.multi_shipment_orders(G.recent_orders(src["order_facts"], run), G.recent_shipments(src["shipments"], run))
+
+
+def wrong_pincode_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top 20 destination pincodes by shipments flagged for a wrong pincode."""
+    src, run = _open(spark, source_dir)
+    spine = G.recent_orders(src["order_facts"], run).select("order_id", "reference_id", "order_placed_at",
+                                                            "delivery_pincode")
+    rows = L.attach_shipments(spine, L.shipment_side(G.recent_shipments(src["shipments"], run)))
+    rows = rows.select("delivery_pincode", "shipment_id", L.exception_columns()["wrong_pincode_flag"])
+    return R.wrong_pincode_hotspots(rows)
+
+
+def express_charge_missing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child priority orders without an express-charge entry."""
+    src, run = _open(spark, source_dir)
+    return R.express_charge_missing(G.priority_order_cohort(src["order_facts"], run), src["child_orders"])
+
+
+def spine_legacy_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Legacy priority orders on the spine that the legacy order system does not know."""
+    src, run = _open(spark, source_dir)
+    return R.spine_legacy_coverage(G.priority_order_cohort(src["order_facts"], run), src["legacy_orders"])
+
+
+def item_availability_all_systems(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Legacy product counts and child item counts in one table."""
+    src, run = _open(spark, source_dir)
+    return R.item_availability_all_systems(G.legacy_item_availability(src["notes"], src["note_logs"], run),
+                                           O.child_item_availability(src["child_orders"]))
+
+
+def ucode_availability_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product code: how often availability checks found it available."""
+    src, run = _open(spark, source_dir)
+    return R.ucode_availability_rate(G.matched_availability_checks(src["notes"], src["note_logs"], run))
+
+
+def duplicate_guarantee_credits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child orders paid the priority guarantee more than once."""
+    src, run = _open(spark, source_dir)
+    return R.duplicate_guarantee_credits(O.wallet_credits(src["wallet_txns"], run), src["wallet_txns"])
+
+
+def cancellation_timing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cancelled shipments per carrier: before dispatch, before OFD, after OFD."""
+    src, run = _open(spark, source_dir)
+    return R.cancellation_timing(G.recent_shipments(src["shipments"], run))
+
+
+def ofd_reattempt_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per carrier: shipments sent out for delivery more than once."""
+    src, run = _open(spark, source_dir)
+    return R.ofd_reattempt_report(G.recent_shipments(src["shipments"], run))
+
+
+def first_attempt_success(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of completed shipments per carrier delivered on the first attempt."""
+    src, run = _open(spark, source_dir)
+    ms = G.delivery_milestones(src["trip_tasks"], src["trip_task_logs"], run)
+    return R.first_attempt_success(ms, src["shipments"])
+
+
+def client_code_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Client codes the cohort drops only because of case or blanks."""
+    src, run = _open(spark, source_dir)
+    return R.client_code_anomalies(src["order_facts"], run)
+
+
+# ---------------------------------------------------------------- task logs and quality
+
+def task_log_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean task logs: one row per log id, times parsed, status as written."""
+    src, run = _open(spark, source_dir)
+    return TL.task_log_dedup(src["trip_task_logs"], run)
+
+
+def delivery_attempt_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per shipment: attempts and failed attempts before the first completion."""
+    src, run = _open(spark, source_dir)
+    ms = G.delivery_milestones(src["trip_tasks"], src["trip_task_logs"], run)
+    return TL.delivery_attempt_counts(src["trip_tasks"], src["trip_task_logs"], ms, run)
+
+
+def shipment_status_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per shipment: its last-mile status sequence with consecutive repeats collapsed."""
+    src, run = _open(spark, source_dir)
+    return TL.shipment_status_sequence(src["trip_tasks"], TL.task_log_dedup(src["trip_task_logs"], run))
+
+
+def stuck_tasks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tasks with more than 200 status logs, with their span and status count."""
+    src, _ = _open(spark, source_dir)
+    return TL.stuck_tasks(src["trip_task_logs"])
+
+
+def heavy_hitter_tasks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tasks producing an outsized share of status logs, with their counts."""
+    src, _ = _open(spark, source_dir)
+    return TL.heavy_hitter_tasks(src["trip_task_logs"])
+
+
+def late_log_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per load date: task logs that landed after the date of their own time."""
+    src, _ = _open(spark, source_dir)
+    return TL.late_log_arrivals(src["trip_task_logs"])
+
+
+def lookback_boundary_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source: rows before, inside and after the window, and undated rows."""
+    src, run = _open(spark, source_dir)
+    return Q.lookback_boundary_check(src, run)
+
+
+def source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source and load date: rows, distinct rows and NULL first keys."""
+    src, _ = _open(spark, source_dir)
+    return Q.source_row_counts(src)
+
+
+def unparsable_time_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows whose text time is present but unreadable."""
+    src, _ = _open(spark, source_dir)
+    return Q.unparsable_time_quarantine(src)
+
+
+def order_journey(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cohort order: its milestone timeline in time order."""
+    src, run = _open(spark, source_dir)
+    spine = L.attach_warehouse(G.priority_order_cohort(src["order_facts"], run), src["warehouse_orders"], run)
+    return J.order_journey(_adherence(src, run, spine))
+
+
+def order_facts_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current row per order, from its latest load."""
+    src, _ = _open(spark, source_dir)
+    return J.order_facts_current(src["order_facts"])
