@@ -17,6 +17,7 @@ from tatlens.plans import fact as FT
 from tatlens.plans import journey as J
 from tatlens.plans import quality as Q
 from tatlens.plans import reports as R
+from tatlens.plans import sketches as SK
 from tatlens.plans import tasklogs as TL
 from tatlens.plans import logistics as L
 from tatlens.plans import orders as O
@@ -460,3 +461,24 @@ def order_facts_current(spark: SparkSession, source_dir: str) -> DataFrame:
     """One current row per order, from its latest load."""
     src, _ = _open(spark, source_dir)
     return J.order_facts_current(src["order_facts"])
+
+
+# ---------------------------------------------------------------- approximate and sampled views
+
+def approx_daily_active_riders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct riders and delivery pincodes per placement date."""
+    src, run = _open(spark, source_dir)
+    return SK.approx_daily_active_riders(G.priority_order_cohort(src["order_facts"], run))
+
+
+def approx_distinct_ucodes_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct products ordered per supplier city in the window."""
+    src, run = _open(spark, source_dir)
+    return SK.approx_distinct_ucodes_by_city(G.recent_orders(src["order_facts"], run),
+                                             R.recent(src["notes"], run))
+
+
+def sampled_order_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reproducible 1% sample of recent priority orders with their delivery city."""
+    src, run = _open(spark, source_dir)
+    return SK.sampled_order_audit(G.priority_order_cohort(src["order_facts"], run))
