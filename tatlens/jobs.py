@@ -23,7 +23,9 @@ from tatlens.plans import logistics as L
 from tatlens.plans import orders as O
 from tatlens.plans import sla as S
 from tatlens.plans import staging as G
-from tatlens.sources import SourceTables
+from tatlens.sources import SourceTables, sinks
+from tatlens.sources.schemas import SOURCE_SCHEMAS
+from tatlens.streaming.paths import new_run_dir
 
 
 def _open(spark: SparkSession, source_dir: str):
@@ -482,3 +484,48 @@ def sampled_order_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reproducible 1% sample of recent priority orders with their delivery city."""
     src, run = _open(spark, source_dir)
     return SK.sampled_order_audit(G.priority_order_cohort(src["order_facts"], run))
+
+
+# ---------------------------------------------------------------- publishing
+
+def run_staging(spark: SparkSession, source_dir: str, staging_dir: str, fmt: str = "parquet") -> None:
+    """Rebuild the four staging tables below ``staging_dir``, replacing the previous run."""
+    for name, job in (("delivery_milestones", delivery_milestones),
+                      ("legacy_item_availability", legacy_item_availability),
+                      ("priority_order_cohort", priority_order_cohort),
+                      ("recent_shipments", recent_shipments)):
+        sinks.stage_table(job(spark, source_dir), f"{staging_dir.rstrip('/')}/{name}", fmt)
+
+
+def publish_fact(spark: SparkSession, source_dir: str, target: str, fmt: str = "parquet",
+                 dynamic: bool = False) -> None:
+    """Build the fact and publish it by placement date in large files.
+
+    ``dynamic`` replaces only the dates present; the default replaces the target.
+    """
+    sinks.compact_write(priority_delivery_fact(spark, source_dir), target, "dt", fmt=fmt, dynamic=dynamic)
+
+
+def cohort_placements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort rows' order id and placement time, partitioned by placement date."""
+    src, run = _open(spark, source_dir)
+    return G.priority_order_cohort(src["order_facts"], run).select(
+        "order_id", "order_placed_at", F.to_date("order_placed_at").alias("dt"))
+
+
+def publish_cohort_partitions(spark: SparkSession, source_dir: str, target: str, fmt: str = "parquet") -> None:
+    """Publish cohort placements into ``target``, replacing only the placement dates present."""
+    sinks.overwrite_partitions(cohort_placements(spark, source_dir), target, ("dt",), fmt)
+
+
+def read_published(spark: SparkSession, target: str, schema, fmt: str = "parquet") -> DataFrame:
+    return spark.read.schema(schema).format(fmt).load(target)
+
+
+def compact_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write recent shipments as large files per load date into a fresh folder and read them back."""
+    src, run = _open(spark, source_dir)
+    target = new_run_dir(spark, "compact_publish")
+    sinks.compact_write(G.recent_shipments(src["shipments"], run), target, "dt")
+    back = read_published(spark, target, SOURCE_SCHEMAS["shipments"])
+    return back.select("shipment_id", "reference_id", "lbn", "delivered_time", "dt")
