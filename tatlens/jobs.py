@@ -529,3 +529,57 @@ def compact_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     sinks.compact_write(G.recent_shipments(src["shipments"], run), target, "dt")
     back = read_published(spark, target, SOURCE_SCHEMAS["shipments"])
     return back.select("shipment_id", "reference_id", "lbn", "delivered_time", "dt")
+
+
+# ---------------------------------------------------------------- order families
+
+def order_family_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders grouped into families through shared parents and rollup keys."""
+    from tatlens.plans import graph
+    src, _ = _open(spark, source_dir)
+    return graph.order_family_groups(src["order_facts"], src["child_orders"])
+
+
+# ---------------------------------------------------------------- models and attribution
+
+def breach_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Breach probability of later priority orders from a model trained on earlier ones."""
+    from tatlens.plans import models
+    return models.breach_risk_model(_cohort_rows(spark, source_dir)[2])
+
+
+def delivery_minutes_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted placement-to-delivery minutes of later delivered priority orders."""
+    from tatlens.plans import models
+    src, run, rows = _cohort_rows(spark, source_dir)
+    return models.delivery_minutes_model(rows, L.recent_warehouse_orders(src["warehouse_orders"], run))
+
+
+def delivery_zone_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery pincodes clustered into zones by delivery-time profile."""
+    from tatlens.plans import models
+    return models.delivery_zone_clusters(_rows_with_tat(spark, source_dir))
+
+
+def breach_driver_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For breached priority orders, the stage that overran its usual length the most."""
+    src, run = _open(spark, source_dir)
+    spine = L.attach_warehouse(G.priority_order_cohort(src["order_facts"], run), src["warehouse_orders"], run)
+    return R.breach_driver_attribution(_adherence(src, run, spine).select("*", *S.stage_columns()))
+
+
+# ---------------------------------------------------------------- incremental refresh
+
+def fact_late_row_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows of the placement dates touched by rows loaded on or after the run date."""
+    from tatlens.plans import refresh
+    src, run = _open(spark, source_dir)
+    return refresh.refreshed_partitions(src, run)
+
+
+def refresh_fact_partitions(spark: SparkSession, source_dir: str, target: str, since=None,
+                            fmt: str = "parquet") -> None:
+    """Rebuild and replace only the fact partitions touched by rows loaded since ``since``."""
+    from tatlens.plans import refresh
+    src, run = _open(spark, source_dir)
+    sinks.compact_write(refresh.refreshed_partitions(src, run, since), target, "dt", fmt=fmt, dynamic=True)
