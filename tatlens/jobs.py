@@ -583,3 +583,57 @@ def refresh_fact_partitions(spark: SparkSession, source_dir: str, target: str, s
     from tatlens.plans import refresh
     src, run = _open(spark, source_dir)
     sinks.compact_write(refresh.refreshed_partitions(src, run, since), target, "dt", fmt=fmt, dynamic=True)
+
+
+# ---------------------------------------------------------------- further reports
+
+def fee_coverage_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of priority orders per placement date and order system with a priority fee recorded."""
+    src, run = _open(spark, source_dir)
+    return R.fee_coverage_daily(G.priority_order_cohort(src["order_facts"], run),
+                                O.priority_fees(src["legacy_orders"], src["child_orders"], run))
+
+
+def pickup_to_delivery_by_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per carrier: minutes from the latest first-mile pickup scan to delivery."""
+    src, run = _open(spark, source_dir)
+    ships = L.shipment_side(G.recent_shipments(src["shipments"], run),
+                            G.delivery_milestones(src["trip_tasks"], src["trip_task_logs"], run))
+    fm = L.first_mile_pickup(src["first_mile_logs"], run).select(F.col("lbn").alias("__lbn"), "fm_created_on")
+    rows = ships.join(fm, ships["lbn"] == fm["__lbn"], "left").withColumn("done_time", S.done_time())
+    return R.pickup_to_delivery_by_carrier(rows)
+
+
+# ---------------------------------------------------------------- dashboard batch
+
+DASHBOARD_REPORTS = {
+    "daily_sla_summary": R.daily_sla_summary,
+    "city_sla_summary": R.city_sla_summary,
+    "hourly_placement_sla": R.hourly_placement_sla,
+    "rider_performance": R.rider_performance,
+    "rolling_city_adherence": R.rolling_city_adherence,
+    "carrier_scorecard": R.carrier_scorecard,
+    "carrier_breach_anomalies": R.carrier_breach_anomalies,
+    "parent_order_sla": R.parent_order_sla,
+    "promise_buffer_p95": R.promise_buffer_p95,
+    "promise_slot_recommendation": R.promise_slot_recommendation,
+}
+
+
+def run_dashboard(spark: SparkSession, source_dir: str, target_dir: str, fmt: str = "parquet") -> list[str]:
+    """Write the cohort adherence rows once, then every dashboard report from that table.
+
+    The adherence rows (cohort times shipments, with milestones from the
+    largest source, the task logs) are the common input of all reports;
+    writing them once replaces one recomputation per report with one scan of
+    a table that is also the restart point if the job is interrupted.
+    """
+    _, run, rows = _cohort_rows(spark, source_dir)
+    base = f"{target_dir.rstrip('/')}/adherence_rows"
+    sinks.stage_table(rows.select("*", *S.turnaround_columns(run)), base, fmt)
+    staged = spark.read.format(fmt).load(base)
+    written = []
+    for name, report in DASHBOARD_REPORTS.items():
+        sinks.stage_table(report(staged), f"{target_dir.rstrip('/')}/{name}", fmt)
+        written.append(name)
+    return written

@@ -404,3 +404,23 @@ def breach_driver_attribution(stage_rows: DataFrame) -> DataFrame:
     out = j.select("order_id", "shipment_id", *stages, top.alias("__top"))
     return out.select("order_id", "shipment_id", F.col("__top.stage").alias("driver_stage"),
                       F.col("__top.excess").alias("excess_minutes"), *stages)
+
+
+def fee_coverage_daily(cohort: DataFrame, fees: DataFrame) -> DataFrame:
+    """Per placement date and order system: cohort orders, orders with a fee recorded, coverage share."""
+    system = F.when(F.col("order_id").startswith("C"), "child").otherwise("legacy")
+    f = fees.where(F.col("priority_delivery_charge").isNotNull()).select(F.col("order_id").alias("__f")).distinct()
+    per_order = cohort.select(F.to_date("order_placed_at").alias("placed_date"), system.alias("system"),
+                              "order_id").distinct()
+    j = per_order.join(f, per_order["order_id"] == f["__f"], "left")
+    out = j.groupBy("placed_date", "system").agg(
+        F.count(F.lit(1)).alias("orders"), _count_if(F.col("__f").isNotNull()).alias("with_fee"))
+    return out.withColumn("fee_coverage", F.col("with_fee") / F.col("orders"))
+
+
+def pickup_to_delivery_by_carrier(shipments_with_pickup: DataFrame) -> DataFrame:
+    """Per carrier: shipments with both a first-mile pickup and a delivery, and mean minutes between them."""
+    r = shipments_with_pickup.where(F.col("fm_created_on").isNotNull() & F.col("done_time").isNotNull())
+    m = minutes_between(F.col("fm_created_on"), F.col("done_time"))
+    return r.groupBy("partner").agg(F.count(F.lit(1)).alias("shipments"), F.avg(m).alias("mean_minutes"),
+                                    F.min(m).alias("min_minutes"), F.max(m).alias("max_minutes"))

@@ -72,3 +72,12 @@ def test_refresh_rebuilds_touched_dates_like_a_full_build(spark, sf001, scratch_
     assert dates
     expected = jobs.priority_delivery_fact(spark, sf001).where(F.col("dt").isin(dates))
     assert bag(touched.collect()) == bag(expected.collect())
+
+
+def test_dashboard_reports_from_staged_rows_equal_direct_reports(spark, sf001, scratch_dir):
+    written = jobs.run_dashboard(spark, sf001, scratch_dir)
+    for name in ("daily_sla_summary", "carrier_scorecard", "promise_buffer_p95"):
+        assert name in written
+        staged = spark.read.parquet(os.path.join(scratch_dir, name))
+        direct = getattr(jobs, name)(spark, sf001)
+        assert bag(staged.select(*direct.columns).collect()) == bag(direct.collect())
