@@ -25,6 +25,11 @@ def _count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
 
+def exact_mean_minutes(seconds_sum: str, n: str) -> Column:
+    """Mean minutes from an integer sum of whole seconds: one rounding, whatever the row order."""
+    return F.when(F.col(n) > 0, F.col(seconds_sum) / F.col(n) / F.lit(60.0))
+
+
 def _share(num: str, den: str) -> Column:
     return F.when(F.col(den) > 0, F.col(num) / F.col(den))
 
@@ -113,7 +118,7 @@ def rolling_city_adherence(rows: DataFrame, days: int = 7) -> DataFrame:
 def carrier_scorecard(rows: DataFrame) -> DataFrame:
     """Per carrier: shipments, deliveries, breaches, cancellations after OFD, mean turnaround."""
     r = rows.where(F.col("shipment_id").isNotNull())
-    tat = minutes_between(F.col("order_placed_at"), F.col("done_time"))
+    secs = F.unix_timestamp("done_time") - F.unix_timestamp("order_placed_at")
     cancelled = F.col("shipment_cancellation_time").isNotNull() & (
         F.col("shipment_cancellation_time") >= F.col("latest_ofd_time"))
     return r.groupBy("partner").agg(
@@ -121,8 +126,8 @@ def carrier_scorecard(rows: DataFrame) -> DataFrame:
         _count_if(_delivered()).alias("delivered"),
         F.sum("breached_flag").cast("long").alias("breached"),
         _count_if(cancelled).alias("cancelled_after_ofd"),
-        F.avg(F.when(_delivered(), tat)).alias("mean_tat_minutes"),
-    )
+        F.sum(F.when(_delivered(), secs)).alias("__s"),
+    ).withColumn("mean_tat_minutes", exact_mean_minutes("__s", "delivered")).drop("__s")
 
 
 def carrier_breach_anomalies(rows: DataFrame, min_delivered: int = 20, z_limit: float = 3.0) -> DataFrame:
@@ -238,13 +243,28 @@ STAGES = ["picker_wait_time", "tat_picker_task_rfd", "tat_picker_task_assigned_w
 
 
 def stage_duration_stats(stage_rows: DataFrame) -> DataFrame:
-    """Per supplier city and stage: count, mean, min and max of the stage minutes."""
+    """Per supplier city and stage: count, mean, min and max of the stage minutes.
+
+    Stages are summed as whole seconds, so the mean does not depend on row order.
+    """
+    secs = {
+        "picker_wait_time": ("min_task_created_time", "min_task_assigned_time"),
+        "tat_picker_task_rfd": ("min_task_created_time", F.coalesce(F.col("max_rfd_time"),
+                                                                    F.col("first_mile_out_time_forward"))),
+        "tat_picker_task_assigned_wh_billing": ("min_task_assigned_time", "min_store_invoice_generated_time"),
+        "tat_rfd_delivered": ("wh_rfd_time", "done_time"),
+    }
+    cols = [(F.unix_timestamp(F.col(b) if isinstance(b, str) else b) - F.unix_timestamp(a)).alias(s)
+            for s, (a, b) in secs.items()]
     pairs = ", ".join(f"'{s}', `{s}`" for s in STAGES)
-    long = stage_rows.select(supplier_city().alias("city"), *STAGES).select(
-        "city", F.expr(f"stack({len(STAGES)}, {pairs}) AS (stage, minutes)"))
-    return long.groupBy("city", "stage").agg(
-        F.count("minutes").alias("n"), F.avg("minutes").alias("mean_minutes"),
-        F.min("minutes").alias("min_minutes"), F.max("minutes").alias("max_minutes"))
+    long = stage_rows.select(supplier_city().alias("city"), *cols).select(
+        "city", F.expr(f"stack({len(STAGES)}, {pairs}) AS (stage, seconds)"))
+    out = long.groupBy("city", "stage").agg(
+        F.count("seconds").alias("n"), F.sum("seconds").alias("__s"),
+        F.min("seconds").alias("__min"), F.max("seconds").alias("__max"))
+    return out.select("city", "stage", "n", exact_mean_minutes("__s", "n").alias("mean_minutes"),
+                      (F.col("__min") / F.lit(60.0)).alias("min_minutes"),
+                      (F.col("__max") / F.lit(60.0)).alias("max_minutes"))
 
 
 def picker_wait_histogram(warehouse_rows: DataFrame) -> DataFrame:

@@ -15,10 +15,10 @@ WITH milestones AS (
     FROM (SELECT * FROM shipments WHERE dt >= DATE '2024-01-01') s LEFT JOIN milestones m ON m.shipment_id = s.shipment_id
 ), st AS (
     SELECT NULLIF(lower(regexp_replace(coalesce(thea_city_name, supplier_city_name), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')), '') AS city,
-           date_diff('second', w.min_task_created_time, w.min_task_assigned_time) / 60.0 AS picker_wait_time,
-           date_diff('second', w.min_task_created_time, coalesce(o.max_rfd_time, s.first_mile_out_time_forward)) / 60.0 AS tat_picker_task_rfd,
-           date_diff('second', w.min_task_assigned_time, w.min_store_invoice_generated_time) / 60.0 AS tat_picker_task_assigned_wh_billing,
-           date_diff('second', w.max_rfd_time, s.done_time) / 60.0 AS tat_rfd_delivered
+           date_diff('second', w.min_task_created_time, w.min_task_assigned_time) AS picker_wait_time,
+           date_diff('second', w.min_task_created_time, coalesce(o.max_rfd_time, s.first_mile_out_time_forward)) AS tat_picker_task_rfd,
+           date_diff('second', w.min_task_assigned_time, w.min_store_invoice_generated_time) AS tat_picker_task_assigned_wh_billing,
+           date_diff('second', w.max_rfd_time, s.done_time) AS tat_rfd_delivered
     FROM (SELECT * FROM order_facts WHERE dt >= DATE '2024-01-01') o
     LEFT JOIN (SELECT * FROM warehouse_orders WHERE dt >= DATE '2024-01-01' AND coalesce(order_category, 'NA') NOT IN ('B2B_CD', 'B2B2B_CD')) w ON w.external_order_id = o.external_order_id
     LEFT JOIN ships s ON s.reference_id = o.reference_id
@@ -28,5 +28,6 @@ WITH milestones AS (
     UNION ALL SELECT city, 'tat_picker_task_assigned_wh_billing', tat_picker_task_assigned_wh_billing FROM st
     UNION ALL SELECT city, 'tat_rfd_delivered', tat_rfd_delivered FROM st
 )
-SELECT city, stage, COUNT(m) AS n, AVG(m) AS mean_minutes, CAST(MIN(m) AS DOUBLE) AS min_minutes, CAST(MAX(m) AS DOUBLE) AS max_minutes
+SELECT city, stage, COUNT(m) AS n, CASE WHEN COUNT(m) > 0 THEN SUM(m) / COUNT(m) / 60.0 END AS mean_minutes,
+       MIN(m) / 60.0 AS min_minutes, MAX(m) / 60.0 AS max_minutes
 FROM long GROUP BY 1, 2
