@@ -641,3 +641,65 @@ def run_dashboard(spark: SparkSession, source_dir: str, target_dir: str, fmt: st
         sinks.stage_table(report(staged), f"{target_dir.rstrip('/')}/{name}", fmt)
         written.append(name)
     return written
+
+
+# ---------------------------------------------------------------- building blocks as queries
+
+def table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order-spine row, read with the declared schema."""
+    src, _ = _open(spark, source_dir)
+    return src["order_facts"]
+
+
+def partition_lookback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Availability checks loaded inside the window (inclusive cutoff, open end)."""
+    src, run = _open(spark, source_dir)
+    return R.recent(src["note_logs"], run)
+
+
+def event_time_lookback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Task logs loaded and timed inside the window, with their parsed UTC time."""
+    src, run = _open(spark, source_dir)
+    return G.recent_task_logs(src["trip_task_logs"], run).select("id", "task_id", "status", "event_time_utc")
+
+
+def stage_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery milestones written twice as a staging table (the rerun replaces the first) and read back."""
+    target = new_run_dir(spark, "staging") + "/delivery_milestones"
+    for _ in range(2):
+        sinks.stage_table(delivery_milestones(spark, source_dir), target)
+    return spark.read.schema(delivery_milestones(spark, source_dir).schema).parquet(target)
+
+
+def overwrite_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort placements published twice with a full replace, partitioned by placement date, read back."""
+    rows = cohort_placements(spark, source_dir)
+    target = new_run_dir(spark, "overwrite")
+    for _ in range(2):
+        sinks.overwrite_table(rows, target, ("dt",))
+    return spark.read.schema(rows.schema).parquet(target)
+
+
+def project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-level columns of the fact for every recent order row: renamed, derived, placement date."""
+    src, run = _open(spark, source_dir)
+    o = G.recent_orders(src["order_facts"], run)
+    return o.select(
+        "order_id", F.col("external_order_id").alias("wh_order_id"), "mercury_client", "order_status",
+        F.coalesce("thea_city_name", "supplier_city_name").alias("supplier_city_name"),
+        F.col("flash_asset_name").alias("asset_name"), F.col("delivery_pincode").alias("destination_pincode"),
+        F.col("speinter_name").alias("sprinter_name"), F.hour("order_placed_at").alias("order_placed_hour"),
+        F.when(F.col("is_jit") == 1, 1).otherwise(0).alias("jit_flag"), F.to_date("order_placed_at").alias("dt"))
+
+
+def exclude_keep_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recent warehouse orders outside the B2B categories; orders without a category are kept."""
+    src, run = _open(spark, source_dir)
+    return L.recent_warehouse_orders(src["warehouse_orders"], run)
+
+
+def inner_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recent order lines matched to their recent availability checks."""
+    src, run = _open(spark, source_dir)
+    return G.matched_availability_checks(src["notes"], src["note_logs"], run).select(
+        "order_id", "note_id", "ucode", "log_id", "availability")
