@@ -133,19 +133,16 @@ def shipment_exception_flags(spark: SparkSession, source_dir: str) -> DataFrame:
                                       G.recent_shipments(src["shipments"], run))
 
 
-def _adherence(src, run, spine: DataFrame, cohort: bool = False) -> DataFrame:
-    """Spine rows times shipment matches with milestones; a cohort spine enriches only its shipments."""
-    ships, tasks = G.recent_shipments(src["shipments"], run), src["trip_tasks"]
-    if cohort:
-        ships = G.shipments_referenced_by(spine, ships)
-        tasks = G.tasks_of(tasks, ships)
-    return S.adherence_rows(spine, ships, G.delivery_milestones(tasks, src["trip_task_logs"], run))
+def _adherence(src, run, spine: DataFrame) -> DataFrame:
+    """Spine rows times shipment matches, with milestones, deadline, done time and flags."""
+    return S.adherence_rows(spine, G.recent_shipments(src["shipments"], run),
+                            G.delivery_milestones(src["trip_tasks"], src["trip_task_logs"], run))
 
 
 def cohort_adherence_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cohort rows times shipment matches with every spine and shipment column, deadline, done time and flags."""
     src, run = _open(spark, source_dir)
-    return _adherence(src, run, G.priority_order_cohort(src["order_facts"], run), cohort=True)
+    return _adherence(src, run, G.priority_order_cohort(src["order_facts"], run))
 
 
 def promise_adherence(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -201,7 +198,7 @@ def priority_delivery_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _cohort_rows(spark: SparkSession, source_dir: str):
     src, run = _open(spark, source_dir)
-    return src, run, _adherence(src, run, G.priority_order_cohort(src["order_facts"], run), cohort=True)
+    return src, run, _adherence(src, run, G.priority_order_cohort(src["order_facts"], run))
 
 
 def daily_sla_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -460,7 +457,7 @@ def order_journey(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per cohort order: its milestone timeline in time order."""
     src, run = _open(spark, source_dir)
     spine = L.attach_warehouse(G.priority_order_cohort(src["order_facts"], run), src["warehouse_orders"], run)
-    return J.order_journey(_adherence(src, run, spine, cohort=True))
+    return J.order_journey(_adherence(src, run, spine))
 
 
 def order_facts_current(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -569,7 +566,7 @@ def breach_driver_attribution(spark: SparkSession, source_dir: str) -> DataFrame
     """For breached priority orders, the stage that overran its usual length the most."""
     src, run = _open(spark, source_dir)
     spine = L.attach_warehouse(G.priority_order_cohort(src["order_facts"], run), src["warehouse_orders"], run)
-    return R.breach_driver_attribution(_adherence(src, run, spine, cohort=True).select("*", *S.stage_columns()))
+    return R.breach_driver_attribution(_adherence(src, run, spine).select("*", *S.stage_columns()))
 
 
 # ---------------------------------------------------------------- incremental refresh

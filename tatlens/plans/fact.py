@@ -44,16 +44,15 @@ def _keyed(df: DataFrame, key: str, *cols) -> DataFrame:
     return df.select(F.col(key).alias("__k"), *cols)
 
 
-def enriched_shipments(src, run: RunConfig, spine: DataFrame | None = None) -> DataFrame:
+def enriched_shipments(src, run: RunConfig) -> DataFrame:
     """Recent shipments with milestones, current trip task and first-mile pickup attached.
 
-    With ``spine``, only shipments it references (and their tasks) are enriched.
+    All recent shipments are enriched: narrowing them to the cohort first
+    would cost a full shuffle of shipments and tasks to save work only after
+    the task logs, the largest input, are already reduced per task.
     """
     recent = G.recent_shipments(src["shipments"], run)
     tasks = src["trip_tasks"]
-    if spine is not None:
-        recent = G.shipments_referenced_by(spine, recent)
-        tasks = G.tasks_of(tasks, recent)
     ships = L.shipment_side(recent, G.delivery_milestones(tasks, src["trip_task_logs"], run))
     task = G.current_trip_task(tasks, run).select(
         F.col("shipment_id").alias("__sid"), "trip_id", "task_id")
@@ -87,7 +86,7 @@ def fact_rows(src, run: RunConfig) -> DataFrame:
     rows = L.attach_warehouse(rows, src["warehouse_orders"], run)
     rows = O.customer_segment(rows, src.optional("order_customers"), run)
     rows = O.retailer_type(rows, src["partners"])
-    rows = L.attach_shipments(rows, enriched_shipments(src, run, spine))
+    rows = L.attach_shipments(rows, enriched_shipments(src, run))
     rows = rows.withColumn("end_edd_time", promise_deadline("committed_expected_delivery_date"))
     rows = rows.withColumn("done_time", S.done_time())
     return rows

@@ -108,17 +108,3 @@ def current_trip_task(trip_tasks: DataFrame, run: RunConfig) -> DataFrame:
     return partition_lookback(trip_tasks, run.cutoff).where(F.col("latest_task_flag") == 1).select(
         "task_id", "shipment_id", "trip_id")
 
-
-def shipments_referenced_by(spine: DataFrame, recent_shipments: DataFrame) -> DataFrame:
-    """Recent shipments whose reference appears on ``spine``.
-
-    When the spine is the priority cohort, later joins and aggregations then
-    carry only the cohort's share of shipments and tasks.
-    """
-    refs = spine.select("reference_id").where(F.col("reference_id").isNotNull())
-    return recent_shipments.join(refs, "reference_id", "left_semi")
-
-
-def tasks_of(trip_tasks: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Tasks of the given shipments."""
-    return trip_tasks.join(shipments.select("shipment_id"), "shipment_id", "left_semi")
