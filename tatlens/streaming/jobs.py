@@ -210,23 +210,36 @@ def start_breach_alerts(spark: SparkSession, log_stream: DataFrame, src, run: Ru
                         available_now: bool = True) -> StreamingQuery:
     """Keep per-shipment milestones current and append each newly breached pair once.
 
-    Each micro-batch stores its milestone updates, re-evaluates the cohort
-    against all milestones so far, and appends the breached pairs not alerted
-    by an earlier micro-batch.  A replayed batch rewrites only its own epoch.
+    A pair's breach can only change when its shipment's logs change, so each
+    micro-batch re-evaluates just the shipments it updated (their current
+    aggregate is in the batch); the first micro-batch also evaluates every
+    shipment once, covering deliveries known only from the shipment table.
+    Alerts already written by earlier micro-batches are not repeated, and a
+    replayed micro-batch rewrites only its own epoch.  Alerts use what is
+    known when the micro-batch runs and are never withdrawn: a completion
+    that arrives after a later one can leave an alert whose pair is no
+    longer breached.
     """
     ms_table, alert_table = f"{run_dir}/milestones", f"{run_dir}/alerts"
     spine = G.priority_order_cohort(src["order_facts"], run)
     ships = G.recent_shipments(src["shipments"], run)
-    trip_tasks = src["trip_tasks"]
+    off = run.local_offset_minutes
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, ms_table, epoch)
-        ms = read_delivery_milestones(spark, ms_table, trip_tasks, run, before=epoch + 1)
-        seen = read_epochs(spark, alert_table, ALERTS, before=epoch).select("order_id", "shipment_id")
-        new = breach_candidates(spine, ships, ms).join(seen, ["order_id", "shipment_id"], "left_anti")
-        write_epoch(new, alert_table, epoch)
-
-    updates = delivery_milestone_updates(log_stream, trip_tasks, run)
+        batch = batch.persist()
+        try:
+            write_epoch(batch, ms_table, epoch)
+            ms = batch.select("shipment_id",
+                              shift_minutes("first_attempt_utc", off).alias("last_mile_first_attempt_time"),
+                              shift_minutes("delivered_utc", off).alias("actual_delivered_time"))
+            scope = ships if epoch == 0 else ships.join(batch.select("shipment_id"), "shipment_id", "left_semi")
+            seen = read_epochs(spark, alert_table, ALERTS, before=epoch).select("order_id", "shipment_id")
+            new = breach_candidates(spine, scope, ms).join(seen, ["order_id", "shipment_id"], "left_anti")
+            write_epoch(new, alert_table, epoch)
+        finally:
+            batch.unpersist()
+
+    updates = delivery_milestone_updates(log_stream, src["trip_tasks"], run)
     return _start(updates, ms_table, f"{run_dir}/checkpoint", available_now=available_now, handler=handle)
 
 

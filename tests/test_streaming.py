@@ -84,3 +84,32 @@ def test_order_upsert_older_load_does_not_replace(spark, sf001, duck, scratch_di
     q = SJ.start_order_upsert(stream_source(spark, os.path.dirname(incoming), "order_facts", 1), table, ck)
     q.awaitTermination()
     assert_same(SJ.read_order_upsert(spark, table), duck, expected_sql("order_facts_current"))
+
+
+def test_breach_alerts_resume_in_parts(spark, sf001, duck, scratch_dir):
+    """Logs arriving in three parts plus a replay: every finally breached pair is alerted, none twice.
+
+    Alerts are appended on the information available when a micro-batch
+    runs and are never withdrawn, so a pair may also be alerted from a state
+    that later logs change; a single pass over all logs is exact (above)."""
+    staged = os.path.join(scratch_dir, "staged")
+    incoming = os.path.join(scratch_dir, "incoming", "trip_task_logs")
+    os.makedirs(staged)
+    os.makedirs(incoming)
+    t = pq.read_table(os.path.join(sf001, "trip_task_logs.parquet")).sort_by([("created_on", "ascending")])
+    step = (t.num_rows + 2) // 3
+    for i in range(3):
+        pq.write_table(t.slice(i * step, step), os.path.join(staged, f"p{i}.parquet"))
+    pq.write_table(t.slice(0, step), os.path.join(staged, "p3.parquet"))
+    src, run = SourceTables(spark, path=sf001), run_config(spark)
+    run_dir = os.path.join(scratch_dir, "alerts")
+    for names in (["p0.parquet"], ["p1.parquet", "p2.parquet", "p3.parquet"]):
+        for n in names:
+            shutil.copy(os.path.join(staged, n), incoming)
+        stream = stream_source(spark, os.path.dirname(incoming), "trip_task_logs", max_files_per_trigger=1)
+        SJ.start_breach_alerts(spark, stream, src, run, run_dir).awaitTermination()
+    got = SJ.read_breach_alerts(spark, run_dir)
+    assert got.count() == got.select("order_id", "shipment_id").distinct().count()
+    alerted = {(r.order_id, r.shipment_id) for r in got.collect()}
+    expected = {(r[0], r[1]) for r in duck.sql(expected_sql("breach_alerts")).fetchall()}
+    assert expected <= alerted
