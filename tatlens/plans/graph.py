@@ -29,22 +29,25 @@ def family_edges(order_facts: DataFrame, child_orders: DataFrame) -> tuple[DataF
 
 
 def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Smallest node id of each node's component, as (order_id, label)."""
+    """Smallest node id of each node's component, as (order_id, label).
+
+    Each round carries the previous label along, so the convergence test is
+    a filter over the checkpointed round rather than another join.
+    """
     spark = nodes.sparkSession
     checkpoint_root(spark)
+    edges = edges.checkpoint()
     labels = nodes.select("order_id", F.col("order_id").alias("label")).checkpoint()
     while True:
         hub_min = edges.join(labels, "order_id").groupBy("hub").agg(F.min("label").alias("hl"))
         via_hub = edges.join(hub_min, "hub").groupBy("order_id").agg(F.min("hl").alias("hl"))
         step = labels.join(via_hub, "order_id", "left").select(
-            "order_id", F.least("label", F.coalesce("hl", "label")).alias("label"))
+            "order_id", F.col("label").alias("old"), F.least("label", F.coalesce("hl", "label")).alias("label"))
         parent = step.select(F.col("order_id").alias("__o"), F.col("label").alias("__pl"))
         jumped = step.join(parent, step["label"] == parent["__o"], "left").select(
-            "order_id", F.least("label", F.coalesce("__pl", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "order_id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+            "order_id", "old", F.least("label", F.coalesce("__pl", "label")).alias("label")).checkpoint()
+        labels = jumped.select("order_id", "label")
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels
 
 
