@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 from tatlens.config import run_config
@@ -700,3 +701,36 @@ def inner_join(spark: SparkSession, source_dir: str) -> DataFrame:
     src, run = _open(spark, source_dir)
     return G.matched_availability_checks(src["notes"], src["note_logs"], run).select(
         "order_id", "note_id", "ucode", "log_id", "availability")
+
+
+# ---------------------------------------------------------------- maintained tables
+
+CURRENT_ORDER_COLUMNS = ["order_id", "order_status", "dt"]
+
+
+def write_clean_task_logs(spark: SparkSession, source_dir: str, target: str, fmt: str = "parquet") -> None:
+    """Write the de-duplicated task logs partitioned by load date; a rerun replaces the same dates."""
+    sinks.overwrite_partitions(task_log_dedup(spark, source_dir), target, ("dt",), fmt)
+
+
+def write_quarantine(spark: SparkSession, source_dir: str, target: str, fmt: str = "parquet") -> None:
+    """Write the rows with unreadable text times to their own table."""
+    sinks.stage_table(unparsable_time_quarantine(spark, source_dir), target, fmt)
+
+
+def clean_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A source without its quarantined rows: text times parse or are missing."""
+    src, _ = _open(spark, source_dir)
+    column = {t: c for t, _, c in Q.TEXT_TIME_COLUMNS}[name]
+    return Q.clean_text_time_rows(src[name], column)
+
+
+def upsert_current_orders(spark: SparkSession, updates: DataFrame, table_dir: str) -> int:
+    """Merge order loads into the current-row table keyed by order id; newer ``dt`` wins.
+
+    The merge is a max per key, so it is idempotent and order-free; the
+    result becomes the table's next snapshot.
+    """
+    schema = SOURCE_SCHEMAS["order_facts"]
+    current = sinks.read_snapshot(spark, table_dir, T.StructType([schema[c] for c in CURRENT_ORDER_COLUMNS]))
+    return sinks.write_snapshot(J.merge_current(current, updates), table_dir)

@@ -88,3 +88,39 @@ def compact_write(df: DataFrame, target: str, partition_by: str = "dt", target_b
             overwrite_partitions(balanced, target, (partition_by,), fmt)
         else:
             balanced.write.mode("overwrite").partitionBy(partition_by).format(fmt).save(target)
+
+
+def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Committed snapshot numbers below ``table_dir`` (folders ``v=<n>`` holding ``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("v=") and name[2:].isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            found.append(int(name[2:]))
+    return sorted(found)
+
+
+def read_snapshot(spark: SparkSession, table_dir: str, schema, fmt: str = "parquet"):
+    """The latest committed snapshot of a keyed table, or None if there is none."""
+    v = _versions(spark, table_dir)
+    if not v:
+        return None
+    return spark.read.schema(schema).format(fmt).load(f"{table_dir.rstrip('/')}/v={v[-1]}")
+
+
+def write_snapshot(df: DataFrame, table_dir: str, fmt: str = "parquet") -> int:
+    """Write ``df`` as the next snapshot of a keyed table; earlier snapshots stay readable.
+
+    A snapshot counts only once Spark's commit has written ``_SUCCESS``, so a
+    failed write is ignored by readers and the next run writes over it.
+    """
+    spark = df.sparkSession
+    v = _versions(spark, table_dir)
+    nxt = (v[-1] + 1) if v else 0
+    df.write.mode("overwrite").format(fmt).save(f"{table_dir.rstrip('/')}/v={nxt}")
+    return nxt

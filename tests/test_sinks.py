@@ -81,3 +81,32 @@ def test_dashboard_reports_from_staged_rows_equal_direct_reports(spark, sf001, s
         staged = spark.read.parquet(os.path.join(scratch_dir, name))
         direct = getattr(jobs, name)(spark, sf001)
         assert bag(staged.select(*direct.columns).collect()) == bag(direct.collect())
+
+
+def test_clean_task_logs_rerun_gives_same_table(spark, sf001, scratch_dir):
+    target = os.path.join(scratch_dir, "clean_logs")
+    jobs.write_clean_task_logs(spark, sf001, target)
+    first = bag(spark.read.parquet(target).collect())
+    jobs.write_clean_task_logs(spark, sf001, target)
+    assert bag(spark.read.parquet(target).collect()) == first
+    assert spark.read.parquet(target).select("id").distinct().count() == len(first)
+
+
+def test_quarantine_and_clean_rows_split_the_source(spark, sf001, scratch_dir):
+    target = os.path.join(scratch_dir, "quarantine")
+    jobs.write_quarantine(spark, sf001, target)
+    q = spark.read.parquet(target).where(F.col("source_table") == "trip_tasks").count()
+    clean = jobs.clean_source(spark, sf001, "trip_tasks").count()
+    assert q + clean == spark.read.parquet(f"{sf001}/trip_tasks.parquet").count()
+
+
+def test_current_orders_upsert_in_any_order_and_idempotent(spark, sf001, scratch_dir):
+    orders = spark.read.parquet(f"{sf001}/order_facts.parquet")
+    dates = sorted({r[0] for r in orders.select("dt").distinct().collect() if r[0] is not None}, reverse=True)
+    table = os.path.join(scratch_dir, "current")
+    for day in dates[:5]:
+        jobs.upsert_current_orders(spark, orders.where(F.col("dt") == day), table)
+    jobs.upsert_current_orders(spark, orders, table)
+    jobs.upsert_current_orders(spark, orders, table)
+    got = sinks.read_snapshot(spark, table, jobs.order_facts_current(spark, sf001).schema)
+    assert bag(got.collect()) == bag(jobs.order_facts_current(spark, sf001).collect())
