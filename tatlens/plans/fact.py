@@ -1,10 +1,11 @@
 """The priority-delivery fact: one wide row per recent priority order and enrichment match.
 
-Join order is chosen for the shuffle, not copied from a script: all sides
-keyed by ``order_id`` are attached first, so they share one partitioning of
-the spine; shipments are enriched on their own keys (milestones, current
-task, first-mile pickup) before the single spine-to-shipment join; fixed
-size dimensions are left to Spark's size-checked broadcast.  Left joins on
+Join order is chosen for the shuffle, not copied from a script: shipments
+are enriched on their own keys (milestones, current task, first-mile pickup)
+and joined to the cohort once, with a join that stays balanced when one
+reference carries many shipments; then all sides keyed by ``order_id`` are
+attached in a row, sharing one partitioning; fixed-size dimensions are left
+to Spark's size-checked broadcast.  Left joins on
 independent spine keys commute, so the rows are the same in any order.
 """
 
@@ -67,11 +68,14 @@ def fact_rows(src, run: RunConfig) -> DataFrame:
     """The cohort with every enrichment attached, before projection to the fact columns."""
     spine = G.priority_order_cohort(src["order_facts"], run)
 
-    # Sides keyed by order id: one partitioning of the spine serves all five.
+    # Shipments first: the skew-safe join reads its left side twice, which
+    # is cheapest while that side is still the plain cohort scan.
+    rows = L.attach_shipments(spine, enriched_shipments(src, run), G.recent_shipments(src["shipments"], run))
+
+    # Sides keyed by order id: one partitioning of the rows serves all five.
     attrs = O.order_attributes(src["legacy_orders"], src["child_orders"], run)
     fees = O.priority_fees(src["legacy_orders"], src["child_orders"], run)
     cash = O.breach_cashback(src["legacy_orders"], src["child_orders"], src["wallet_txns"], run)
-    rows = spine
     for side in (
         _keyed(attrs, "order_id", F.col("is_cc_skip").alias("po_is_cc_skip"),
                F.col("is_doctor_program").alias("po_is_doctor_program"), "cc_tat"),
@@ -86,7 +90,6 @@ def fact_rows(src, run: RunConfig) -> DataFrame:
     rows = L.attach_warehouse(rows, src["warehouse_orders"], run)
     rows = O.customer_segment(rows, src.optional("order_customers"), run)
     rows = O.retailer_type(rows, src["partners"])
-    rows = L.attach_shipments(rows, enriched_shipments(src, run))
     rows = rows.withColumn("end_edd_time", promise_deadline("committed_expected_delivery_date"))
     rows = rows.withColumn("done_time", S.done_time())
     return rows

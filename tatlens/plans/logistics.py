@@ -9,6 +9,7 @@ from tatlens import config as C
 from tatlens.config import RunConfig
 from tatlens.functions import exclude_keep_null, parse_text_time, shift_minutes
 from tatlens.operators import latest_per_key, left_join_spread_nulls, partition_lookback
+from tatlens.operators.joins import left_join_skew_safe
 
 
 def first_mile_pickup(first_mile_logs: DataFrame, run: RunConfig) -> DataFrame:
@@ -85,10 +86,14 @@ def shipment_side(recent_shipments: DataFrame, milestones: DataFrame | None = No
     return s
 
 
-def attach_shipments(spine: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Each spine row times its shipments matched on ``reference_id`` (unmatched: one row of NULLs)."""
-    return left_join_spread_nulls(spine, shipments, "reference_id", "reference_id",
-                                  spread_by=["order_id", "order_placed_at"])
+def attach_shipments(spine: DataFrame, shipments: DataFrame, references: DataFrame | None = None) -> DataFrame:
+    """Each spine row times its shipments matched on ``reference_id`` (unmatched: one row of NULLs).
+
+    A reference can carry many shipments, so the join is the skew-safe form.
+    ``references`` (the plain shipment rows) supplies the keys cheaply when
+    ``shipments`` carries expensive enrichments.
+    """
+    return left_join_skew_safe(spine, shipments, "reference_id", "reference_id", references)
 
 
 def exception_columns() -> dict:
@@ -110,5 +115,5 @@ def exception_columns() -> dict:
 def shipment_exception_flags(spine: DataFrame, recent_shipments: DataFrame) -> DataFrame:
     """Exception markers per spine row and shipment match."""
     rows = attach_shipments(spine.select("order_id", "reference_id", "order_placed_at"),
-                            shipment_side(recent_shipments))
+                            shipment_side(recent_shipments), recent_shipments)
     return rows.select("order_id", "shipment_id", *exception_columns().values())

@@ -40,7 +40,7 @@ def adherence_rows(spine: DataFrame, recent_shipments: DataFrame, milestones: Da
     Every spine column is kept; shipment columns are added (the shipment's
     rerouted flag as ``shipment_rerouted_flag``) with the milestones.
     """
-    rows = attach_shipments(spine, shipment_side(recent_shipments, milestones))
+    rows = attach_shipments(spine, shipment_side(recent_shipments, milestones), recent_shipments)
     rows = rows.withColumn("end_edd_time", promise_deadline("committed_expected_delivery_date"))
     rows = rows.withColumn("done_time", done_time())
     return rows.select("*", *sla_flag_columns(F.col("end_edd_time"), F.col("done_time")))

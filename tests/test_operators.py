@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tatlens.operators import latest_per_key, left_join_spread_nulls, nearest_rank_percentile
+from tatlens.operators.joins import left_join_skew_safe
 from tatlens.operators.aggregates import conditional_count_distinct
 from tatlens.plans.journey import merge_current
 from tests.compare import bag
@@ -22,6 +23,17 @@ def test_spread_null_join_equals_plain_left_join(spark):
     assert bag(got.collect()) == bag(want.collect())
 
 
+def test_skew_safe_join_equals_plain_left_join_with_hot_and_null_keys(spark):
+    left = spark.createDataFrame([(i, "hot" if i % 3 == 0 else (None if i % 3 == 1 else f"k{i}")) for i in range(60)]
+                                 + [(100, "hot"), (101, "none")], "id int, k string")
+    right = spark.createDataFrame([("hot", j) for j in range(500)] + [("k2", 1), ("k2", 2), (None, 9), ("zz", 3)],
+                                  "k string, v int")
+    want = left.join(right, "k", "left").select("id", "k", "v")
+    for keys in (None, right.select("k")):
+        got = left_join_skew_safe(left, right, "k", "k", keys).select("id", "k", "v")
+        assert bag(got.collect()) == bag(want.collect())
+
+
 def test_latest_per_key_nulls_lowest_and_hot_key(spark):
     rows = [("hot", f"2024-01-{i % 28 + 1:02d}", i) for i in range(3000)] + [("x", None, 1), ("x", "a", 2), (None, "b", 3)]
     df = spark.createDataFrame(rows, "k string, t string, v int")
