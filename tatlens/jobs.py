@@ -734,3 +734,8 @@ def upsert_current_orders(spark: SparkSession, updates: DataFrame, table_dir: st
     schema = SOURCE_SCHEMAS["order_facts"]
     current = sinks.read_snapshot(spark, table_dir, T.StructType([schema[c] for c in CURRENT_ORDER_COLUMNS]))
     return sinks.write_snapshot(J.merge_current(current, updates), table_dir)
+
+
+def breach_lateness_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Breached priority deliveries per carrier by how many minutes late they were."""
+    return R.breach_lateness_histogram(_cohort_rows(spark, source_dir)[2])

@@ -444,3 +444,20 @@ def pickup_to_delivery_by_carrier(shipments_with_pickup: DataFrame) -> DataFrame
     m = minutes_between(F.col("fm_created_on"), F.col("done_time"))
     return r.groupBy("partner").agg(F.count(F.lit(1)).alias("shipments"), F.avg(m).alias("mean_minutes"),
                                     F.min(m).alias("min_minutes"), F.max(m).alias("max_minutes"))
+
+
+LATENESS_BUCKETS = ((15, "0-15"), (30, "15-30"), (60, "30-60"), (120, "60-120"), (240, "120-240"))
+
+
+def breach_lateness_histogram(rows: DataFrame) -> DataFrame:
+    """How late breached deliveries were, in fixed minute buckets per carrier.
+
+    Minutes late are whole seconds from the deadline to the delivery, over 60;
+    buckets include their lower bound.
+    """
+    late = minutes_between(F.col("end_edd_time"), F.col("done_time"))
+    bucket = F.lit("240+")
+    for upper, label in reversed(LATENESS_BUCKETS):
+        bucket = F.when(late < upper, F.lit(label)).otherwise(bucket)
+    r = rows.where((F.col("breached_flag") == 1) & F.col("shipment_id").isNotNull())
+    return r.groupBy("partner", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
