@@ -285,7 +285,7 @@ def cohort_client_mix(cohort: DataFrame) -> DataFrame:
 
 def orders_without_shipment(cohort: DataFrame, recent_shipments: DataFrame) -> DataFrame:
     """Cohort orders whose reference matches no recent shipment."""
-    refs = recent_shipments.select("reference_id").where(F.col("reference_id").isNotNull())
+    refs = recent_shipments.select("reference_id").where(F.col("reference_id").isNotNull()).distinct()
     lonely = cohort.join(refs, "reference_id", "left_anti")
     return lonely.groupBy("order_id").agg(F.min("reference_id").alias("reference_id"),
                                           F.min("order_placed_at").alias("order_placed_at"))
