@@ -8,10 +8,11 @@ from tatlens.functions.time import (
     parse_text_time,
     promise_deadline,
     shift_minutes,
+    wall_clock,
 )
 
 __all__ = [
     "decimal_text", "int_flag", "truncate_to_int", "varchar", "exclude_keep_null",
     "normalised_text", "epoch_seconds", "minutes_between", "parse_text_time",
-    "promise_deadline", "shift_minutes",
+    "promise_deadline", "shift_minutes", "wall_clock",
 ]

@@ -8,6 +8,8 @@ clock.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,17 @@ def parse_text_time(c) -> Column:
     return F.when(c.rlike(TEXT_TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def wall_clock(value: _dt.datetime | _dt.date) -> Column:
+    """A ``timestamp_ntz`` literal for a wall-clock time (a date means its midnight).
+
+    Built from text, because a Python ``datetime`` literal becomes a zoned
+    timestamp and would move with the session time zone.
+    """
+    if not isinstance(value, _dt.datetime):
+        value = _dt.datetime.combine(value, _dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def shift_minutes(ts, minutes: int) -> Column:
     """Add a fixed number of minutes, e.g. 330 to turn UTC into Indian local time."""
     return as_col(ts) + F.expr(f"INTERVAL {int(minutes)} MINUTES")

@@ -4,6 +4,9 @@ source tables and returns the job's result as a lazy DataFrame.
 The run date comes from the session setting ``spark.tatlens.runDate`` when
 set (see ``tatlens.config``).  Nothing here collects data to the driver;
 writing the result is left to the caller or to ``tatlens.sources.sinks``.
+The ``run_*``, ``publish_*``, ``write_*`` and ``upsert_*`` jobs write their
+results; ``stage_table``, ``overwrite_table`` and ``compact_publish`` write a
+table and return it read back.
 """
 
 from __future__ import annotations
@@ -12,18 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
 from tatlens.config import run_config
 from tatlens.plans import fact as FT
+from tatlens.plans import graph, models, refresh
 from tatlens.plans import journey as J
+from tatlens.plans import logistics as L
+from tatlens.plans import orders as O
 from tatlens.plans import quality as Q
 from tatlens.plans import reports as R
 from tatlens.plans import sketches as SK
-from tatlens.plans import tasklogs as TL
-from tatlens.plans import logistics as L
-from tatlens.plans import orders as O
 from tatlens.plans import sla as S
 from tatlens.plans import staging as G
+from tatlens.plans import tasklogs as TL
 from tatlens.sources import SourceTables, sinks
 from tatlens.sources.schemas import SOURCE_SCHEMAS
 from tatlens.streaming.paths import new_run_dir
@@ -537,7 +540,6 @@ def compact_publish(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_family_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders grouped into families through shared parents and rollup keys."""
-    from tatlens.plans import graph
     src, _ = _open(spark, source_dir)
     return graph.order_family_groups(src["order_facts"], src["child_orders"])
 
@@ -546,20 +548,17 @@ def order_family_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def breach_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Breach probability of later priority orders from a model trained on earlier ones."""
-    from tatlens.plans import models
     return models.breach_risk_model(_cohort_rows(spark, source_dir)[2])
 
 
 def delivery_minutes_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted placement-to-delivery minutes of later delivered priority orders."""
-    from tatlens.plans import models
     src, run, rows = _cohort_rows(spark, source_dir)
     return models.delivery_minutes_model(rows, L.recent_warehouse_orders(src["warehouse_orders"], run))
 
 
 def delivery_zone_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivery pincodes clustered into zones by delivery-time profile."""
-    from tatlens.plans import models
     return models.delivery_zone_clusters(_rows_with_tat(spark, source_dir))
 
 
@@ -574,7 +573,6 @@ def breach_driver_attribution(spark: SparkSession, source_dir: str) -> DataFrame
 
 def fact_late_row_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows of the placement dates touched by rows loaded on or after the run date."""
-    from tatlens.plans import refresh
     src, run = _open(spark, source_dir)
     return refresh.refreshed_partitions(src, run)
 
@@ -582,7 +580,6 @@ def fact_late_row_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_fact_partitions(spark: SparkSession, source_dir: str, target: str, since=None,
                             fmt: str = "parquet") -> None:
     """Rebuild and replace only the fact partitions touched by rows loaded since ``since``."""
-    from tatlens.plans import refresh
     src, run = _open(spark, source_dir)
     sinks.compact_write(refresh.refreshed_partitions(src, run, since), target, "dt", fmt=fmt, dynamic=True)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tatlens.functions._util import as_col
+from tatlens.functions.time import wall_clock
 
 
 def partition_lookback(df: DataFrame, cutoff: _dt.date, column: str = "dt") -> DataFrame:
@@ -23,5 +24,4 @@ def partition_lookback(df: DataFrame, cutoff: _dt.date, column: str = "dt") -> D
 
 def event_time_lookback(df: DataFrame, ts, cutoff: _dt.date) -> DataFrame:
     """Keep rows whose event time is at or after midnight of ``cutoff`` (NULL drops)."""
-    midnight = _dt.datetime.combine(cutoff, _dt.time())
-    return df.where(as_col(ts) >= F.lit(midnight).cast("timestamp_ntz"))
+    return df.where(as_col(ts) >= wall_clock(cutoff))

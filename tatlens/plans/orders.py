@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tatlens import config as C
 from tatlens.config import RunConfig
-from tatlens.functions import decimal_text, int_flag, truncate_to_int, varchar
+from tatlens.functions import decimal_text, int_flag, truncate_to_int, varchar, wall_clock
 from tatlens.operators import partition_lookback, union_all
 from tatlens.operators.joins import left_join_skew_safe
 
@@ -54,7 +54,7 @@ def order_attributes(legacy_orders: DataFrame, child_orders: DataFrame, run: Run
 def priority_fees(legacy_orders: DataFrame, child_orders: DataFrame, run: RunConfig) -> DataFrame:
     """Priority fee per order: legacy charge records, and each child express-charge entry."""
     legacy = legacy_orders.where(
-        F.col("charge_created_at") >= F.lit(run.cutoff_ts).cast("timestamp_ntz")).select(
+        F.col("charge_created_at") >= wall_clock(run.cutoff_ts)).select(
         varchar(decimal_text("order_id")).alias("order_id"), "priority_delivery_charge")
     express = F.filter("charges", lambda e: e["charges_type"] == F.lit(C.EXPRESS_CHARGE))
     child = partition_lookback(child_orders, run.cutoff).select(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tatlens.config import RunConfig
-from tatlens.functions import minutes_between, normalised_text
+from tatlens.functions import minutes_between, normalised_text, wall_clock
 from tatlens.functions.predicates import trimmed_upper
 from tatlens.operators import nearest_rank_percentile, partition_lookback
 
@@ -160,7 +160,7 @@ def parent_order_sla(rows: DataFrame) -> DataFrame:
 
 def open_overdue_orders(rows: DataFrame, run: RunConfig) -> DataFrame:
     """Orders past their deadline at the run date with no delivery and no cancellation."""
-    as_of = F.lit(run.run_ts).cast("timestamp_ntz")
+    as_of = wall_clock(run.run_ts)
     per_order = rows.groupBy("order_id").agg(
         F.max(F.when(_delivered(), 1).otherwise(0)).alias("__done"),
         F.min(F.when(F.col("end_edd_time").isNotNull() & (F.col("end_edd_time") < as_of), 1).otherwise(0)).alias("__all_due"),

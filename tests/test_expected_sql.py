@@ -20,3 +20,17 @@ def duck(sf001):
 def test_matches_expected_sql(name, spark, sf001, duck):
     job = getattr(jobs, name)
     assert_same(job(spark, sf001), duck, expected_sql(name))
+
+
+@pytest.mark.parametrize("name", ["event_time_lookback", "priority_fees", "open_overdue_orders",
+                                  "delivery_milestones", "working_turnaround", "promise_deadline"])
+def test_results_do_not_depend_on_session_zone_or_ansi(name, spark, sf001, duck):
+    keys = ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")
+    old = [spark.conf.get(k) for k in keys]
+    spark.conf.set(keys[0], "America/Los_Angeles")
+    spark.conf.set(keys[1], "false")
+    try:
+        assert_same(getattr(jobs, name)(spark, sf001), duck, expected_sql(name))
+    finally:
+        for k, v in zip(keys, old):
+            spark.conf.set(k, v)
