@@ -15,14 +15,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster a missing setting is an error, because a machine-local folder
     would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if configured and not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    root = configured or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running streaming jobs")
     root = tempfile.mkdtemp(prefix="tatlens-checkpoints-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
