@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Number of buckets over which rows with a NULL join key are spread.
@@ -27,18 +27,15 @@ def left_join_spread_nulls(left: DataFrame, right: DataFrame, left_key: str, rig
     return l2.join(r2, cond, "left").drop("__salt", "__rsalt", "__rkey")
 
 
-def match_flag_join(left: DataFrame, right: DataFrame, on, flag: str) -> DataFrame:
+def match_flag_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, flag: str) -> DataFrame:
     """Left join plus a 0/1 column telling whether a right row matched.
 
-    Duplicate right keys multiply left rows, as a plain left join does.
+    Duplicate right keys multiply left rows, as a plain left join does; the
+    join is the skew-safe form, so one key with very many right rows is split.
     """
     marked = right.withColumn("__matched", F.lit(1))
-    return left.join(marked, on, "left").withColumn(
-        flag, F.coalesce(F.col("__matched"), F.lit(0))).drop("__matched")
-
-
-def matched(c: Column) -> Column:
-    return F.when(c.isNotNull(), 1).otherwise(0)
+    out = left_join_skew_safe(left, marked, left_key, right_key)
+    return out.withColumn(flag, F.coalesce(F.col("__matched"), F.lit(0))).drop("__matched")
 
 
 def left_join_skew_safe(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

@@ -17,7 +17,7 @@ from tatlens import config as C
 from tatlens.config import RunConfig
 from tatlens.functions import decimal_text, int_flag, truncate_to_int, varchar, wall_clock
 from tatlens.operators import partition_lookback, union_all
-from tatlens.operators.joins import left_join_skew_safe
+from tatlens.operators.joins import match_flag_join
 
 ORDER_ATTRIBUTES = T.StructType([
     T.StructField("order_id", T.StringType()), T.StructField("is_cc_skip", T.IntegerType()),
@@ -93,12 +93,9 @@ def cashback_records(legacy_orders: DataFrame, child_orders: DataFrame, credits:
     entries = partition_lookback(child_orders, run.cutoff).select(
         "external_id", F.explode_outer(breach).alias("g")).select(
         "external_id", varchar(F.col("g.gratificationdetail_amount")).alias("cashback_amount_text"))
-    paid = credits.select(F.col("child_order_id").alias("external_id"), F.lit(1).alias("__paid"))
-    child = left_join_skew_safe(entries, paid, "external_id", "external_id").select(
-        F.col("external_id").alias("order_id"),
-        F.coalesce(F.col("__paid"), F.lit(0)).alias("is_credited"),
-        "cashback_amount_text",
-    )
+    paid = credits.select(F.col("child_order_id").alias("external_id"))
+    child = match_flag_join(entries, paid, "external_id", "external_id", "is_credited").select(
+        F.col("external_id").alias("order_id"), "is_credited", "cashback_amount_text")
     return union_all(legacy, child, CASHBACK_RECORDS)
 
 

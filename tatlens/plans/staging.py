@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tatlens.config import RunConfig
 from tatlens.functions import exclude_keep_null, parse_text_time, shift_minutes
-from tatlens.operators import conditional_count_distinct, event_time_lookback, partition_lookback
+from tatlens.operators import conditional_count_distinct, conditional_min, event_time_lookback, partition_lookback
 
 
 def recent_task_logs(trip_task_logs: DataFrame, run: RunConfig) -> DataFrame:
@@ -31,6 +31,14 @@ def recent_tasks(trip_tasks: DataFrame, run: RunConfig) -> DataFrame:
     return event_time_lookback(trip_tasks, parse_text_time("created_on"), run.cutoff)
 
 
+def milestone_conditions(run: RunConfig) -> dict:
+    """Log statuses that count as an attempt and as a completion (exact text)."""
+    return {
+        "first_attempt_utc": F.col("status").isin(list(run.attempt_statuses)),
+        "delivered_utc": F.col("status") == F.lit(run.completed_status),
+    }
+
+
 def delivery_milestones(trip_tasks: DataFrame, trip_task_logs: DataFrame, run: RunConfig) -> DataFrame:
     """Per shipment of recent tasks: first attempt and first completion, in local time.
 
@@ -39,12 +47,8 @@ def delivery_milestones(trip_tasks: DataFrame, trip_task_logs: DataFrame, run: R
     its log (one task can hold a large share of all rows) costs one row per
     scan task in the shuffle instead of all its rows in one reducer.
     """
-    attempt = F.col("status").isin(list(run.attempt_statuses))
-    completed = F.col("status") == F.lit(run.completed_status)
-    per_task = recent_task_logs(trip_task_logs, run).groupBy("task_id").agg(
-        F.min(F.when(attempt, F.col("event_time_utc"))).alias("first_attempt_utc"),
-        F.min(F.when(completed, F.col("event_time_utc"))).alias("delivered_utc"),
-    )
+    per_task = conditional_min(recent_task_logs(trip_task_logs, run), "task_id", F.col("event_time_utc"),
+                               milestone_conditions(run))
     tasks = recent_tasks(trip_tasks, run).select("task_id", "shipment_id")
     per_ship = tasks.join(per_task, "task_id", "left").groupBy("shipment_id").agg(
         F.min("first_attempt_utc").alias("first_attempt_utc"),

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tatlens.config import RunConfig, run_config
 from tatlens.functions import parse_text_time, promise_deadline, shift_minutes
-from tatlens.operators import latest_per_key, partition_lookback
+from tatlens.operators import conditional_min, latest_per_key, partition_lookback
 from tatlens.plans import orders as O
 from tatlens.plans import staging as G
 from tatlens.plans.logistics import attach_shipments, shipment_side
@@ -50,11 +50,8 @@ def delivery_milestone_updates(log_stream: DataFrame, trip_tasks: DataFrame, run
     """Streaming per-shipment earliest attempt and completion (UTC) of kept logs of kept tasks."""
     logs = G.recent_task_logs(log_stream, run).select("task_id", "status", "event_time_utc")
     tasks = G.recent_tasks(trip_tasks, run).select("task_id", "shipment_id")
-    attempt = F.col("status").isin(list(run.attempt_statuses))
-    completed = F.col("status") == F.lit(run.completed_status)
-    return logs.join(tasks, "task_id").groupBy("shipment_id").agg(
-        F.min(F.when(attempt, F.col("event_time_utc"))).alias("first_attempt_utc"),
-        F.min(F.when(completed, F.col("event_time_utc"))).alias("delivered_utc"))
+    return conditional_min(logs.join(tasks, "task_id"), "shipment_id", F.col("event_time_utc"),
+                           G.milestone_conditions(run))
 
 
 def start_delivery_milestones(log_stream: DataFrame, trip_tasks: DataFrame, run: RunConfig, table: str,

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tatlens.operators import latest_per_key, left_join_spread_nulls, nearest_rank_percentile
-from tatlens.operators.joins import left_join_skew_safe
+from tatlens.operators.joins import left_join_skew_safe, match_flag_join
 from tatlens.operators.aggregates import conditional_count_distinct
 from tatlens.plans.journey import merge_current
 from tests.compare import bag
@@ -78,3 +78,10 @@ def test_current_row_merge_is_order_free_and_idempotent(spark):
     want = {("o1", "DELIVERED", dt.date(2024, 1, 3)), ("o2", "PLACED", dt.date(2024, 1, 2))}
     for df in (forward, backward, again):
         assert {tuple(r) for r in df.collect()} == want
+
+
+def test_match_flag_join_flags_and_fans_out(spark):
+    left = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
+    right = spark.createDataFrame([("a",), ("a",), ("c",)], "k string")
+    got = sorted((r.k or "", r.hit) for r in match_flag_join(left, right, "k", "k", "hit").collect())
+    assert got == [("", 0), ("a", 1), ("a", 1), ("b", 0)]
