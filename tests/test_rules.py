@@ -174,3 +174,16 @@ def test_retailer_type_labels(spark):
     orders = frame(spark, "order_facts", [{"order_id": str(i), "partner_id": p} for i, p in enumerate([1, 2, 3, 4, None])])
     got = [r["retailer_type"] for r in O.retailer_type(orders, partners).orderBy("order_id").collect()]
     assert got == ["Franchise Retailer", "InClinic Pharmacy", "Others", "Others", "Others"]
+
+
+def test_customer_segment_labels_and_missing_source(spark):
+    orders = frame(spark, "order_facts", [{"order_id": str(i), "parent_order_id": f"P{i}"} for i in range(4)])
+    customers = spark.createDataFrame(
+        [("P0", 1, "New User", 0, "T1", d("2024-02-01")), ("P1", 0, "Placed_but_not_fulfilled", 1, "T1", d("2024-02-01")),
+         ("P2", 0, "Repeat", 0, "T2", d("2024-02-01")), ("P3", 1, "New User", 0, "T1", d("2023-12-01"))],
+        "order_id string, loyalty_order int, user_type_monthly string, chronic_flag int, tenant string, dt date")
+    got = {r.order_id: r.new_old_user_flag for r in O.customer_segment(orders, customers, RUN).collect()}
+    assert got == {"0": "New User", "1": "New User", "2": "Old User", "3": "Old User"}
+    none = O.customer_segment(orders, None, RUN)
+    assert {r.new_old_user_flag for r in none.collect()} == {"Old User"}
+    assert {r.user_type_monthly for r in none.collect()} == {None}
