@@ -68,7 +68,7 @@ def breach_risk_model(adherence_rows: DataFrame, split: _dt.date = DEFAULT_SPLIT
         F.col("done_time").isNotNull() & F.col("end_edd_time").isNotNull())).withColumn(
         "label", F.col("breached_flag").cast("double"))
     train, score = _split(labelled, split)
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, maxBins=128, seed=seed)
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, maxBins=128, seed=seed)
     model = _pipeline(PLACEMENT_NUMERIC, gbt).fit(train)
     scored = model.transform(score)
     return scored.select("order_id", "shipment_id",
