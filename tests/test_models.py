@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -43,18 +45,43 @@ def test_delivery_minutes_beats_training_median(spark, sf001, rows):
     assert mae <= base, (mae, base)
 
 
-def test_attribution_picks_largest_overrun(spark, sf001):
-    out = jobs.breach_driver_attribution(spark, sf001)
-    assert out.count() > 0
-    for r in out.limit(50).collect():
-        vals = [r[s] for s in STAGES if r[s] is not None]
-        if r["driver_stage"] is not None:
-            assert r["driver_stage"] in STAGES and r[r["driver_stage"]] is not None
-        else:
-            assert not vals
+def test_attribution_matches_brute_force(spark, sf001):
+    from tatlens.plans import logistics as L
+    from tatlens.plans import sla as S
+    from tatlens.plans import staging as G
+    from tatlens.sources import SourceTables
+    from tatlens.config import run_config
+    src, run = SourceTables(spark, path=sf001), run_config(spark)
+    spine = L.attach_warehouse(G.priority_order_cohort(src["order_facts"], run), src["warehouse_orders"], run)
+    rows = jobs._adherence(src, run, spine).select("*", *S.stage_columns()).collect()
+    medians = {}
+    for s in STAGES:
+        xs = sorted(r[s] for r in rows if r.done_time is not None and r[s] is not None)
+        medians[s] = xs[math.ceil(0.5 * len(xs)) - 1]
+    want = []
+    for r in rows:
+        if r.breached_flag != 1:
+            continue
+        cands = [(r[s] - medians[s], s) for s in STAGES if r[s] is not None]
+        best = max(cands) if cands else (None, None)
+        want.append((r.order_id, r.shipment_id, best[1], None if best[0] is None else round(best[0], 6)))
+    got = [(r.order_id, r.shipment_id, r.driver_stage, None if r.excess_minutes is None else round(r.excess_minutes, 6))
+           for r in jobs.breach_driver_attribution(spark, sf001).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
 
 
-def test_zone_clusters_cover_profiles(spark, sf001):
-    z = jobs.delivery_zone_clusters(spark, sf001)
-    assert z.where(F.col("zone").isNull()).count() == 0
-    assert z.select("pincode").distinct().count() == z.count()
+def test_zone_profiles_match_brute_force(spark, sf001):
+    z = {r.pincode: r for r in jobs.delivery_zone_clusters(spark, sf001).collect()}
+    rows = jobs._rows_with_tat(spark, sf001).where(F.col("done_time").isNotNull()).collect()
+    per = {}
+    for r in rows:
+        pin = (r.delivery_pincode or "").strip()
+        if pin:
+            per.setdefault(pin, []).append(r)
+    want = {p: rs for p, rs in per.items() if len(rs) >= 3}
+    assert set(z) == set(want)
+    for p, rs in want.items():
+        assert z[p].n == len(rs)
+        assert abs(z[p].mean_tat - sum(r.tat_placed_delivered for r in rs) / len(rs)) < 1e-6
+        assert abs(z[p].breach_share - sum(r.breached_flag for r in rs) / len(rs)) < 1e-9
+    assert len({r.zone for r in z.values()}) <= 5
