@@ -412,18 +412,17 @@ def breach_driver_attribution(stage_rows: DataFrame) -> DataFrame:
     Usual lengths are approximate medians over all delivered rows, computed
     in one aggregation and attached as a one-row side.
     """
-    stages = STAGES
     delivered = stage_rows.where(F.col("done_time").isNotNull())
-    med = delivered.agg(*[F.percentile_approx(s, 0.5, 10000).alias(f"__m_{s}") for s in stages]).withColumn(
+    med = delivered.agg(*[F.percentile_approx(s, 0.5, 10000).alias(f"__m_{s}") for s in STAGES]).withColumn(
         "__one", F.lit(1))
     breached = stage_rows.where(F.col("breached_flag") == 1).withColumn("__one", F.lit(1))
     j = breached.join(F.broadcast(med), "__one")
     excess = F.array(*[F.struct((F.col(s) - F.col(f"__m_{s}")).alias("excess"), F.lit(s).alias("stage"))
-                       for s in stages])
+                       for s in STAGES])
     top = F.array_max(F.filter(excess, lambda e: e["excess"].isNotNull()))
-    out = j.select("order_id", "shipment_id", *stages, top.alias("__top"))
+    out = j.select("order_id", "shipment_id", *STAGES, top.alias("__top"))
     return out.select("order_id", "shipment_id", F.col("__top.stage").alias("driver_stage"),
-                      F.col("__top.excess").alias("excess_minutes"), *stages)
+                      F.col("__top.excess").alias("excess_minutes"), *STAGES)
 
 
 def fee_coverage_daily(cohort: DataFrame, fees: DataFrame) -> DataFrame:
