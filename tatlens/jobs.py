@@ -616,6 +616,7 @@ DASHBOARD_REPORTS = {
     "parent_order_sla": R.parent_order_sla,
     "promise_buffer_p95": R.promise_buffer_p95,
     "promise_slot_recommendation": R.promise_slot_recommendation,
+    "delivery_funnel_daily": R.delivery_funnel_daily,
 }
 
 
@@ -736,3 +737,8 @@ def upsert_current_orders(spark: SparkSession, updates: DataFrame, table_dir: st
 def breach_lateness_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Breached priority deliveries per carrier by how many minutes late they were."""
     return R.breach_lateness_histogram(_cohort_rows(spark, source_dir)[2])
+
+
+def delivery_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per placement date: priority orders with a shipment, dispatched, out for delivery, delivered, on time."""
+    return R.delivery_funnel_daily(_cohort_rows(spark, source_dir)[2])

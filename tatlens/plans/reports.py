@@ -460,3 +460,21 @@ def breach_lateness_histogram(rows: DataFrame) -> DataFrame:
         bucket = F.when(late < upper, F.lit(label)).otherwise(bucket)
     r = rows.where((F.col("breached_flag") == 1) & F.col("shipment_id").isNotNull())
     return r.groupBy("partner", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def delivery_funnel_daily(rows: DataFrame) -> DataFrame:
+    """Per placement date: distinct orders reaching each step of the delivery funnel.
+
+    An order counts at a step when any of its shipment matches reached it.
+    """
+    steps = {
+        "with_shipment": F.col("shipment_id").isNotNull(),
+        "dispatched": F.col("first_mile_out_time_forward").isNotNull(),
+        "out_for_delivery": F.col("first_ofd_time").isNotNull(),
+        "delivered": _delivered(),
+        "on_time": F.col("edt_adherence_flag") == 1,
+    }
+    per_order = rows.groupBy(F.to_date("order_placed_at").alias("placed_date"), "order_id").agg(
+        *[F.max(F.when(c, 1).otherwise(0)).alias(n) for n, c in steps.items()])
+    return per_order.groupBy("placed_date").agg(
+        F.count(F.lit(1)).alias("orders"), *[F.sum(n).cast("long").alias(n) for n in steps])
