@@ -28,8 +28,11 @@ def job_names() -> list[str]:
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ != jobs.__name__ or name.startswith("_"):
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "source_dir"]:
+        params = list(inspect.signature(fn).parameters.values())
+        if [p.name for p in params[:2]] != ["spark", "source_dir"]:
+            continue
+        required_extra = [p for p in params[2:] if p.default is inspect.Parameter.empty]
+        if name in WRITERS or not required_extra:
             names.append(name)
     return sorted(names)
 
