@@ -42,9 +42,14 @@ def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+# DuckDB type names and the Spark type each must come back as.
+DUCK_TO_SPARK = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
+                 "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean"}
+
+
 def duck_rows(con, sql: str):
     rel = con.sql(sql)
-    return rel.columns, rel.fetchall()
+    return rel.columns, [str(t) for t in rel.dtypes], rel.fetchall()
 
 
 def bag(rows) -> Counter:
@@ -52,9 +57,12 @@ def bag(rows) -> Counter:
 
 
 def assert_same(spark_df, con, sql: str):
-    cols, expected = duck_rows(con, sql)
+    cols, types, expected = duck_rows(con, sql)
     got = spark_df.collect()
     assert list(spark_df.columns) == list(cols), (spark_df.columns, cols)
+    for (name, spark_type), duck_type in zip(spark_df.dtypes, types):
+        if duck_type in DUCK_TO_SPARK:
+            assert DUCK_TO_SPARK[duck_type] == spark_type, (name, spark_type, duck_type)
     a, b = bag(got), bag(expected)
     if a != b:
         extra = list((a - b).items())[:5]
