@@ -46,18 +46,20 @@ def left_join_skew_safe(left: DataFrame, right: DataFrame, left_key: str, right_
     can split a skewed key on either side of an inner join (for a left outer
     join only the left side); the unmatched rows come from an anti join
     against the right side's distinct keys, where a hot right key collapses
-    in map-side aggregation and a pile of NULL left keys sits on the
-    splittable side.  Both joins shuffle the left side by the same key, so
-    Spark computes that exchange once and reuses it.
+    in map-side aggregation.  Both joins read the same NULL-free left side,
+    so Spark shuffles it once and reuses the exchange; rows with a NULL key
+    cannot match and bypass the shuffle.
     The right side's key column is dropped, as in ``left_join_spread_nulls``.
     When the right side is an expensive plan, pass ``right_keys`` (a frame of
     its keys from a cheap source, key column named ``right_key``) so the plan
     is not evaluated twice.
     """
     r = right.withColumnRenamed(right_key, "__rkey")
-    matched = left.join(r, F.col(left_key) == F.col("__rkey"), "inner").drop("__rkey")
+    known = left.where(F.col(left_key).isNotNull())
+    matched = known.join(r, F.col(left_key) == F.col("__rkey"), "inner").drop("__rkey")
     key_src = r if right_keys is None else right_keys.withColumnRenamed(right_key, "__rkey")
     keys = key_src.select(F.col("__rkey")).where(F.col("__rkey").isNotNull()).distinct()
-    missing = left.join(keys, F.col(left_key) == F.col("__rkey"), "left_anti")
+    missing = known.join(keys, F.col(left_key) == F.col("__rkey"), "left_anti")
+    missing = missing.unionByName(left.where(F.col(left_key).isNull()))
     empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in r.schema.fields if f.name != "__rkey"]
     return matched.unionByName(missing.select("*", *empty))

@@ -38,3 +38,16 @@ def test_partitioned_source_prunes_partitions(spark, sf001, scratch_dir):
     plan = _plan(jobs.recent_shipments(spark, scratch_dir))
     line = [seg for seg in plan.split("\n") if seg.startswith("PartitionFilters")][0]
     assert "isnotnull(dt" in line and ">= 2024-01-01" in line
+
+
+def test_skew_safe_join_shuffles_the_left_side_once(spark, sf001):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    old = [spark.conf.get(k) for k in keys]
+    spark.conf.set(keys[0], "-1")
+    spark.conf.set(keys[1], "false")
+    try:
+        plan = _plan(jobs.promise_adherence(spark, sf001))
+    finally:
+        for k, v in zip(keys, old):
+            spark.conf.set(k, v)
+    assert "LeftAnti" in plan and "ReusedExchange" in plan
