@@ -742,3 +742,10 @@ def breach_lateness_histogram(spark: SparkSession, source_dir: str) -> DataFrame
 def delivery_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per placement date: priority orders with a shipment, dispatched, out for delivery, delivered, on time."""
     return R.delivery_funnel_daily(_cohort_rows(spark, source_dir)[2])
+
+
+def fact_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per placement date: fact rows against cohort rows, and orders multiplied by enrichment matches."""
+    src, run = _open(spark, source_dir)
+    return R.fact_row_reconciliation(G.priority_order_cohort(src["order_facts"], run),
+                                     FT.priority_delivery_fact(src, run))

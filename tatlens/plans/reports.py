@@ -478,3 +478,19 @@ def delivery_funnel_daily(rows: DataFrame) -> DataFrame:
         *[F.max(F.when(c, 1).otherwise(0)).alias(n) for n, c in steps.items()])
     return per_order.groupBy("placed_date").agg(
         F.count(F.lit(1)).alias("orders"), *[F.sum(n).cast("long").alias(n) for n in steps])
+
+
+def fact_row_reconciliation(cohort: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per placement date: cohort rows and orders, fact rows, and how many orders the enrichment multiplied.
+
+    An order is multiplied when it has more fact rows than cohort rows, i.e.
+    some side (shipments, fees, cashback, warehouse) matched it more than once.
+    """
+    c = cohort.groupBy(F.to_date("order_placed_at").alias("dt"), "order_id").agg(F.count(F.lit(1)).alias("c"))
+    f = fact.groupBy("dt", "order_id").agg(F.count(F.lit(1)).alias("f"))
+    j = c.join(f, ["dt", "order_id"], "left")
+    out = j.groupBy(F.col("dt").alias("placed_date")).agg(
+        F.sum("c").cast("long").alias("cohort_rows"), F.count(F.lit(1)).alias("cohort_orders"),
+        F.sum(F.coalesce(F.col("f"), F.lit(0))).cast("long").alias("fact_rows"),
+        _count_if(F.col("f") > F.col("c")).alias("multiplied_orders"))
+    return out.withColumn("fanout", F.col("fact_rows") / F.col("cohort_rows"))
