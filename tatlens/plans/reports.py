@@ -355,8 +355,9 @@ def duplicate_guarantee_credits(credits: DataFrame, wallet_txns: DataFrame) -> D
     """Child orders paid the guarantee more than once."""
     t = wallet_txns.select(F.col("id").alias("txn_id"), "amount", "created_at")
     r = credits.join(t, "txn_id")
+    exact = F.col("amount").cast("decimal(38,6)")
     out = r.groupBy("child_order_id").agg(
-        F.count(F.lit(1)).alias("credits"), F.sum("amount").alias("total_amount"),
+        F.count(F.lit(1)).alias("credits"), F.sum(exact).cast("double").alias("total_amount"),
         F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
     return out.where(F.col("credits") >= 2)
 
@@ -440,9 +441,12 @@ def fee_coverage_daily(cohort: DataFrame, fees: DataFrame) -> DataFrame:
 def pickup_to_delivery_by_carrier(shipments_with_pickup: DataFrame) -> DataFrame:
     """Per carrier: shipments with both a first-mile pickup and a delivery, and mean minutes between them."""
     r = shipments_with_pickup.where(F.col("fm_created_on").isNotNull() & F.col("done_time").isNotNull())
-    m = minutes_between(F.col("fm_created_on"), F.col("done_time"))
-    return r.groupBy("partner").agg(F.count(F.lit(1)).alias("shipments"), F.avg(m).alias("mean_minutes"),
-                                    F.min(m).alias("min_minutes"), F.max(m).alias("max_minutes"))
+    secs = F.unix_timestamp("done_time") - F.unix_timestamp("fm_created_on")
+    out = r.groupBy("partner").agg(F.count(F.lit(1)).alias("shipments"), F.sum(secs).alias("__s"),
+                                   F.min(secs).alias("__min"), F.max(secs).alias("__max"))
+    return out.select("partner", "shipments", exact_mean_minutes("__s", "shipments").alias("mean_minutes"),
+                      (F.col("__min") / F.lit(60.0)).alias("min_minutes"),
+                      (F.col("__max") / F.lit(60.0)).alias("max_minutes"))
 
 
 LATENESS_BUCKETS = ((15, "0-15"), (30, "15-30"), (60, "30-60"), (120, "60-120"), (240, "120-240"))

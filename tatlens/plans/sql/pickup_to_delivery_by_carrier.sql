@@ -16,7 +16,7 @@ WITH milestones AS (
     LEFT JOIN milestones m ON m.shipment_id = s.shipment_id
     LEFT JOIN fm ON fm.lbn = s.lbn
 )
-SELECT partner, COUNT(*) AS shipments, AVG(date_diff('second', pickup, done) / 60.0) AS mean_minutes,
-       CAST(MIN(date_diff('second', pickup, done) / 60.0) AS DOUBLE) AS min_minutes,
-       CAST(MAX(date_diff('second', pickup, done) / 60.0) AS DOUBLE) AS max_minutes
+SELECT partner, COUNT(*) AS shipments, SUM(date_diff('second', pickup, done)) / COUNT(*) / 60.0 AS mean_minutes,
+       MIN(date_diff('second', pickup, done)) / 60.0 AS min_minutes,
+       MAX(date_diff('second', pickup, done)) / 60.0 AS max_minutes
 FROM r WHERE pickup IS NOT NULL AND done IS NOT NULL GROUP BY 1
