@@ -51,3 +51,20 @@ def test_skew_safe_join_shuffles_the_left_side_once(spark, sf001):
         for k, v in zip(keys, old):
             spark.conf.set(k, v)
     assert "LeftAnti" in plan and "ReusedExchange" in plan
+
+
+def test_fact_order_keyed_sides_share_one_exchange(spark, sf001):
+    import re
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    old = [spark.conf.get(k) for k in keys]
+    spark.conf.set(keys[0], "-1")
+    spark.conf.set(keys[1], "false")
+    try:
+        df = jobs.priority_delivery_fact(spark, sf001)
+        jvm = spark.sparkContext._jvm
+        plan = df._jdf.queryExecution().explainString(jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
+    finally:
+        for k, v in zip(keys, old):
+            spark.conf.set(k, v)
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+,", plan)) == 1
+    assert len(re.findall(r"SortMergeJoin \[order_id#\d+\]", plan)) >= 5
