@@ -110,3 +110,12 @@ def test_current_orders_upsert_in_any_order_and_idempotent(spark, sf001, scratch
     jobs.upsert_current_orders(spark, orders, table)
     got = sinks.read_snapshot(spark, table, jobs.order_facts_current(spark, sf001).schema)
     assert bag(got.collect()) == bag(jobs.order_facts_current(spark, sf001).collect())
+
+
+def test_run_staging_writes_and_replaces_the_four_tables(spark, sf001, scratch_dir):
+    jobs.run_staging(spark, sf001, scratch_dir)
+    jobs.run_staging(spark, sf001, scratch_dir)
+    for name in ("delivery_milestones", "legacy_item_availability", "priority_order_cohort", "recent_shipments"):
+        staged = spark.read.parquet(os.path.join(scratch_dir, name))
+        direct = getattr(jobs, name)(spark, sf001)
+        assert bag(staged.select(*direct.columns).collect()) == bag(direct.collect())
