@@ -19,6 +19,9 @@ _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
 
+BITMAP = 1 << 16
+
+
 def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
     """A 256-entry mask that is True for the bytes in the given inclusive ranges."""
     mask = np.zeros(256, bool)
@@ -153,3 +156,17 @@ def shingle_sets(hashes: np.ndarray, ranges: np.ndarray, size: int) -> tuple[np.
         else:
             sets.append(np.zeros(0, np.uint64))
     return np.concatenate(sets), np.concatenate(([0], np.cumsum([len(s) for s in sets])))
+
+
+def member(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values stand in the ascending array; a bitmap of their low bits settles most."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    bitmap = np.zeros(BITMAP, bool)
+    low = np.uint64(BITMAP - 1)
+    bitmap[(known & low).astype(np.int64)] = True
+    found = bitmap[(values & low).astype(np.int64)]
+    at = np.flatnonzero(found)
+    place = np.minimum(np.searchsorted(known, values[at]), len(known) - 1)
+    found[at] = known[place] == values[at]
+    return found

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tatlens.llm.bytetext import ALPHANUMERIC, mix, slices, word_hashes, words
+from tatlens.llm.bytetext import ALPHANUMERIC, member, mix, slices, word_hashes, words
 from tatlens.llm.tables import Workspace, read_table, share
 
 HITS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
@@ -137,18 +137,6 @@ class SuffixAutomaton:
         return near
 
 
-def member(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which values stand in the ascending array; a bitmap of their low bits settles most."""
-    bitmap = np.zeros(1 << 20, bool)
-    low = np.uint64((1 << 20) - 1)
-    bitmap[(known & low).astype(np.int64)] = True
-    found = bitmap[(values & low).astype(np.int64)]
-    at = np.flatnonzero(found)
-    place = np.minimum(np.searchsorted(known, values[at]), len(known) - 1)
-    found[at] = known[place] == values[at]
-    return found
-
-
 def automata(benchmark: DataFrame, window: int, part_bytes: int) -> Iterator[SuffixAutomaton]:
     """One automaton for each part of the items."""
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
