@@ -16,9 +16,6 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
-
-
 BITMAP = 1 << 16
 
 
@@ -149,10 +146,10 @@ def shingle_sets(hashes: np.ndarray, ranges: np.ndarray, size: int) -> tuple[np.
             own = np.sort(total[start : end - size + 1])
             sets.append(own[np.concatenate(([True], own[1:] != own[:-1]))])
         elif end > start:
-            whole = np.uint64(end - start)
-            for h in hashes[start:end]:
-                whole = mix(np.asarray([whole + h]))[0]
-            sets.append(np.asarray([whole], np.uint64))
+            whole = np.asarray([end - start], np.uint64)
+            for i in range(start, end):
+                whole = mix(whole + hashes[i : i + 1])
+            sets.append(whole)
         else:
             sets.append(np.zeros(0, np.uint64))
     return np.concatenate(sets), np.concatenate(([0], np.cumsum([len(s) for s in sets])))
