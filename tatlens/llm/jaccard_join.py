@@ -207,6 +207,16 @@ def similar_documents(documents: DataFrame, words: int = 5, threshold: float = 0
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """One document of every component: the one with the smallest doc_id. Rows that repeat id and text are one document."""
+    found = similar_documents(documents, words, threshold)
+    kept = Workspace(documents.sparkSession, "one-of-each").write(
+        found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct(), "kept")
+    text = F.xxhash64("text")
+    return documents.withColumn("_text", text).join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(
+        ["doc_id", "_text"]).drop("_text")
+
+
 def as_hubs(links: DataFrame) -> DataFrame:
     """Pairs (a, b) as (node, hub) rows for `components`."""
     return links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("hub")).distinct()
