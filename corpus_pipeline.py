@@ -30,8 +30,9 @@ def measured(documents: DataFrame, like: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the toxicity classifier scores under 0.5; it learns from the labels of these documents."""
-    sample = labelled_sample(docs, read_table(spark, sf_dir, "labels"), "toxic", F.lit(True), 20000, Workspace(spark, "toxicity"))
-    return score_toxicity(docs, fit_toxicity(sample)).where("score < 0.5").select(*docs.columns)
+    space = Workspace(spark, "toxicity")
+    sample = labelled_sample(docs, read_table(spark, sf_dir, "labels"), "toxic", F.lit(True), 20000, space)
+    return score_toxicity(docs, fit_toxicity(sample, space)).where("score < 0.5").select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -109,54 +109,67 @@ class ToxicityModel:
         return 1 / (1 + float(np.exp(-min(max(total, -30.0), 30.0))))
 
 
-def linked_terms(docs: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Terms that stand mostly in toxic documents, and how surely each does.
+def linked_terms(sample: DataFrame, usual: float, space: Workspace) -> tuple[np.ndarray, np.ndarray]:
+    """Terms that stand mostly in toxic documents, ascending, and how surely each does.
 
-    The measure is a likelihood ratio; it must exceed what the best of all terms reaches by chance.
+    The measure is a likelihood ratio against the usual share of toxic documents; it must exceed
+    what the best of all terms reaches by chance.
     """
-    found, place = np.unique(np.concatenate([d[0] for d in docs]), return_inverse=True)
-    toxic = np.bincount(place, np.repeat(labels, [len(d[0]) for d in docs]), len(found))
-    total, usual = np.bincount(place, minlength=len(found)), labels.mean()
-    share = np.clip(toxic / total, 1e-9, 1 - 1e-9)
-    sure = total * (share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual)))
-    chosen = (share >= 0.8) & (sure >= np.log(len(found)))
-    return found[chosen], sure[chosen]
 
-
-def fit_toxicity(sample: DataFrame) -> ToxicityModel:
-    """Fit on (text, label) rows; a text that repeats counts once."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs = list(counted(batch.column(0)))
-            yield pa.RecordBatch.from_arrays([pa.array([d[0].tobytes() for d in docs], pa.binary()), pa.array(
-                [d[1].astype(np.int32).tobytes() for d in docs], pa.binary()), batch.column(1)], ["words", "counts", "label"])
-
-    found = sample.mapInArrow(count, "words binary, counts binary, label int").toArrow()
-    once = {w.as_buffer().to_pybytes(): (c, label) for w, c, label in zip(found["words"], found["counts"], found["label"].to_pylist())}
-    labels = np.asarray([label for _, label in once.values()], float)
-    docs = [(np.frombuffer(w, np.uint64), np.frombuffer(c.as_buffer(), np.int32)) for w, (c, _) in once.items()]
+            docs, labels = [d[0] for d in counted(batch.column(0))], batch.column(1).to_numpy()
+            found, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *docs]), return_inverse=True)
+            toxic = np.bincount(place, np.repeat(labels, [len(d) for d in docs]), len(found))
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(toxic), pa.array(
+                np.bincount(place, minlength=len(found)))], ["term", "toxic", "total"])
+
+    terms = space.write(sample.mapInArrow(tally, "term long, toxic double, total long").groupBy("term").agg(
+        F.sum("toxic").alias("toxic"), F.sum("total").alias("total")), "terms")
+    share = F.least(F.col("toxic") / F.col("total"), F.lit(1 - 1e-9))
+    sure = F.col("total") * (share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual)))
+    found = terms.where(F.col("toxic") >= 0.8 * F.col("total")).select("term", sure.alias("sure")).where(
+        F.col("sure") >= float(np.log(max(terms.count(), 1)))).toArrow()
+    term = found["term"].to_numpy().view(np.uint64)
+    order = np.argsort(term)
+    return term[order], found["sure"].to_numpy()[order]
+
+
+def fit_toxicity(sample: DataFrame, space: Workspace) -> ToxicityModel:
+    """Fit on (text, label) rows; a text that repeats counts once. Only counts of insults come to the driver."""
+    sample = space.write(sample.withColumn("_text", F.xxhash64("text")).dropDuplicates(["_text"]).drop("_text"), "sample")
     seeds = np.sort(hashed(INSULTS))
-    if not len(docs) or not labels.any() or labels.all():
+    usual = sample.agg(F.avg("label")).first()[0]
+    if usual in (None, 0.0, 1.0):
         return ToxicityModel(seeds, np.full(len(seeds), 2.0), -2.5)
-    strong, sure = linked_terms(docs, labels)
+    strong, sure = linked_terms(sample, usual, space)
     order = np.argsort(np.argsort(-sure))
     kept, first = np.unique(np.concatenate((strong, seeds)), return_index=True)
     group = np.concatenate((1 + order % GROUPS, np.zeros(len(seeds), np.int64)))[first]
     votes = Votes(kept, group)
-    chance = label_model(np.stack([votes(*d) for d in docs]))
-    rows, columns, values = [], [], []
-    for i, (own, counts) in enumerate(docs):
-        known = member(own, kept)
-        columns.append(np.searchsorted(kept, own[known]))
-        values.append(np.log1p(counts[known]))
-        rows.append(np.full(len(columns[-1]), i))
-    row, column, value = map(np.concatenate, (rows, columns, values))
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, given = [], []
+            for own, counts in counted(batch.column(0)):
+                known = member(own, votes.words)
+                given.append(votes(own, counts))
+                found.append((np.searchsorted(votes.words, own[known]), np.log1p(counts[known])))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(given, pa.list_(pa.float64())), pa.array([f[0] for f in found], pa.list_(pa.int64())),
+                pa.array([f[1] for f in found], pa.list_(pa.float64()))], ["votes", "terms", "counts"])
+
+    found = sample.mapInArrow(vote, "votes array<double>, terms array<long>, counts array<double>").toArrow()
+    docs = len(found)
+    chance = label_model(np.stack(found["votes"].to_numpy()))
+    column = np.concatenate(found["terms"].to_numpy()).astype(np.int64)
+    value = np.concatenate(found["counts"].to_numpy())
+    row = np.repeat(np.arange(docs), [len(x) for x in found["terms"].to_numpy()])
     weights, bias = np.zeros(len(kept)), -2.0
     square = np.full(len(kept) + 1, 1e-8)
     for _ in range(400):
-        error = chance - 1 / (1 + np.exp(-np.clip(bias + np.bincount(row, value * weights[column], len(docs)), -30, 30)))
-        up = np.append(np.bincount(column, error[row] * value, len(kept)) / len(docs) - 1e-5 * weights, error.mean())
+        error = chance - 1 / (1 + np.exp(-np.clip(bias + np.bincount(row, value * weights[column], docs), -30, 30)))
+        up = np.append(np.bincount(column, error[row] * value, len(kept)) / docs - 1e-5 * weights, error.mean())
         square += up * up
         step = 0.3 * up / np.sqrt(square)
         weights, bias = weights + step[:-1], bias + step[-1]
@@ -188,6 +201,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str, max_rows: int = 20000) ->
     """Per document the likelihood that it is toxic, learnt from four fifths of the labels."""
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     held_out = remainder(F.col("doc_id"), 5) == 0
-    sample = labelled_sample(documents, read_table(spark, sf_dir, "labels"), "toxic", ~held_out, max_rows, Workspace(spark, "toxicity"))
-    return score_toxicity(documents, fit_toxicity(sample)).select(
+    space = Workspace(spark, "toxicity")
+    sample = labelled_sample(documents, read_table(spark, sf_dir, "labels"), "toxic", ~held_out, max_rows, space)
+    return score_toxicity(documents, fit_toxicity(sample, space)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
