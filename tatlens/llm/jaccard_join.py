@@ -34,6 +34,8 @@ from tatlens.llm.tables import Workspace, read_table
 
 GROWTH = 1.5
 SKETCH_WORDS = 8
+#: About 16 MB of ids.
+BROADCAST_IDS = 1_000_000
 
 
 def size_classes(most: int = 1 << 40) -> np.ndarray:
@@ -70,17 +72,23 @@ def leading_slices(own: np.ndarray, threshold: Fraction) -> np.ndarray:
 
 
 def sketch(own: np.ndarray) -> np.ndarray:
-    """Parities of the numbers of shingles in 512 hash classes, as eight 64-bit words."""
-    odd = np.bincount((mix(own ^ np.uint64(99)) >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    """Parities of the numbers of shingles in 512 to 8192 hash classes, more for larger sets, as 64-bit words."""
+    bits = min(max(64 * SKETCH_WORDS, 1 << (len(own) - 1).bit_length()), 8192)
+    odd = np.bincount((mix(own ^ np.uint64(99)) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
+def folded(words: np.ndarray, size: int = SKETCH_WORDS) -> np.ndarray:
+    """A sketch with fewer hash classes: classes that fall together add their parities."""
+    return np.bitwise_xor.reduce(words.reshape(-1, size), axis=0)
+
+
 def shingle_table(documents: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     """Per document its number of shingles, a hash of the whole set (`node`), its keys and its sketch."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, keys, sketches = [], [], [], []
+            sizes, nodes, keys, small, wide = [], [], [], [], []
             for texts in slices(batch.column(1)):
                 found, ranges = shingle_sets(*word_hashes(texts, NOT_SPACE), words)
                 for a, b in zip(ranges[:-1].tolist(), ranges[1:].tolist()):
@@ -88,14 +96,16 @@ def shingle_table(documents: DataFrame, words: int, threshold: Fraction) -> Data
                     sizes.append(b - a)
                     nodes.append(set_hash(own) if b > a else None)
                     keys.append(leading_slices(own, threshold).view(np.int64) if b > a else None)
-                    sketches.append(sketch(own).tobytes() if b > a else None)
+                    bits = sketch(own) if b > a else None
+                    wide.append(bits.tobytes() if b > a else None)
+                    small.append(folded(bits).tobytes() if b > a else None)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
-                pa.array(sketches, pa.binary())], ["doc_id", "n_shingles", "node", "keys", "sketch"])
+                batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
+                pa.array(small, pa.binary()), pa.array(wide, pa.binary())], ["doc_id", "text_hash", "n_shingles", "node", "keys", "sketch", "wide"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id {kind}, n_shingles long, node long, keys array<long>, sketch binary")
+    return documents.select("doc_id", "text", F.xxhash64("text")).mapInArrow(
+        describe, f"doc_id {kind}, text_hash long, n_shingles long, node long, keys array<long>, sketch binary, wide binary")
 
 
 def set_hash(own: np.ndarray) -> int:
@@ -143,6 +153,24 @@ def candidates(members: DataFrame, nodes: DataFrame, threshold: Fraction, every:
     return gathered(blocks).mapInArrow(compare, "a long, b long").distinct()
 
 
+def likely(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs whose full sketches allow the threshold; this settles most pairs of large sets."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = float((1 - threshold) / (1 + threshold))
+        for batch in batches:
+            keep = []
+            for x, y, size in zip(batch.column(2), batch.column(3), batch.column(4).to_numpy()):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                least = min(len(x), len(y))
+                keep.append(np.bitwise_count(folded(x, least) ^ folded(y, least)).sum() <= share * size + 1e-9)
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    left, right = (nodes.select(F.col("node").alias(c), F.col("wide").alias(f"of_{c}"), F.col("n_shingles").alias(f"n_{c}")) for c in "ab")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b", (F.col("n_a") + F.col("n_b")).alias("size")).mapInArrow(
+        check, "a long, b long")
+
+
 def verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs whose full sets are alike enough."""
 
@@ -174,28 +202,37 @@ def full_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "shingles"])
 
     own = documents.select(F.col("doc_id").alias("_id"), "text")
-    return own.join(wanted, own["_id"].eqNullSafe(wanted["doc_id"]), "left_semi").select("text").mapInArrow(
+    return own.join(sized(wanted), own["_id"].eqNullSafe(wanted["doc_id"]), "left_semi").select("text").mapInArrow(
         collect, "node long, shingles binary").dropDuplicates(["node"])
 
 
+def sized(ids: DataFrame) -> DataFrame:
+    """A list of ids, marked for broadcast if it has at most `BROADCAST_IDS` rows; longer lists are shuffled."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def similar_documents(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Per row of (doc_id, text): doc_id, n_shingles and component_id, the smallest doc_id reachable by links."""
+    """Per row of (doc_id, text): doc_id, n_shingles, component_id (the smallest doc_id reachable by links) and text_hash."""
     spark, limit = documents.sparkSession, Fraction(threshold).limit_denominator(10000)
     space = Workspace(spark, "jaccard-join")
-    table = space.write(shingle_table(documents, words, limit), "documents")
-    nodes = space.write(table.where(F.col("node").isNotNull()).groupBy("node").agg(
-        F.min("doc_id").alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"),
+    every = space.write(shingle_table(documents, words, limit), "shingles")
+    table = space.write(every.select("doc_id", "text_hash", "n_shingles", "node"), "documents")
+    nodes = space.write(every.where(F.col("node").isNotNull()).groupBy("node").agg(
+        F.min("doc_id").alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("wide").alias("wide"),
         F.first("sketch").alias("sketch"), F.first("doc_id").alias("doc_id")), "nodes")
-    members = shared_keys(nodes.select(F.explode("keys").alias("key"), "node"), space)
+    keys = every.select(F.explode("keys").alias("key"), "node")
+    shared = space.write(keys.groupBy("key").agg(F.min("node").alias("_a"), F.max("node").alias("_b")).where("_a != _b").select("key"), "shared")
+    members = shared_keys(space.write(keys.join(shared, "key").distinct(), "holders"), space)
+    space.drop("shingles")
     light = nodes.select("node", "n_shingles", "sketch", F.col("node").alias("component"))
-    first = space.write(candidates(members, light, limit, every=False), "first")
+    first = space.write(likely(space.write(candidates(members, light, limit, every=False), "near"), nodes, limit), "first")
     ends = first.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = space.write(nodes.join(ends, "node").select("doc_id"), "wanted")
     sets = space.write(full_sets(documents, wanted, words), "sets")
     links = space.write(verified(first, sets, limit), "links")
     labels = components(as_hubs(links), space, "forest")
     light = light.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    second = space.write(candidates(members, light, limit, every=True), "second")
+    second = likely(space.write(candidates(members, light, limit, every=True), "apart"), nodes, limit)
     more = space.write(verified(second, sets, limit), "more-links")
     if more.take(1):
         labels = components(as_hubs(links.unionByName(more)), space, "all")
@@ -203,18 +240,22 @@ def similar_documents(documents: DataFrame, words: int = 5, threshold: float = 0
         F.min("least").alias("component_id")), "least")
     named = space.write(nodes.select("node", "least").join(labels.join(least, "component"), "node", "left").select(
         "node", F.coalesce("component_id", "least").alias("component_id")), "named")
-    return table.select("doc_id", "n_shingles", "node").join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return table.join(named, "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash")
 
 
 def one_of_each(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One document of every component: the one with the smallest doc_id. Rows that repeat id and text are one document."""
+    space = Workspace(documents.sparkSession, "one-of-each")
     found = similar_documents(documents, words, threshold)
-    kept = Workspace(documents.sparkSession, "one-of-each").write(
-        found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct(), "kept")
-    text = F.xxhash64("text")
-    return documents.withColumn("_text", text).join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(
-        ["doc_id", "_text"]).drop("_text")
+    gone = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    again = found.groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    gone, again = (space.write(rows.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct(), name)
+                   for rows, name in ((gone, "gone"), (again, "again")))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash"))
+    left = documents.withColumn("_text", F.xxhash64("text")).join(sized(gone), same, "left_anti")
+    once, repeated = (left.join(sized(again), same, how) for how in ("left_anti", "left_semi"))
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "_text"])).drop("_text")
 
 
 def as_hubs(links: DataFrame) -> DataFrame:
@@ -224,4 +265,5 @@ def as_hubs(links: DataFrame) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its number of 3-word shingles and its component of documents with similarity 0.9 or more."""
-    return similar_documents(read_table(spark, sf_dir, "documents").select("doc_id", "text"), words=3, threshold=0.9)
+    return similar_documents(read_table(spark, sf_dir, "documents").select("doc_id", "text"), words=3, threshold=0.9).drop(
+        "text_hash")
