@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tatlens.llm.bytetext import Texts, byte_set, slices, words
-from tatlens.llm.tables import read_table, remainder, schema_with, share
+from tatlens.llm.tables import read_table, remainder, schema_with, share, small_batches
 
 LETTERS = byte_set((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 BUCKETS = 1 << 16
@@ -201,6 +201,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def language_identification(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document the predicted language, learnt from four fifths of the documents."""
     documents = read_table(spark, sf_dir, "documents")
+    small_batches(spark)
     held_out = remainder(F.col("doc_id"), 5) == 0
     model = fit_languages(documents.where(~held_out))
     return identify_languages(documents.select("doc_id", "text"), model).select(

@@ -38,6 +38,16 @@ def share(spark: SparkSession, value: Any) -> Broadcast:
     return spark.sparkContext.broadcast(cloudpickle.dumps(value))
 
 
+#: Documents may be long, so Python workers get them in smaller batches than Spark's default of 10,000 rows.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size to 1,000 rows; a smaller setting stays."""
+    if int(spark.conf.get(BATCH_ROWS, "10000")) > 1000:
+        spark.conf.set(BATCH_ROWS, "1000")
+
+
 class Workspace:
     """Intermediate tables of one job, below the folder that ``spark.checkpoint.dir`` names.
 
@@ -48,6 +58,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, job: str) -> None:
         self.spark, self.folder = spark, new_run_dir(spark, job)
+        small_batches(spark)
         self._written: set[str] = set()
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
