@@ -12,6 +12,7 @@ import pytest
 from tatlens.config import run_config
 from tatlens.plans import expected_sql
 from tatlens.sources import SourceTables
+from tatlens import jobs
 from tatlens.streaming import jobs as SJ
 from tatlens.streaming.sources import stream_source
 from tests.compare import assert_same, duck_connection
@@ -22,7 +23,6 @@ CASES = {
     "streaming_guarantee_credits_run": "wallet_credits",
     "streaming_hourly_completions_run": "hourly_completions",
     "streaming_order_upsert_run": "order_facts_current",
-    "streaming_item_availability_run": "legacy_item_availability",
     "streaming_breach_alerts_run": "breach_alerts",
 }
 
@@ -37,6 +37,11 @@ def test_stream_equals_batch(job, spark, sf001, duck):
     assert_same(getattr(SJ, job)(spark, sf001), duck, expected_sql(CASES[job]))
 
 
+def test_item_availability_stream_equals_batch(spark, sf001):
+    streamed = sorted(map(tuple, SJ.streaming_item_availability_run(spark, sf001).collect()), key=str)
+    assert streamed == sorted(map(tuple, jobs.legacy_item_availability(spark, sf001).collect()), key=str)
+
+
 def _split(table_path: str, out_dir: str, parts: int, replay_first: bool) -> list[str]:
     """Cut a table into row slices written as separate files (optionally replaying slice 0 at the end)."""
     t = pq.read_table(table_path)
