@@ -46,9 +46,11 @@ def read_source(spark: SparkSession, base: str, name: str, fmt: str | None = Non
     return spark.read.schema(schema).parquet(f"{base}/{name}.parquet")
 
 
-def source_exists(base: str, name: str) -> bool:
+def source_exists(spark: SparkSession, base: str, name: str) -> bool:
+    """Whether the source is there; for a URL its own file system is asked."""
     if "://" in base:
-        return True
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}.parquet")
+        return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
     return any(os.path.exists(p) for p, _ in _candidates(base.rstrip("/"), name))
 
 
@@ -76,7 +78,7 @@ class SourceTables:
     def has(self, name: str) -> bool:
         if self.database is not None:
             return self.spark.catalog.tableExists(f"{self.database}.{name}")
-        return source_exists(self.path, name)
+        return source_exists(self.spark, self.path, name)
 
     def optional(self, name: str) -> DataFrame | None:
         return self[name] if self.has(name) else None

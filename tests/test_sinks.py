@@ -119,3 +119,7 @@ def test_run_staging_writes_and_replaces_the_four_tables(spark, sf001, scratch_d
         staged = spark.read.parquet(os.path.join(scratch_dir, name))
         direct = getattr(jobs, name)(spark, sf001)
         assert bag(staged.select(*direct.columns).collect()) == bag(direct.collect())
+
+
+def test_fact_reads_sources_by_url(spark, sf0001):
+    assert jobs.priority_delivery_fact(spark, f"file://{sf0001}").count() == jobs.priority_delivery_fact(spark, sf0001).count()
