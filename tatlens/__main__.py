@@ -53,12 +53,19 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in job_names() or not args.sources or not args.target:
         parser.error("give a job from --list, --sources and --target")
+    fn, options = getattr(jobs, args.job), {"fmt": args.format}
+    if args.job in WRITERS:
+        if args.partition_by:
+            parser.error(f"{args.job} chooses its own partitions")
+        if args.dynamic and "dynamic" not in inspect.signature(fn).parameters:
+            parser.error(f"{args.job} has no --dynamic")
+        if args.dynamic:
+            options["dynamic"] = True
     spark = SparkSession.builder.appName(f"tatlens-{args.job}").getOrCreate()
     if args.run_date:
         spark.conf.set(RUN_DATE_CONF, args.run_date)
-    fn = getattr(jobs, args.job)
     if args.job in WRITERS:
-        fn(spark, args.sources, args.target)
+        fn(spark, args.sources, args.target, **options)
         return
     df = fn(spark, args.sources)
     if args.partition_by:

@@ -9,13 +9,12 @@ overnight break removed from working turnaround.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+import os
+from dataclasses import dataclass, field
 
-# Reporting date used when neither an argument nor the session setting
-# ``spark.tatlens.runDate`` names one; it is the run date of the bundled
-# sample tables.  Production runs pass the real date.
-DEFAULT_RUN_DATE = _dt.date(2024, 3, 1)
+# Session setting and environment variable that name the reporting date; without either it is today.
 RUN_DATE_CONF = "spark.tatlens.runDate"
+RUN_DATE_ENV = "TATLENS_RUN_DATE"
 
 # Client codes of the priority marketplace channels that form the cohort.
 ALLOWED_CLIENTS = ("MP-OTC", "MP-MARG", "PE", "MP")
@@ -50,7 +49,7 @@ OTHER_RETAILER = "Others"
 class RunConfig:
     """Parameters of one run.  ``cutoff`` is the first day inside the window."""
 
-    run_date: _dt.date = DEFAULT_RUN_DATE
+    run_date: _dt.date = field(default_factory=_dt.date.today)
     lookback_days: int = 60
     local_offset_minutes: int = 330
     overnight_minutes: int = 600
@@ -73,11 +72,11 @@ class RunConfig:
 
 
 def run_config(spark=None, run_date: _dt.date | str | None = None, **overrides) -> RunConfig:
-    """Build the run settings: explicit date, else the session setting, else the default."""
+    """Build the run settings: explicit date, else the session setting, the environment variable, or today."""
     if run_date is None and spark is not None:
         run_date = spark.conf.get(RUN_DATE_CONF, None)
     if run_date is None:
-        run_date = DEFAULT_RUN_DATE
+        run_date = os.environ.get(RUN_DATE_ENV) or _dt.date.today()
     if isinstance(run_date, str):
         run_date = _dt.date.fromisoformat(run_date)
     return RunConfig(run_date=run_date, **overrides)

@@ -13,11 +13,6 @@ def decimal_text(c) -> Column:
     return as_col(c).cast("string")
 
 
-def varchar(c, length: int = 100) -> Column:
-    """Text of at most ``length`` characters."""
-    return F.substring(as_col(c).cast("string"), 1, length)
-
-
 def truncate_to_int(c) -> Column:
     """Text or number to int, truncated toward zero after trimming blanks; bad input is NULL."""
     c = as_col(c)

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from tatlens.functions._util import as_col
 
 # Accepted layout of text times: date, blank, time, optional fraction.
-TEXT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+TEXT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
 
 
 def parse_text_time(c) -> Column:
     """``yyyy-MM-dd HH:mm:ss[.fraction]`` text to ``timestamp_ntz``; any other text is NULL.
 
+    Digits beyond microseconds are cut.
+
     Impossible dates or clock times (month 13, 30 February, hour 24) are NULL too.
     """
     c = as_col(c)

@@ -11,6 +11,8 @@ table and return it read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,6 +118,14 @@ def retailer_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.select("order_id", "partner_id", "retailer_type")
 
 
+def customer_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loyalty, monthly user type, chronic flag and tenant of every recent order row."""
+    src, run = _open(spark, source_dir)
+    rows = O.customer_segment(G.recent_orders(src["order_facts"], run), src.optional("order_customers"), run)
+    return rows.select("order_id", "parent_order_id", F.col("loyalty_order").alias("loyalty_program_order_flag"),
+                       "user_type_monthly", "new_old_user_flag", "chronic_flag", "tenant")
+
+
 # ---------------------------------------------------------------- logistics and SLA
 
 def first_mile_pickup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,8 +206,6 @@ def priority_delivery_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return FT.priority_delivery_fact(src, run)
 
 
-
-
 # ---------------------------------------------------------------- SLA reports
 
 def _cohort_rows(spark: SparkSession, source_dir: str):
@@ -220,6 +228,12 @@ def hourly_placement_sla(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.hourly_placement_sla(_cohort_rows(spark, source_dir)[2])
 
 
+def customer_segment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort size and on-time share per monthly user type, loyalty and tenant."""
+    src, run, rows = _cohort_rows(spark, source_dir)
+    return R.customer_segment_mix(O.customer_segment(rows, src.optional("order_customers"), run))
+
+
 def retailer_type_sla(spark: SparkSession, source_dir: str) -> DataFrame:
     """Promise adherence per retail partner type."""
     src, run, rows = _cohort_rows(spark, source_dir)
@@ -506,9 +520,14 @@ def publish_fact(spark: SparkSession, source_dir: str, target: str, fmt: str = "
                  dynamic: bool = False) -> None:
     """Build the fact and publish it by placement date in large files.
 
-    ``dynamic`` replaces only the dates present; the default replaces the target.
+    ``dynamic`` replaces only the dates present, each rebuilt as a whole; the
+    default replaces the target.
     """
-    sinks.compact_write(priority_delivery_fact(spark, source_dir), target, "dt", fmt=fmt, dynamic=dynamic)
+    src, run = _open(spark, source_dir)
+    if dynamic:
+        run = refresh.whole_dates(src, run)
+    fact = FT.priority_delivery_fact(src, run)
+    sinks.compact_write(refresh.from_cutoff(fact, run) if dynamic else fact, target, "dt", fmt=fmt, dynamic=dynamic)
 
 
 def cohort_placements(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -546,15 +565,21 @@ def order_family_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- models and attribution
 
+# Orders placed this long before the run date or later are scored; earlier ones train the models.
+SCORED = dt.timedelta(days=15)
+
+
 def breach_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Breach probability of later priority orders from a model trained on earlier ones."""
-    return models.breach_risk_model(_cohort_rows(spark, source_dir)[2])
+    _, run, rows = _cohort_rows(spark, source_dir)
+    return models.breach_risk_model(rows, run.run_date - SCORED)
 
 
 def delivery_minutes_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted placement-to-delivery minutes of later delivered priority orders."""
     src, run, rows = _cohort_rows(spark, source_dir)
-    return models.delivery_minutes_model(rows, L.recent_warehouse_orders(src["warehouse_orders"], run))
+    return models.delivery_minutes_model(rows, L.recent_warehouse_orders(src["warehouse_orders"], run),
+                                         run.run_date - SCORED)
 
 
 def delivery_zone_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -581,7 +606,9 @@ def refresh_fact_partitions(spark: SparkSession, source_dir: str, target: str, s
                             fmt: str = "parquet") -> None:
     """Rebuild and replace only the fact partitions touched by rows loaded since ``since``."""
     src, run = _open(spark, source_dir)
-    sinks.compact_write(refresh.refreshed_partitions(src, run, since), target, "dt", fmt=fmt, dynamic=True)
+    whole = refresh.whole_dates(src, run)
+    fact = refresh.from_cutoff(refresh.refreshed_partitions(src, whole, since), whole)
+    sinks.compact_write(fact, target, "dt", fmt=fmt, dynamic=True)
 
 
 # ---------------------------------------------------------------- further reports
@@ -749,3 +776,53 @@ def fact_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     src, run = _open(spark, source_dir)
     return R.fact_row_reconciliation(G.priority_order_cohort(src["order_facts"], run),
                                      FT.priority_delivery_fact(src, run))
+
+
+# ---------------------------------------------------------------- tables written and read back
+
+def _written(spark: SparkSession, source_dir: str, job) -> DataFrame:
+    """A job's result staged in a fresh folder and read back."""
+    rows, target = job(spark, source_dir), f"{new_run_dir(spark, 'staging')}/{job.__name__}"
+    sinks.stage_table(rows, target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
+def staged_delivery_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staging table of delivery milestones."""
+    return _written(spark, source_dir, delivery_milestones)
+
+
+def staged_item_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staging table of legacy item availability."""
+    return _written(spark, source_dir, legacy_item_availability)
+
+
+def staged_order_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staging table of the priority order cohort."""
+    return _written(spark, source_dir, priority_order_cohort)
+
+
+def staged_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staging table of recent shipments."""
+    return _written(spark, source_dir, recent_shipments)
+
+
+def quarantined_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quarantine table of unreadable text times."""
+    return _written(spark, source_dir, unparsable_time_quarantine)
+
+
+def clean_task_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The table of de-duplicated task logs, partitioned by load date."""
+    target = new_run_dir(spark, "clean_task_logs")
+    write_clean_task_logs(spark, source_dir, target)
+    schema = task_log_dedup(spark, source_dir).schema
+    return read_published(spark, target, schema).select(*schema.names)
+
+
+def current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The table of current order rows after merging every load into it."""
+    src, _ = _open(spark, source_dir)
+    target = new_run_dir(spark, "current_orders")
+    upsert_current_orders(spark, src["order_facts"], target)
+    return sinks.read_snapshot(spark, target, order_facts_current(spark, source_dir).schema)

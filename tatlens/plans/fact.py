@@ -11,6 +11,8 @@ independent spine keys commute, so the rows are the same in any order.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,9 +66,14 @@ def enriched_shipments(src, run: RunConfig) -> DataFrame:
     return ships.withColumn("fm_pickup", F.coalesce(F.col("__fm_pickup"), F.lit(0))).drop("__fm_pickup")
 
 
-def fact_rows(src, run: RunConfig) -> DataFrame:
-    """The cohort with every enrichment attached, before projection to the fact columns."""
+def fact_rows(src, run: RunConfig, placed_on: list[_dt.date] | None = None) -> DataFrame:
+    """The cohort with every enrichment attached, before projection to the fact columns.
+
+    ``placed_on`` narrows the cohort to some placement dates before anything is joined.
+    """
     spine = G.priority_order_cohort(src["order_facts"], run)
+    if placed_on is not None:
+        spine = spine.where(F.to_date("order_placed_at").isin(placed_on))
 
     # Shipments first: the skew-safe join reads its left side twice, which
     # is cheapest while that side is still the plain cohort scan.
@@ -95,9 +102,9 @@ def fact_rows(src, run: RunConfig) -> DataFrame:
     return rows
 
 
-def priority_delivery_fact(src, run: RunConfig) -> DataFrame:
+def priority_delivery_fact(src, run: RunConfig, placed_on: list[_dt.date] | None = None) -> DataFrame:
     """Project the enriched cohort to the 72 published columns, partition column ``dt`` last."""
-    r = fact_rows(src, run)
+    r = fact_rows(src, run, placed_on)
     c = F.col
     tat = minutes_between(c("order_placed_at"), c("done_time"))
     picker_wait = minutes_between(c("min_task_created_time"), c("min_task_assigned_time"))

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -24,8 +24,6 @@ from tatlens.streaming.paths import checkpoint_root
 
 # Stand-in for a missing time; trees split it away from every real value.
 MISSING = -100000.0
-# Orders placed before this date train the models; later orders are scored.
-DEFAULT_SPLIT = _dt.date(2024, 2, 15)
 
 CATEGORICAL = ["f_client", "f_category", "f_city"]
 PLACEMENT_NUMERIC = ["f_hour", "f_weekday", "f_promise_minutes", "f_is_jit", "f_refrigerated", "f_partner"]
@@ -50,11 +48,16 @@ def placement_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(numeric: list[str], model) -> Pipeline:
-    index = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
-    vec = VectorAssembler(inputCols=numeric + [f"{c}_ix" for c in CATEGORICAL], outputCol="features",
-                          handleInvalid="keep")
-    return Pipeline(stages=[index, vec, model])
+def _pipeline(numeric: list[str], model, target: str) -> Pipeline:
+    """Features and model; a category counts by its mean label, so there may be any number of them."""
+    indexed, encoded = [f"{c}_ix" for c in CATEGORICAL], [f"{c}_mean" for c in CATEGORICAL]
+    index = StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep")
+    encode = TargetEncoder(inputCols=indexed, outputCols=encoded, labelCol=model.getLabelCol(), targetType=target,
+                           smoothing=20.0, handleInvalid="keep")
+    # The encoder's columns still carry the index's category names; a computed copy is plainly numeric.
+    plain = SQLTransformer(statement="SELECT *, " + ", ".join(f"{c} + 0D AS {c}_value" for c in encoded) + " FROM __THIS__")
+    vec = VectorAssembler(inputCols=numeric + [f"{c}_value" for c in encoded], outputCol="features", handleInvalid="keep")
+    return Pipeline(stages=[index, encode, plain, vec, model])
 
 
 def _split(df: DataFrame, split: _dt.date) -> tuple[DataFrame, DataFrame]:
@@ -62,14 +65,14 @@ def _split(df: DataFrame, split: _dt.date) -> tuple[DataFrame, DataFrame]:
     return df.where(placed < F.lit(split)), df.where(placed >= F.lit(split))
 
 
-def breach_risk_model(adherence_rows: DataFrame, split: _dt.date = DEFAULT_SPLIT, seed: int = 7) -> DataFrame:
+def breach_risk_model(adherence_rows: DataFrame, split: _dt.date, seed: int = 7) -> DataFrame:
     """Train on earlier labelled rows; return the breach probability of every later labelled row."""
     labelled = placement_features(adherence_rows.where(
         F.col("done_time").isNotNull() & F.col("end_edd_time").isNotNull())).withColumn(
         "label", F.col("breached_flag").cast("double"))
     train, score = _split(labelled, split)
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, maxBins=128, seed=seed)
-    model = _pipeline(PLACEMENT_NUMERIC, gbt).fit(train)
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=seed)
+    model = _pipeline(PLACEMENT_NUMERIC, gbt, "binary").fit(train)
     scored = model.transform(score)
     return scored.select("order_id", "shipment_id",
                          vector_to_array("probability")[1].alias("breach_probability"))
@@ -96,7 +99,7 @@ def _median(df: DataFrame) -> float:
     return df.agg(F.percentile_approx("label", 0.5, 100000)).first()[0]
 
 
-def delivery_minutes_model(adherence_rows: DataFrame, warehouse: DataFrame, split: _dt.date = DEFAULT_SPLIT,
+def delivery_minutes_model(adherence_rows: DataFrame, warehouse: DataFrame, split: _dt.date,
                            validation_days: int = 14, seed: int = 7) -> DataFrame:
     """Predict placement-to-delivery minutes of later delivered rows.
 
@@ -112,42 +115,50 @@ def delivery_minutes_model(adherence_rows: DataFrame, warehouse: DataFrame, spli
         "y", F.log1p(F.greatest(F.col("label"), F.lit(0.0))))
     train, score = _split(feats, split)
     fit_part, valid = _split(train, split - _dt.timedelta(days=validation_days))
-    forest = RandomForestRegressor(featuresCol="features", labelCol="y", numTrees=60, maxDepth=6, maxBins=128,
+    forest = RandomForestRegressor(featuresCol="features", labelCol="y", numTrees=60, maxDepth=6,
                                    minInstancesPerNode=10, seed=seed)
     numeric = PLACEMENT_NUMERIC + WAREHOUSE_NUMERIC
     use_forest = False
     if fit_part.limit(1).count() and valid.limit(1).count():
-        trial = _pipeline(numeric, forest).fit(fit_part).transform(valid)
+        trial = _pipeline(numeric, forest, "continuous").fit(fit_part).transform(valid)
         use_forest = _mae(trial, F.expm1("prediction")) < _mae(valid, F.lit(_median(fit_part)))
     if use_forest:
-        pred = _pipeline(numeric, forest).fit(train).transform(score).select(
+        pred = _pipeline(numeric, forest, "continuous").fit(train).transform(score).select(
             "order_id", "shipment_id", F.expm1("prediction").alias("predicted_minutes"))
     else:
         pred = score.select("order_id", "shipment_id", F.lit(_median(train)).cast("double").alias("predicted_minutes"))
     return pred
 
 
-def delivery_zone_clusters(rows_with_tat: DataFrame, zones: int = 5, min_rows: int = 3, seed: int = 7) -> DataFrame:
-    """Cluster delivery pincodes by their delivery-time profile into ``zones`` groups."""
+def delivery_zone_clusters(rows_with_tat: DataFrame, zones: int = 5, city_rows: int = 3, seed: int = 7) -> DataFrame:
+    """Cluster delivery pincodes by their delivery-time profile into ``zones`` groups.
+
+    Every pincode with a timed delivery gets a zone.  For clustering, its
+    profile is averaged with that of its city, which counts as ``city_rows``
+    deliveries, so a pincode with few of them is placed near its city.
+    """
     pin = F.regexp_replace("delivery_pincode", r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
-    d = rows_with_tat.where(F.col("done_time").isNotNull()).select(
-        pin.alias("pincode"), "tat_placed_delivered", "breached_flag",
+    d = rows_with_tat.where(F.col("tat_placed_delivered").isNotNull()).select(
+        pin.alias("pincode"), F.coalesce(delivery_city(), F.lit("")).alias("city"), "tat_placed_delivered", "breached_flag",
         (F.datediff(F.to_date("done_time"), F.to_date("order_placed_at")) >= 1).cast("int").alias("next_day"))
+    measures = {
+        "mean_tat": F.avg("tat_placed_delivered"),
+        "p90_tat": F.percentile_approx("tat_placed_delivered", 0.9, 1000),
+        "breach_share": F.avg("breached_flag"),
+        "next_day_share": F.avg("next_day"),
+    }
+    cities = d.groupBy("city").agg(*[m.alias(f"city_{c}") for c, m in measures.items()])
     prof = d.where(F.col("pincode").isNotNull() & (F.col("pincode") != "")).groupBy("pincode").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("tat_placed_delivered").alias("mean_tat"),
-        F.percentile_approx("tat_placed_delivered", 0.9, 1000).alias("p90_tat"),
-        F.avg("breached_flag").alias("breach_share"),
-        F.avg("next_day").alias("next_day_share"),
-    ).where(F.col("n") >= min_rows)
-    cols = ["mean_tat", "p90_tat", "breach_share", "next_day_share"]
+        F.count(F.lit(1)).alias("n"), F.max("city").alias("city"), *[m.alias(c) for c, m in measures.items()])
+    prof = prof.join(cities, "city").select("pincode", "n", *measures, *[
+        ((F.col(c) * F.col("n") + F.col(f"city_{c}") * city_rows) / (F.col("n") + city_rows)).alias(f"near_{c}") for c in measures])
     checkpoint_root(prof.sparkSession)
     prof = prof.checkpoint()
     k = min(zones, prof.count())
     if k < 2:
-        return prof.select("pincode", F.lit(0).alias("zone"), "n", *cols)
-    vec = VectorAssembler(inputCols=cols, outputCol="raw")
+        return prof.select("pincode", F.lit(0).alias("zone"), "n", *measures)
+    vec = VectorAssembler(inputCols=[f"near_{c}" for c in measures], outputCol="raw")
     scale = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="zone")
     model = Pipeline(stages=[vec, scale, km]).fit(prof)
-    return model.transform(prof).select("pincode", "zone", "n", *cols)
+    return model.transform(prof).select("pincode", "zone", "n", *measures)

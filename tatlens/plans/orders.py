@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tatlens import config as C
 from tatlens.config import RunConfig
-from tatlens.functions import decimal_text, int_flag, truncate_to_int, varchar, wall_clock
+from tatlens.functions import decimal_text, int_flag, truncate_to_int, wall_clock
 from tatlens.operators import partition_lookback, union_all
 from tatlens.operators.joins import match_flag_join
 
@@ -36,7 +36,7 @@ CASHBACK_RECORDS = T.StructType([
 def order_attributes(legacy_orders: DataFrame, child_orders: DataFrame, run: RunConfig) -> DataFrame:
     """Cart-check skip, doctor-programme flag and cart-check turnaround of both systems."""
     legacy = partition_lookback(legacy_orders, run.cutoff).where(F.col("is_priority_delivery") == 1).select(
-        varchar(decimal_text("order_id")).alias("order_id"),
+        decimal_text("order_id").alias("order_id"),
         int_flag("is_cc_skip").alias("is_cc_skip"),
         int_flag("is_doctor_program").alias("is_doctor_program"),
         F.col("cc_tat"),
@@ -55,7 +55,7 @@ def priority_fees(legacy_orders: DataFrame, child_orders: DataFrame, run: RunCon
     """Priority fee per order: legacy charge records, and each child express-charge entry."""
     legacy = legacy_orders.where(
         F.col("charge_created_at") >= wall_clock(run.cutoff_ts)).select(
-        varchar(decimal_text("order_id")).alias("order_id"), "priority_delivery_charge")
+        decimal_text("order_id").alias("order_id"), "priority_delivery_charge")
     express = F.filter("charges", lambda e: e["charges_type"] == F.lit(C.EXPRESS_CHARGE))
     child = partition_lookback(child_orders, run.cutoff).select(
         F.col("external_id").alias("order_id"), F.explode_outer(express).alias("e")).select(
@@ -84,7 +84,7 @@ def cashback_records(legacy_orders: DataFrame, child_orders: DataFrame, credits:
     not credited).
     """
     legacy = partition_lookback(legacy_orders, run.cutoff).where(F.col("is_credited").isNotNull()).select(
-        varchar(decimal_text("order_id")).alias("order_id"),
+        decimal_text("order_id").alias("order_id"),
         F.col("is_credited"),
         F.col("priority_delivery_cashback").alias("cashback_amount_text"),
     )
@@ -92,7 +92,7 @@ def cashback_records(legacy_orders: DataFrame, child_orders: DataFrame, credits:
                       lambda e: e["gratificationdetail_type"] == F.lit(C.BREACH_COMPENSATION))
     entries = partition_lookback(child_orders, run.cutoff).select(
         "external_id", F.explode_outer(breach).alias("g")).select(
-        "external_id", varchar(F.col("g.gratificationdetail_amount")).alias("cashback_amount_text"))
+        "external_id", decimal_text("g.gratificationdetail_amount").alias("cashback_amount_text"))
     paid = credits.select(F.col("child_order_id").alias("external_id"))
     child = match_flag_join(entries, paid, "external_id", "external_id", "is_credited").select(
         F.col("external_id").alias("order_id"), "is_credited", "cashback_amount_text")

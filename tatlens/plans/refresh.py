@@ -10,6 +10,7 @@ is semi-joins on keys, so only key columns of the new rows are shuffled.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -68,13 +69,30 @@ def touched_dates(src, run: RunConfig, since: _dt.date) -> DataFrame:
     return reduce(DataFrame.unionByName, [h.select("dt") for h in hit]).distinct()
 
 
+def whole_dates(src, run: RunConfig) -> RunConfig:
+    """The run with its window moved back to the first placement date of its cohort.
+
+    Orders placed before the cutoff but loaded after it are only a part of
+    their date.  With the longer window every date from the new cutoff on is
+    complete, so replacing its partition loses no order.
+    """
+    placed = F.to_date("order_placed_at")
+    first = G.priority_order_cohort(src["order_facts"], run).agg(F.min(placed)).first()[0]
+    if first is None or first >= run.cutoff:
+        return run
+    return replace(run, lookback_days=(run.run_date - first).days)
+
+
+def from_cutoff(fact: DataFrame, run: RunConfig) -> DataFrame:
+    """Fact rows placed inside the window, and those without a placement date."""
+    return fact.where(F.col("dt").isNull() | (F.col("dt") >= F.lit(run.cutoff)))
+
+
 def refreshed_partitions(src, run: RunConfig, since: _dt.date | None = None) -> DataFrame:
     """Fact rows of the placement dates touched since ``since`` (default: the run date's load).
 
-    The date list is at most one row per calendar day of the window, so it
-    is broadcast to the fact.
+    The touched dates are read first (at most one row per calendar day), so
+    that only their orders enter the fact's joins.
     """
-    since = since or run.run_date
-    dates = touched_dates(src, run, since)
-    fact = priority_delivery_fact(src, run)
-    return fact.join(F.broadcast(dates), "dt", "left_semi").select(*fact.columns)
+    dates = touched_dates(src, run, since or run.run_date).where(F.col("dt").isNotNull())
+    return priority_delivery_fact(src, run, [r.dt for r in dates.collect()])

@@ -169,7 +169,7 @@ def open_overdue_orders(rows: DataFrame, run: RunConfig) -> DataFrame:
         F.min("end_edd_time").alias("end_edd_time"),
     )
     keep = per_order.where((F.col("__done") == 0) & (F.col("__all_due") == 1) & (F.col("__cancelled") == 0))
-    minutes = F.floor((F.unix_timestamp(as_of) - F.unix_timestamp("end_edd_time")) / 60).cast("long")
+    minutes = F.timestamp_diff("MINUTE", F.col("end_edd_time"), as_of)
     return keep.select("order_id", "end_edd_time", minutes.alias("overdue_minutes"))
 
 
@@ -498,3 +498,14 @@ def fact_row_reconciliation(cohort: DataFrame, fact: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("f"), F.lit(0))).cast("long").alias("fact_rows"),
         _count_if(F.col("f") > F.col("c")).alias("multiplied_orders"))
     return out.withColumn("fanout", F.col("fact_rows") / F.col("cohort_rows"))
+
+
+def customer_segment_mix(rows: DataFrame) -> DataFrame:
+    """Rows, orders and on-time share per monthly user type, loyalty and tenant (NULL is a group of its own)."""
+    segment = ["user_type_monthly", "loyalty_program_order_flag", "tenant"]
+    per_order = rows.withColumnRenamed("loyalty_order", "loyalty_program_order_flag").groupBy(*segment, "order_id").agg(
+        F.count(F.lit(1)).alias("r"), F.count("done_time").alias("d"), F.sum("edt_adherence_flag").alias("t"))
+    return per_order.groupBy(*segment).agg(
+        F.sum("r").alias("rows"), F.count(F.lit(1)).alias("orders"), F.sum("d").alias("delivered"),
+        F.sum("t").alias("on_time")).withColumn(
+        "on_time_share", F.when(F.col("delivered") > 0, F.col("on_time") / F.col("delivered")))

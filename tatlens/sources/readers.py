@@ -7,8 +7,6 @@ base path.  All reads use the declared schema of ``schemas.py``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tatlens.sources.schemas import SOURCE_SCHEMAS
@@ -20,38 +18,27 @@ def table_scan(spark: SparkSession, name: str, columns: list[str] | None = None)
     return df.select(*columns) if columns else df
 
 
-def _candidates(base: str, name: str) -> list[tuple[str, str]]:
-    return [(f"{base}/{name}.parquet", "parquet"), (f"{base}/{name}.orc", "orc"), (f"{base}/{name}", "parquet")]
-
+def file_status(spark: SparkSession, path: str):
+    """Hadoop's status of a path on the file system it belongs to, or None if nothing is there."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(place) if fs.exists(place) else None
 
-def read_source(spark: SparkSession, base: str, name: str, fmt: str | None = None) -> DataFrame:
-    """Read source ``name`` below ``base`` with its declared schema.
 
-    ``base`` may be a local or distributed path.  For local paths the file
-    suffix picks the format; for other file systems pass ``fmt`` or rely on
-    the ``.parquet`` default.
-    """
-    schema = SOURCE_SCHEMAS[name]
+def find_source(spark: SparkSession, base: str, name: str, fmt: str | None = None) -> tuple[str, str] | None:
+    """Path and format of source ``name`` below ``base``: ``<name>.parquet``, ``<name>.orc`` or ``<name>``."""
     base = base.rstrip("/")
-    if fmt is not None:
-        path = f"{base}/{name}.{fmt}"
-        if "://" not in base and not os.path.exists(path):
-            path = f"{base}/{name}"
-        return spark.read.schema(schema).format(fmt).load(path)
-    if "://" not in base:
-        for path, f in _candidates(base, name):
-            if os.path.exists(path):
-                return spark.read.schema(schema).format(f).load(path)
-        raise FileNotFoundError(f"no source {name!r} below {base!r}")
-    return spark.read.schema(schema).parquet(f"{base}/{name}.parquet")
+    suffixes = [fmt] if fmt else ["parquet", "orc"]
+    places = [(f"{base}/{name}.{s}", s) for s in suffixes] + [(f"{base}/{name}", suffixes[0])]
+    return next((p for p in places if file_status(spark, p[0]) is not None), None)
 
 
-def source_exists(spark: SparkSession, base: str, name: str) -> bool:
-    """Whether the source is there; for a URL its own file system is asked."""
-    if "://" in base:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}.parquet")
-        return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-    return any(os.path.exists(p) for p, _ in _candidates(base.rstrip("/"), name))
+def read_source(spark: SparkSession, base: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Read source ``name`` below ``base``, a path on any file system Spark knows, with its declared schema."""
+    found = find_source(spark, base, name, fmt)
+    if found is None:
+        raise FileNotFoundError(f"no source {name!r} below {base!r}")
+    return spark.read.schema(SOURCE_SCHEMAS[name]).format(found[1]).load(found[0])
 
 
 class SourceTables:
@@ -78,7 +65,7 @@ class SourceTables:
     def has(self, name: str) -> bool:
         if self.database is not None:
             return self.spark.catalog.tableExists(f"{self.database}.{name}")
-        return source_exists(self.spark, self.path, name)
+        return find_source(self.spark, self.path, name, self.fmt) is not None
 
     def optional(self, name: str) -> DataFrame | None:
         return self[name] if self.has(name) else None

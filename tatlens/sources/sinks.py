@@ -84,10 +84,7 @@ def compact_write(df: DataFrame, target: str, partition_by: str = "dt", target_b
     spark = df.sparkSession
     with session_setting(spark, ADVISORY, str(int(target_bytes))):
         balanced = df.hint("rebalance", partition_by)
-        if dynamic:
-            overwrite_partitions(balanced, target, (partition_by,), fmt)
-        else:
-            balanced.write.mode("overwrite").partitionBy(partition_by).format(fmt).save(target)
+        overwrite_table(balanced, target, (partition_by,), dynamic, fmt)
 
 
 def _versions(spark: SparkSession, table_dir: str) -> list[int]:

@@ -213,9 +213,9 @@ def start_breach_alerts(spark: SparkSession, log_stream: DataFrame, src, run: Ru
     shipment once, covering deliveries known only from the shipment table.
     Alerts already written by earlier micro-batches are not repeated, and a
     replayed micro-batch rewrites only its own epoch.  Alerts use what is
-    known when the micro-batch runs and are never withdrawn: a completion
-    that arrives after a later one can leave an alert whose pair is no
-    longer breached.
+    known when the micro-batch runs; ``read_breach_alerts`` takes times from
+    the current milestones and leaves out pairs that an earlier completion,
+    arriving later, has cleared.
     """
     ms_table, alert_table = f"{run_dir}/milestones", f"{run_dir}/alerts"
     spine = G.priority_order_cohort(src["order_facts"], run)
@@ -240,8 +240,12 @@ def start_breach_alerts(spark: SparkSession, log_stream: DataFrame, src, run: Ru
     return _start(updates, ms_table, f"{run_dir}/checkpoint", available_now=available_now, handler=handle)
 
 
-def read_breach_alerts(spark: SparkSession, run_dir: str) -> DataFrame:
-    return read_epochs(spark, f"{run_dir}/alerts", ALERTS)
+def read_breach_alerts(spark: SparkSession, src, run: RunConfig, run_dir: str) -> DataFrame:
+    """Alerted pairs that are breached by all logs so far, with their current times."""
+    alerted = read_epochs(spark, f"{run_dir}/alerts", ALERTS).select("order_id", "shipment_id")
+    milestones = read_delivery_milestones(spark, f"{run_dir}/milestones", src["trip_tasks"], run)
+    now = breach_candidates(G.priority_order_cohort(src["order_facts"], run), G.recent_shipments(src["shipments"], run), milestones)
+    return now.join(alerted, ["order_id", "shipment_id"], "left_semi")
 
 
 # ---------------------------------------------------------------- one-shot runs over a source folder
@@ -296,4 +300,4 @@ def streaming_item_availability_run(spark: SparkSession, source_dir: str) -> Dat
 def streaming_breach_alerts_run(spark: SparkSession, source_dir: str) -> DataFrame:
     src, run, d = SourceTables(spark, path=source_dir), run_config(spark), new_run_dir(spark, "alerts")
     _run(start_breach_alerts(spark, stream_source(spark, source_dir, "trip_task_logs"), src, run, d))
-    return read_breach_alerts(spark, d)
+    return read_breach_alerts(spark, src, run, d)

@@ -6,12 +6,12 @@ can ask for everything written before a given batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tatlens.sources.readers import file_status
+
 EPOCH = "_epoch"
 
 
@@ -25,17 +25,9 @@ def write_epoch(batch: DataFrame, table: str, epoch_id: int) -> None:
         epoch_path(table, epoch_id))
 
 
-def _has_data(spark: SparkSession, table: str) -> bool:
-    if "://" in table:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(table)
-        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-    return os.path.isdir(table) and any(not n.startswith((".", "_")) for n in os.listdir(table))
-
-
 def read_epochs(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """Rows written so far, optionally only by micro-batches before ``before``."""
-    if not _has_data(spark, table):
+    if file_status(spark, table) is None:
         return spark.createDataFrame([], schema)
     full = T.StructType(list(schema.fields) + [T.StructField(EPOCH, T.LongType())])
     df = spark.read.schema(full).option("recursiveFileLookup", "true").parquet(table)

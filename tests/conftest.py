@@ -19,6 +19,7 @@ def spark():
     s = (SparkSession.builder.master("local[8]").appName("tatlens-tests")
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.ui.enabled", "false")
+         .config("spark.tatlens.runDate", "2024-03-01")
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.driver.memory", "6g")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import functions as F
 
 from tatlens import jobs
@@ -10,7 +12,7 @@ from tatlens.plans.fact import FACT_COLUMNS, priority_delivery_fact
 from tatlens.sources.schemas import REQUIRED_SOURCES
 from tests.frames import Tables, d, frame, ts
 
-RUN = RunConfig()
+RUN = RunConfig(run_date=date(2024, 3, 1))
 DAY = d("2024-02-01")
 
 

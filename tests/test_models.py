@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tatlens import jobs
 from tatlens.functions import minutes_between
-from tatlens.plans.models import DEFAULT_SPLIT
+from tatlens.plans.models import breach_risk_model
 from tatlens.plans.reports import STAGES
 
 
@@ -22,7 +23,7 @@ def rows(spark, sf001):
 def test_breach_risk_auc(spark, sf001, rows):
     scored = jobs.breach_risk_model(spark, sf001)
     truth = rows.where(F.col("done_time").isNotNull() & F.col("end_edd_time").isNotNull()
-                       & (F.to_date("order_placed_at") >= F.lit(DEFAULT_SPLIT)))
+                       & (F.to_date("order_placed_at") >= F.lit("2024-02-15").cast("date")))
     assert scored.count() == truth.count()
     assert scored.where((F.col("breach_probability") < 0) | (F.col("breach_probability") > 1)).count() == 0
     labelled = scored.join(truth.select("order_id", "shipment_id", F.col("breached_flag").cast("double").alias("label"))
@@ -35,9 +36,9 @@ def test_delivery_minutes_beats_training_median(spark, sf001, rows):
     pred = jobs.delivery_minutes_model(spark, sf001)
     delivered = rows.where(F.col("done_time").isNotNull()).withColumn(
         "actual", minutes_between(F.col("order_placed_at"), F.col("done_time")))
-    train = delivered.where(F.to_date("order_placed_at") < F.lit(DEFAULT_SPLIT))
+    train = delivered.where(F.to_date("order_placed_at") < F.lit("2024-02-15").cast("date"))
     median = train.agg(F.percentile_approx("actual", 0.5, 100000)).first()[0]
-    test = delivered.where(F.to_date("order_placed_at") >= F.lit(DEFAULT_SPLIT)).select(
+    test = delivered.where(F.to_date("order_placed_at") >= F.lit("2024-02-15").cast("date")).select(
         "order_id", "shipment_id", "actual").dropDuplicates(["order_id", "shipment_id"])
     j = pred.dropDuplicates(["order_id", "shipment_id"]).join(test, ["order_id", "shipment_id"])
     mae, base = j.agg(F.avg(F.abs(F.col("predicted_minutes") - F.col("actual"))),
@@ -78,10 +79,15 @@ def test_zone_profiles_match_brute_force(spark, sf001):
         pin = (r.delivery_pincode or "").strip()
         if pin:
             per.setdefault(pin, []).append(r)
-    want = {p: rs for p, rs in per.items() if len(rs) >= 3}
-    assert set(z) == set(want)
-    for p, rs in want.items():
+    assert set(z) == set(per)
+    for p, rs in per.items():
         assert z[p].n == len(rs)
         assert abs(z[p].mean_tat - sum(r.tat_placed_delivered for r in rs) / len(rs)) < 1e-6
         assert abs(z[p].breach_share - sum(r.breached_flag for r in rs) / len(rs)) < 1e-9
     assert len({r.zone for r in z.values()}) <= 5
+
+
+def test_breach_risk_takes_any_number_of_cities(spark, rows):
+    """Cities are renamed to 300 made-up ones."""
+    many = rows.withColumn("delivery_city_name", F.concat(F.lit("city "), F.abs(F.hash("order_id")) % 300))
+    assert breach_risk_model(many, dt.date(2024, 2, 15)).count() > 0

@@ -14,7 +14,7 @@ from tatlens.plans import sla as S
 from tatlens.plans import staging as G
 from tests.frames import d, frame, ts
 
-RUN = RunConfig()
+RUN = RunConfig(run_date=dt.date(2024, 3, 1))
 
 
 def test_text_times_parse_only_the_declared_layout(spark):

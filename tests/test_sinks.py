@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from tatlens import jobs
+from tatlens.config import RUN_DATE_CONF
 from tatlens.sources import sinks
 from tests.compare import bag
 
@@ -123,3 +124,24 @@ def test_run_staging_writes_and_replaces_the_four_tables(spark, sf001, scratch_d
 
 def test_fact_reads_sources_by_url(spark, sf0001):
     assert jobs.priority_delivery_fact(spark, f"file://{sf0001}").count() == jobs.priority_delivery_fact(spark, sf0001).count()
+
+
+def test_dynamic_publish_keeps_published_orders(spark, sf001, scratch_dir):
+    """A later run replaces dates at the edge of its window by whole dates, not by late rows alone."""
+    target = os.path.join(scratch_dir, "fact")
+    sample_date = spark.conf.get(RUN_DATE_CONF)
+    try:
+        spark.conf.set(RUN_DATE_CONF, "2024-02-10")
+        jobs.publish_fact(spark, sf001, target)
+        before = {(r.order_id, r.dt) for r in spark.read.parquet(target).select("order_id", "dt").collect()}
+        spark.conf.set(RUN_DATE_CONF, "2024-03-01")
+        jobs.publish_fact(spark, sf001, target, dynamic=True)
+    finally:
+        spark.conf.set(RUN_DATE_CONF, sample_date)
+    after = {(r.order_id, r.dt) for r in spark.read.parquet(target).select("order_id", "dt").collect()}
+    assert before and before <= after
+
+
+def test_compact_write_creates_a_table(spark):
+    sinks.compact_write(_rows(spark, ["2024-01-01", "2024-01-02"]), "compacted_orders")
+    assert spark.table("compacted_orders").count() == 2

@@ -92,11 +92,7 @@ def test_order_upsert_older_load_does_not_replace(spark, sf001, duck, scratch_di
 
 
 def test_breach_alerts_resume_in_parts(spark, sf001, duck, scratch_dir):
-    """Logs arriving in three parts plus a replay: every finally breached pair is alerted, none twice.
-
-    Alerts are appended on the information available when a micro-batch
-    runs and are never withdrawn, so a pair may also be alerted from a state
-    that later logs change; a single pass over all logs is exact (above)."""
+    """Logs arriving in three parts plus a replay give the alerts, times included, of one pass over all logs."""
     staged = os.path.join(scratch_dir, "staged")
     incoming = os.path.join(scratch_dir, "incoming", "trip_task_logs")
     os.makedirs(staged)
@@ -113,8 +109,14 @@ def test_breach_alerts_resume_in_parts(spark, sf001, duck, scratch_dir):
             shutil.copy(os.path.join(staged, n), incoming)
         stream = stream_source(spark, os.path.dirname(incoming), "trip_task_logs", max_files_per_trigger=1)
         SJ.start_breach_alerts(spark, stream, src, run, run_dir).awaitTermination()
-    got = SJ.read_breach_alerts(spark, run_dir)
-    assert got.count() == got.select("order_id", "shipment_id").distinct().count()
-    alerted = {(r.order_id, r.shipment_id) for r in got.collect()}
-    expected = {(r[0], r[1]) for r in duck.sql(expected_sql("breach_alerts")).fetchall()}
-    assert expected <= alerted
+    assert_same(SJ.read_breach_alerts(spark, src, run, run_dir), duck, expected_sql("breach_alerts"))
+
+
+def test_stream_reads_table_folders(spark, sf0001, scratch_dir):
+    """A source stored as a folder ``<name>.parquet/`` streams the same rows as one file, also by URL."""
+    table = spark.read.parquet(f"{sf0001}/wallet_txns.parquet")
+    table.repartition(3).write.parquet(f"{scratch_dir}/wallet_txns.parquet")
+    want = SJ.streaming_guarantee_credits_run(spark, sf0001).count()
+    assert want > 0
+    for folder in (scratch_dir, f"file://{scratch_dir}"):
+        assert SJ.streaming_guarantee_credits_run(spark, folder).count() == want
