@@ -49,6 +49,11 @@ def delivery_milestones(trip_tasks: DataFrame, trip_task_logs: DataFrame, run: R
     """
     per_task = conditional_min(recent_task_logs(trip_task_logs, run), "task_id", F.col("event_time_utc"),
                                milestone_conditions(run))
+    return shipment_milestones(trip_tasks, per_task, run)
+
+
+def shipment_milestones(trip_tasks: DataFrame, per_task: DataFrame, run: RunConfig) -> DataFrame:
+    """Milestones per task (UTC) as the earliest per shipment of recent tasks, in local time."""
     tasks = recent_tasks(trip_tasks, run).select("task_id", "shipment_id")
     per_ship = tasks.join(per_task, "task_id", "left").groupBy("shipment_id").agg(
         F.min("first_attempt_utc").alias("first_attempt_utc"),

@@ -27,17 +27,19 @@ def delivery_attempt_counts(trip_tasks: DataFrame, trip_task_logs: DataFrame, mi
                             run: RunConfig) -> DataFrame:
     """Per shipment of recent tasks: attempts, failed attempts before the first completion, completed.
 
-    Logs are first reduced to distinct (task, log id) attempt rows; the join
-    to tasks and milestones then carries one row per attempt.  A task that
-    spams its log is split by Spark's adaptive skew-join handling.
+    Tasks take their shipment's delivery time first, so attempt logs are joined
+    once, by task.  The count that follows has its own shuffle by (shipment,
+    log id): adaptive execution can split the join at a task that spams its
+    log, and that task's rows are counted in many places.
     """
     attempt = F.col("status").isin(list(run.attempt_statuses))
     logs = recent_task_logs(trip_task_logs, run).where(attempt).select(
         "task_id", F.col("id").alias("log_id"),
         (F.col("status") != F.lit(run.completed_status)).alias("failed"),
         shift_minutes("event_time_utc", run.local_offset_minutes).alias("t"))
-    tasks = recent_tasks(trip_tasks, run).select("task_id", "shipment_id")
-    rows = tasks.join(logs, "task_id").join(milestones.select("shipment_id", "actual_delivered_time"), "shipment_id")
+    tasks = recent_tasks(trip_tasks, run).select("task_id", "shipment_id").join(
+        milestones.select("shipment_id", "actual_delivered_time"), "shipment_id")
+    rows = logs.join(tasks, "task_id")
     before = F.col("failed") & (F.col("actual_delivered_time").isNull() | (F.col("t") < F.col("actual_delivered_time")))
     counts = conditional_count_distinct(rows, "shipment_id", "log_id", {"failed_before_completion": before},
                                         total="attempts")

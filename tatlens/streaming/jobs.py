@@ -24,7 +24,7 @@ from tatlens.plans.sla import done_time
 from tatlens.sources import SourceTables
 from tatlens.streaming.paths import new_run_dir
 from tatlens.streaming.sources import stream_source
-from tatlens.streaming.tables import read_epochs, write_epoch
+from tatlens.streaming.tables import read_epoch, read_epochs, write_epoch, write_keyed_epoch
 
 _TS, _L, _S, _I, _DT = T.TimestampNTZType(), T.LongType(), T.StringType(), T.IntegerType(), T.DateType()
 
@@ -43,33 +43,34 @@ def _start(df: DataFrame, table: str, checkpoint: str, mode: str = "update", ava
 
 # ---------------------------------------------------------------- delivery milestones
 
-MILESTONE_UPDATES = _schema(("shipment_id", _L), ("first_attempt_utc", _TS), ("delivered_utc", _TS))
+MILESTONE_UPDATES = _schema(("task_id", _L), ("first_attempt_utc", _TS), ("delivered_utc", _TS))
 
 
-def delivery_milestone_updates(log_stream: DataFrame, trip_tasks: DataFrame, run: RunConfig) -> DataFrame:
-    """Streaming per-shipment earliest attempt and completion (UTC) of kept logs of kept tasks."""
-    logs = G.recent_task_logs(log_stream, run).select("task_id", "status", "event_time_utc")
-    tasks = G.recent_tasks(trip_tasks, run).select("task_id", "shipment_id")
-    return conditional_min(logs.join(tasks, "task_id"), "shipment_id", F.col("event_time_utc"),
+def task_milestone_updates(log_stream: DataFrame, run: RunConfig) -> DataFrame:
+    """Streaming per-task earliest attempt and completion (UTC) of kept logs.
+
+    Logs are reduced in the stream and meet their tasks in the reader, so a log may arrive before its task.
+    """
+    return conditional_min(G.recent_task_logs(log_stream, run), "task_id", F.col("event_time_utc"),
                            G.milestone_conditions(run))
 
 
-def start_delivery_milestones(log_stream: DataFrame, trip_tasks: DataFrame, run: RunConfig, table: str,
-                              checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start(delivery_milestone_updates(log_stream, trip_tasks, run), table, checkpoint,
-                  available_now=available_now)
+def earliest_milestones(updates: DataFrame) -> DataFrame:
+    """One row per task: later updates only ever move a milestone to an earlier time."""
+    return updates.groupBy("task_id").agg(F.min("first_attempt_utc").alias("first_attempt_utc"),
+                                          F.min("delivered_utc").alias("delivered_utc"))
+
+
+def start_delivery_milestones(log_stream: DataFrame, run: RunConfig, table: str, checkpoint: str,
+                              available_now: bool = True) -> StreamingQuery:
+    return _start(task_milestone_updates(log_stream, run), table, checkpoint, available_now=available_now,
+                  handler=lambda batch, epoch: write_keyed_epoch(batch, table, epoch, earliest_milestones))
 
 
 def read_delivery_milestones(spark: SparkSession, table: str, trip_tasks: DataFrame, run: RunConfig,
                              before: int | None = None) -> DataFrame:
     """Per shipment of kept tasks: earliest attempt and completion, local time (NULL without logs)."""
-    upd = read_epochs(spark, table, MILESTONE_UPDATES, before).groupBy("shipment_id").agg(
-        F.min("first_attempt_utc").alias("a"), F.min("delivered_utc").alias("d"))
-    ships = G.recent_tasks(trip_tasks, run).select("shipment_id").distinct()
-    off = run.local_offset_minutes
-    return ships.join(upd, "shipment_id", "left").select(
-        "shipment_id", shift_minutes("a", off).alias("last_mile_first_attempt_time"),
-        shift_minutes("d", off).alias("actual_delivered_time"))
+    return G.shipment_milestones(trip_tasks, earliest_milestones(read_epochs(spark, table, MILESTONE_UPDATES, before)), run)
 
 
 # ---------------------------------------------------------------- first-mile latest scan
@@ -125,12 +126,14 @@ def completion_rows(log_stream: DataFrame, run: RunConfig) -> DataFrame:
     local = shift_minutes(parse_text_time("created_on"), run.local_offset_minutes)
     start = F.to_date(local).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(local))
     return log_stream.where((F.col("status") == F.lit(run.completed_status)) & local.isNotNull()).select(
-        start.alias("window_start"), "id", "task_id").dropDuplicates(["window_start", "id", "task_id"])
+        start.alias("window_start"), "id", "task_id")
 
 
 def start_hourly_completions(log_stream: DataFrame, run: RunConfig, table: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
-    return _start(completion_rows(log_stream, run), table, checkpoint, mode="append", available_now=available_now)
+    """Write each micro-batch's distinct completions; the reader removes repeats between them, so no state is kept."""
+    return _start(completion_rows(log_stream, run), table, checkpoint, mode="append", available_now=available_now,
+                  handler=lambda batch, epoch: write_epoch(batch.distinct(), table, epoch))
 
 
 def read_hourly_completions(spark: SparkSession, table: str) -> DataFrame:
@@ -155,12 +158,17 @@ def order_updates(order_stream: DataFrame) -> DataFrame:
 
 def start_order_upsert(order_stream: DataFrame, table: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    return _start(order_updates(order_stream), table, checkpoint, available_now=available_now)
+    return _start(order_updates(order_stream), table, checkpoint, available_now=available_now,
+                  handler=lambda batch, epoch: write_keyed_epoch(batch, table, epoch, latest_orders))
+
+
+def latest_orders(updates: DataFrame) -> DataFrame:
+    """One row per order: the one loaded last."""
+    return latest_per_key(updates, "order_id", ["dt", "order_status"], ["order_status", "dt"])
 
 
 def read_order_upsert(spark: SparkSession, table: str) -> DataFrame:
-    return latest_per_key(read_epochs(spark, table, ORDER_UPDATES), "order_id", ["dt", "order_status"],
-                          ["order_status", "dt"])
+    return latest_orders(read_epochs(spark, table, ORDER_UPDATES))
 
 
 # ---------------------------------------------------------------- item availability
@@ -192,6 +200,7 @@ def read_item_availability(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------- breach alerts
 
 ALERTS = _schema(("order_id", _S), ("shipment_id", _L), ("end_edd_time", _TS), ("done_time", _TS))
+WAITING = _schema(("task_id", _L))
 
 
 def breach_candidates(spine: DataFrame, recent_shipments: DataFrame, milestones: DataFrame) -> DataFrame:
@@ -205,39 +214,37 @@ def breach_candidates(spine: DataFrame, recent_shipments: DataFrame, milestones:
 
 def start_breach_alerts(spark: SparkSession, log_stream: DataFrame, src, run: RunConfig, run_dir: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Keep per-shipment milestones current and append each newly breached pair once.
+    """Keep per-task milestones current and append each newly breached pair once.
 
     A pair's breach can only change when its shipment's logs change, so each
-    micro-batch re-evaluates just the shipments it updated (their current
-    aggregate is in the batch); the first micro-batch also evaluates every
-    shipment once, covering deliveries known only from the shipment table.
+    micro-batch re-evaluates just the shipments whose tasks it updated; the
+    first one evaluates every shipment once, covering deliveries known only
+    from the shipment table.  A task that has logs but no row yet waits: every
+    micro-batch looks again for the tasks that the one before it did not find.
     Alerts already written by earlier micro-batches are not repeated, and a
     replayed micro-batch rewrites only its own epoch.  Alerts use what is
     known when the micro-batch runs; ``read_breach_alerts`` takes times from
     the current milestones and leaves out pairs that an earlier completion,
     arriving later, has cleared.
     """
-    ms_table, alert_table = f"{run_dir}/milestones", f"{run_dir}/alerts"
-    spine = G.priority_order_cohort(src["order_facts"], run)
-    ships = G.recent_shipments(src["shipments"], run)
-    off = run.local_offset_minutes
+    ms_table, alert_table, wait_table = f"{run_dir}/milestones", f"{run_dir}/alerts", f"{run_dir}/waiting"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            write_epoch(batch, ms_table, epoch)
-            ms = batch.select("shipment_id",
-                              shift_minutes("first_attempt_utc", off).alias("last_mile_first_attempt_time"),
-                              shift_minutes("delivered_utc", off).alias("actual_delivered_time"))
-            scope = ships if epoch == 0 else ships.join(batch.select("shipment_id"), "shipment_id", "left_semi")
-            seen = read_epochs(spark, alert_table, ALERTS, before=epoch).select("order_id", "shipment_id")
-            new = breach_candidates(spine, scope, ms).join(seen, ["order_id", "shipment_id"], "left_anti")
-            write_epoch(new, alert_table, epoch)
-        finally:
-            batch.unpersist()
-
-    updates = delivery_milestone_updates(log_stream, src["trip_tasks"], run)
-    return _start(updates, ms_table, f"{run_dir}/checkpoint", available_now=available_now, handler=handle)
+        write_keyed_epoch(batch, ms_table, epoch, earliest_milestones)
+        tasks, ships = src["trip_tasks"], G.recent_shipments(src["shipments"], run)
+        touched = read_epoch(spark, ms_table, MILESTONE_UPDATES, epoch).select("task_id").union(
+            read_epoch(spark, wait_table, WAITING, epoch - 1)).distinct()
+        write_epoch(touched.join(tasks, "task_id", "left_anti"), wait_table, epoch)
+        if epoch > 0:
+            changed = tasks.join(touched, "task_id", "left_semi").select("shipment_id").distinct()
+            tasks, ships = (t.join(changed, "shipment_id", "left_semi") for t in (tasks, ships))
+        milestones = read_delivery_milestones(spark, ms_table, tasks, run, before=epoch + 1)
+        seen = read_epochs(spark, alert_table, ALERTS, before=epoch).select("order_id", "shipment_id")
+        new = breach_candidates(G.priority_order_cohort(src["order_facts"], run), ships, milestones)
+        write_epoch(new.join(seen, ["order_id", "shipment_id"], "left_anti"), alert_table, epoch)
+
+    return _start(task_milestone_updates(log_stream, run), ms_table, f"{run_dir}/checkpoint", available_now=available_now,
+                  handler=handle)
 
 
 def read_breach_alerts(spark: SparkSession, src, run: RunConfig, run_dir: str) -> DataFrame:
@@ -258,8 +265,7 @@ def _run(q: StreamingQuery) -> None:
 
 def streaming_delivery_milestones_run(spark: SparkSession, source_dir: str) -> DataFrame:
     src, run, d = SourceTables(spark, path=source_dir), run_config(spark), new_run_dir(spark, "milestones")
-    _run(start_delivery_milestones(stream_source(spark, source_dir, "trip_task_logs"), src["trip_tasks"], run,
-                                   f"{d}/table", f"{d}/checkpoint"))
+    _run(start_delivery_milestones(stream_source(spark, source_dir, "trip_task_logs"), run, f"{d}/table", f"{d}/checkpoint"))
     return read_delivery_milestones(spark, f"{d}/table", src["trip_tasks"], run)
 
 

@@ -14,8 +14,10 @@ from tatlens.plans import expected_sql
 from tatlens.sources import SourceTables
 from tatlens import jobs
 from tatlens.streaming import jobs as SJ
+from tatlens.streaming import tables
 from tatlens.streaming.sources import stream_source
 from tests.compare import assert_same, duck_connection
+from tests.frames import Tables
 
 CASES = {
     "streaming_delivery_milestones_run": "delivery_milestones",
@@ -71,12 +73,44 @@ def test_milestones_resume_after_stop(spark, sf001, duck, scratch_dir):
         for f in batch:
             shutil.copy(f, incoming)
         stream = stream_source(spark, os.path.dirname(incoming), "trip_task_logs", max_files_per_trigger=1)
-        q = SJ.start_delivery_milestones(stream, src["trip_tasks"], run, table, ck)
+        q = SJ.start_delivery_milestones(stream, run, table, ck)
         q.awaitTermination()
     got = SJ.read_delivery_milestones(spark, table, src["trip_tasks"], run)
     assert_same(got, duck, expected_sql("delivery_milestones"))
 
 
+def test_snapshots_keep_one_row_per_order(spark, sf001, duck, scratch_dir, monkeypatch):
+    """With a snapshot after every second micro-batch, readers take it and the batches after it."""
+    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
+    incoming = os.path.join(scratch_dir, "src", "order_facts")
+    os.makedirs(incoming)
+    _split(os.path.join(sf001, "order_facts.parquet"), incoming, 3, replay_first=False)
+    table = os.path.join(scratch_dir, "table")
+    SJ.start_order_upsert(stream_source(spark, os.path.dirname(incoming), "order_facts", 1), table,
+                          os.path.join(scratch_dir, "ck")).awaitTermination()
+    assert [os.path.basename(f)[0] for f in tables.epoch_folders(spark, table, None)] == ["s", "e"]
+    snapshot = spark.read.parquet(tables.epoch_path(table, 1, "s"))
+    assert snapshot.count() == snapshot.select("order_id").distinct().count()
+    assert_same(SJ.read_order_upsert(spark, table), duck, expected_sql("order_facts_current"))
+
+
+def test_logs_that_arrive_before_their_tasks(spark, sf001, duck, scratch_dir):
+    """Nearly all logs come while no task is known yet; milestones and alerts end up as in one pass."""
+    incoming = os.path.join(scratch_dir, "incoming", "trip_task_logs")
+    os.makedirs(incoming)
+    logs = pq.read_table(os.path.join(sf001, "trip_task_logs.parquet"))
+    full, run = SourceTables(spark, path=sf001), run_config(spark)
+    src = Tables({name: full[name] for name in ("order_facts", "shipments")})
+    for part, tasks in ((logs.slice(10), full["trip_tasks"].limit(0)), (logs.slice(0, 10), full["trip_tasks"])):
+        pq.write_table(part, os.path.join(incoming, f"{part.num_rows}.parquet"))
+        src["trip_tasks"] = tasks
+        stream = stream_source(spark, os.path.dirname(incoming), "trip_task_logs")
+        SJ.start_breach_alerts(spark, stream, src, run, scratch_dir).awaitTermination()
+    assert_same(SJ.read_delivery_milestones(spark, f"{scratch_dir}/milestones", src["trip_tasks"], run), duck,
+                expected_sql("delivery_milestones"))
+    assert_same(SJ.read_breach_alerts(spark, src, run, scratch_dir), duck, expected_sql("breach_alerts"))
+
+
 def test_order_upsert_older_load_does_not_replace(spark, sf001, duck, scratch_dir):
     """Loads arriving newest first still leave the newest row per order."""
     t = pq.read_table(os.path.join(sf001, "order_facts.parquet")).sort_by([("dt", "descending")])
