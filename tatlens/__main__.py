@@ -3,6 +3,7 @@
     python -m tatlens priority_delivery_fact --sources s3://bucket/src --target s3://bucket/out \\
         --run-date 2024-03-01 [--partition-by dt] [--dynamic] [--format parquet]
 
+``--database`` names a catalog database to read instead of a folder.
 ``--list`` prints the job names.  Jobs that publish by themselves
 (``publish_fact``, ``run_staging``, ``run_dashboard``) take ``--target`` as
 their destination.
@@ -17,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from tatlens import jobs
 from tatlens.config import RUN_DATE_CONF
-from tatlens.sources import sinks
+from tatlens.sources import SourceTables, sinks
 
 WRITERS = {"publish_fact", "run_staging", "run_dashboard", "write_clean_task_logs", "write_quarantine",
            "publish_cohort_partitions", "refresh_fact_partitions"}
@@ -41,6 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tatlens")
     parser.add_argument("job", nargs="?")
     parser.add_argument("--sources")
+    parser.add_argument("--database")
     parser.add_argument("--target")
     parser.add_argument("--run-date")
     parser.add_argument("--format", default="parquet")
@@ -51,8 +53,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.list or not args.job:
         print("\n".join(job_names()))
         return
-    if args.job not in job_names() or not args.sources or not args.target:
-        parser.error("give a job from --list, --sources and --target")
+    if args.job not in job_names() or bool(args.sources) == bool(args.database) or not args.target:
+        parser.error("give a job from --list, either --sources or --database, and --target")
     fn, options = getattr(jobs, args.job), {"fmt": args.format}
     if args.job in WRITERS:
         if args.partition_by:
@@ -64,10 +66,11 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"tatlens-{args.job}").getOrCreate()
     if args.run_date:
         spark.conf.set(RUN_DATE_CONF, args.run_date)
+    sources = args.sources or SourceTables(spark, database=args.database)
     if args.job in WRITERS:
-        fn(spark, args.sources, args.target, **options)
+        fn(spark, sources, args.target, **options)
         return
-    df = fn(spark, args.sources)
+    df = fn(spark, sources)
     if args.partition_by:
         sinks.overwrite_table(df, args.target, (args.partition_by,), dynamic=args.dynamic, fmt=args.format)
     else:

@@ -1,5 +1,6 @@
-"""Runnable jobs: each takes a Spark session and the folder (or path prefix) of the
-source tables and returns the job's result as a lazy DataFrame.
+"""Runnable jobs: each takes a Spark session and the source tables, and returns the job's
+result as a lazy DataFrame.  The sources are a folder (or path prefix), or a
+``SourceTables`` over a catalog database.
 
 The run date comes from the session setting ``spark.tatlens.runDate`` when
 set (see ``tatlens.config``).  Nothing here collects data to the driver;
@@ -34,8 +35,9 @@ from tatlens.sources.schemas import SOURCE_SCHEMAS
 from tatlens.streaming.paths import new_run_dir
 
 
-def _open(spark: SparkSession, source_dir: str):
-    return SourceTables(spark, path=source_dir), run_config(spark)
+def _open(spark: SparkSession, source_dir: str | SourceTables):
+    src = source_dir if isinstance(source_dir, SourceTables) else SourceTables(spark, path=source_dir)
+    return src, run_config(spark)
 
 
 # ---------------------------------------------------------------- staging
@@ -186,8 +188,9 @@ def working_turnaround(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_turnaround_rows(src, run) -> DataFrame:
-    spine = L.attach_warehouse(G.recent_orders(src["order_facts"], run), src["warehouse_orders"], run)
-    return _adherence(src, run, spine).select("*", *S.stage_columns())
+    """Recent orders with shipments, then warehouse orders; the shipment join reads its left side twice, so it goes first."""
+    rows = _adherence(src, run, G.recent_orders(src["order_facts"], run))
+    return L.attach_warehouse(rows, src["warehouse_orders"], run).select("*", *S.stage_columns())
 
 
 def stage_turnaround(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,14 +28,17 @@ def left_join_spread_nulls(left: DataFrame, right: DataFrame, left_key: str, rig
 
 
 def match_flag_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, flag: str) -> DataFrame:
-    """Left join plus a 0/1 column telling whether a right row matched.
+    """Left rows, once per matching right row, plus a 0/1 column telling whether there was one.
 
-    Duplicate right keys multiply left rows, as a plain left join does; the
-    join is the skew-safe form, so one key with very many right rows is split.
+    Only the number of matches matters, so right rows are counted per key
+    before the shuffle and each left row is repeated afterwards: both sides
+    are read once, and a key with very many right rows costs one row.
     """
-    marked = right.withColumn("__matched", F.lit(1))
-    out = left_join_skew_safe(left, marked, left_key, right_key)
-    return out.withColumn(flag, F.coalesce(F.col("__matched"), F.lit(0))).drop("__matched")
+    matches = right.groupBy(F.col(right_key).alias("__rkey")).agg(F.count(F.lit(1)).alias("__matches"))
+    out = left.join(matches, F.col(left_key) == F.col("__rkey"), "left")
+    copies = F.array_repeat(F.lit(0), F.coalesce(F.col("__matches"), F.lit(1)).cast("int"))
+    return out.withColumn(flag, F.when(F.col("__matches").isNotNull(), 1).otherwise(0)).withColumn(
+        "__copy", F.explode(copies)).drop("__rkey", "__matches", "__copy")
 
 
 def left_join_skew_safe(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

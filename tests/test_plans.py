@@ -68,3 +68,10 @@ def test_fact_order_keyed_sides_share_one_exchange(spark, sf001):
             spark.conf.set(k, v)
     assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+,", plan)) == 1
     assert len(re.findall(r"SortMergeJoin \[order_id#\d+\]", plan)) >= 5
+
+
+@pytest.mark.parametrize("name, source", [("breach_cashback", "child_orders"), ("breach_cashback", "wallet_txns"),
+                                          ("stage_turnaround", "warehouse_orders")])
+def test_source_is_scanned_once(spark, sf001, name, source):
+    lines = _plan(getattr(jobs, name)(spark, sf001)).split("\n")
+    assert sum(line.startswith("Location") and f"/{source}.parquet" in line for line in lines) == 1
