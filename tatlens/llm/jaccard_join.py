@@ -222,7 +222,7 @@ def similar_documents(documents: DataFrame, words: int = 5, threshold: float = 0
         F.first("sketch").alias("sketch"), F.first("doc_id").alias("doc_id")), "nodes")
     keys = every.select(F.explode("keys").alias("key"), "node")
     shared = space.write(keys.groupBy("key").agg(F.min("node").alias("_a"), F.max("node").alias("_b")).where("_a != _b").select("key"), "shared")
-    members = shared_keys(space.write(keys.join(shared, "key").distinct(), "holders"), space)
+    members = shared_keys(space.write(keys.join(shared, "key").distinct(), "holders"), space, merge=True)
     space.drop("shingles")
     light = nodes.select("node", "n_shingles", "sketch", F.col("node").alias("component"))
     first = space.write(likely(space.write(candidates(members, light, limit, every=False), "near"), nodes, limit), "first")

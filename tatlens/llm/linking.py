@@ -19,10 +19,18 @@ from tatlens.llm.tables import Workspace
 BLOCK = ("key", "low", "high")
 
 
-def shared_keys(keys: DataFrame, space: Workspace, name: str = "members") -> DataFrame:
-    """Of (key, node) rows, those whose key several nodes hold, with the number of holders as `size`."""
-    held = space.write(keys.groupBy("key").agg(F.count("node").alias("size")).where(F.col("size") > 1), f"{name}-keys")
-    return space.write(keys.join(held, "key"), name)
+def shared_keys(keys: DataFrame, space: Workspace, name: str = "members", merge: bool = False) -> DataFrame:
+    """Of distinct (key, node) rows, those whose key several nodes hold, with the number of holders as `size`.
+
+    With `merge`, keys that exactly the same nodes hold become one key: they would bring the same pairs together.
+    Holders count as the same if their number, their extremes and two 64-bit hashes over all of them agree.
+    """
+    holders = [F.min("node").alias("_least"), F.max("node").alias("_most"), F.bit_xor(F.xxhash64("node")).alias("_one"),
+               F.bit_xor(F.xxhash64("node", F.lit(1))).alias("_two")] if merge else []
+    held = keys.groupBy("key").agg(F.count("node").alias("size"), *holders).where(F.col("size") > 1)
+    if merge:
+        held = held.groupBy("size", "_least", "_most", "_one", "_two").agg(F.min("key").alias("key")).select("key", "size")
+    return space.write(keys.join(space.write(held, f"{name}-keys"), "key"), name)
 
 
 def in_blocks(members: DataFrame, limit: int = 1024) -> DataFrame:
