@@ -14,9 +14,11 @@ from tatlens.llm.embedding_dedup import near_embeddings
 from tatlens.llm.jaccard_join import one_of_each, similar_documents
 from tatlens.llm.language import fit_languages, identify_languages
 from tatlens.llm.line_dedup import remove_repeated_lines
+from tatlens.llm.linking import shared_keys
 from tatlens.llm.mixing import mix_sources, repeat_documents
 from tatlens.llm.quality import quality_scores
 from tatlens.llm.repeated_passages import remove_repeated_passages
+from tatlens.llm.tables import Workspace
 from tatlens.llm.toxicity import toxicity_scores
 from tatlens.llm.url_filters import filter_captures
 
@@ -124,3 +126,10 @@ def test_url_filters(spark):
             ("http://bad.org", day(10), False), (None, day(6), False), ("no host", day(6), False), ("http://bad.org/okay", day(6), True)]
     got = filter_captures(spark.createDataFrame(rows, "url string, fetched_at timestamp, expected boolean"), changes).collect()
     assert len(got) == len(rows) and all(r.blocked == r.expected for r in got)
+
+
+def test_keys_with_the_same_holders_are_merged(spark):
+    """Keys 1 and 2 join the same nodes, key 3 one more, key 4 joins nothing."""
+    rows = [(1, 10), (1, 11), (2, 10), (2, 11), (3, 10), (3, 11), (3, 12), (4, 12)]
+    merged = shared_keys(spark.createDataFrame(rows, "key long, node long"), Workspace(spark, "merged-keys"), merge=True)
+    assert sorted((r.key, r.node, r.size) for r in merged.collect()) == [(1, 10, 2), (1, 11, 2), (3, 10, 3), (3, 11, 3), (3, 12, 3)]
