@@ -9,7 +9,7 @@ All work is spread over places in the tree, never over groups: a group that hold
 
 Defined cases: nulls in any column have a digest of their own, as has a null group; rows that repeat an id are leaves next to
 each other; equal rows are interchangeable; an empty table gives an empty manifest; other columns are kept, except those
-named leaf, subroot, root or proof, which make way.
+named subroot, root or proof, which make way.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tatlens.llm.tables import Workspace, read_table, remainder
 
-STEP = "struct<before:string,after:string>"
+#: The hashes of the siblings before and after a node, one after the other; between hashing steps, hashes are kept as 32 bytes.
+STEP = "struct<before:binary,after:binary>"
 
 
 def row_digest(*values: Column) -> Column:
@@ -44,7 +45,7 @@ def placed(leaves: DataFrame, space: Workspace, name: str) -> DataFrame:
 
 
 def with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
-    """Nodes (tree, place, hash) with the joined hashes of the siblings before and after them."""
+    """Nodes (tree, place, hash) with the hashes of the siblings before and after them."""
     slot = F.col("place") % arity
     if arity == 2:
         places = F.array(F.col("place").bitwiseXOR(F.lit(1)))
@@ -57,15 +58,29 @@ def with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
 
     def side(before: bool) -> Column:
         kept = F.filter("_siblings", lambda s: (s["sibling"] < F.col("place")) == F.lit(before))
-        return F.coalesce(F.array_join(F.transform(kept, lambda s: s["_hash"]), ""), F.lit(""))
+        return F.coalesce(joined(F.transform(kept, lambda s: s["_hash"])), F.lit(b""))
 
     return nodes.join(found, ["tree", "place"], "left").select("tree", "place", "hash", F.struct(
         side(True).alias("before"), side(False).alias("after")).alias("step"))
 
 
+def joined(hashes: Column) -> Column:
+    """Several hashes, one after the other."""
+    return F.aggregate(hashes, F.lit(b""), lambda all_, one: F.concat(all_, one))
+
+
+def hash_of(hashes: Column) -> Column:
+    """SHA-256 of hashes written as hexadecimal text."""
+    return F.unhex(F.sha2(F.lower(F.hex(hashes)), 256))
+
+
+def text_of(hash_: Column) -> Column:
+    return F.lower(F.hex(hash_))
+
+
 def folded(hash_: Column, step: Column) -> Column:
     """The parent's hash of a node and its siblings."""
-    return F.sha2(F.concat(step["before"], hash_, step["after"]), 256)
+    return hash_of(F.concat(step["before"], hash_, step["after"]))
 
 
 def climbed(nodes: DataFrame, arity: int, space: Workspace, name: str) -> tuple[list[DataFrame], DataFrame]:
@@ -102,15 +117,15 @@ def proofs(levels: list[DataFrame], ends: DataFrame, arity: int, space: Workspac
     return above
 
 
-def merkle_manifest(rows: DataFrame, leaf: Column, group: Column, order: Column, arity: int = 8) -> DataFrame:
-    """Rows with leaf, subroot (of their group), root, and proof: per level the hashes of the siblings before and after.
+def merkle_manifest(rows: DataFrame, group: Column, order: Column, arity: int = 8) -> DataFrame:
+    """Rows with subroot (of their group), root, and proof: per level the hashes of the siblings before and after.
 
-    Groups are ordered by their text, null first.
+    `leaf` holds each row's digest (see `row_digest`). Groups are ordered by their text, null first.
     """
     space = Workspace(rows.sparkSession, "manifest")
     kept = [F.col(f"`{c}`") for c in rows.columns if c not in ("leaf", "subroot", "root", "proof")]
     tree = F.coalesce(F.concat(F.lit("="), group.cast("string")), F.lit(""))
-    leaves = placed(rows.select(tree.alias("tree"), order.alias("key"), leaf.alias("leaf"), F.struct(*kept).alias("row")), space, "leaves")
+    leaves = placed(rows.select(tree.alias("tree"), order.alias("key"), F.unhex("leaf").alias("leaf"), F.struct(*kept).alias("row")), space, "leaves")
     leaves = space.write(leaves.drop("key"), "placed")
     levels, tops = climbed(leaves.select("tree", "place", F.col("leaf").alias("hash")), arity, space, "rows")
     groups = placed(tops.select(F.lit("").alias("tree"), F.col("tree").alias("key"), F.col("top").alias("leaf"), F.struct("tree", "level").alias("row")),
@@ -121,17 +136,18 @@ def merkle_manifest(rows: DataFrame, leaf: Column, group: Column, order: Column,
     ends = proofs(above, ends, arity, space, "groups").join(groups, ["tree", "place"]).select(
         F.col("row.tree").alias("tree"), F.col("row.level").alias("level"), "proof", "root", F.col("leaf").alias("subroot"))
     found = proofs(levels, space.write(ends, "ends"), arity, space, "rows")
-    return leaves.join(found, ["tree", "place"]).select("row.*", "leaf", "subroot", "root", "proof")
+    return leaves.join(found, ["tree", "place"]).select(
+        "row.*", *(text_of(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")), "proof")
 
 
 def proof_digest(proof: str = "proof") -> Column:
     """SHA-256 of all sibling hashes of a proof, from the leaf's level up."""
-    return F.sha2(F.array_join(F.transform(proof, lambda s: F.concat(s["before"], s["after"])), ""), 256)
+    return text_of(hash_of(joined(F.transform(proof, lambda s: F.concat(s["before"], s["after"])))))
 
 
 def root_from(leaf: Column, proof: str = "proof") -> Column:
     """The root that a leaf leads to by its proof; it is the manifest's root only if the row is unchanged."""
-    return F.aggregate(proof, leaf, folded)
+    return text_of(F.aggregate(proof, F.unhex(leaf), folded))
 
 
 def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -142,9 +158,9 @@ def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
         return row_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
 
     lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    rows = documents.select("doc_id", "lang", digest(F.col("text")).alias("original"),
+    rows = documents.select("doc_id", "lang", digest(F.col("text")).alias("leaf"),
                             F.when(remainder(F.col("doc_id"), 3) == 0, digest(lowered)).alias("tampered"))
-    found = merkle_manifest(rows, F.col("original"), F.col("lang"), F.col("doc_id"))
+    found = merkle_manifest(rows, F.col("lang"), F.col("doc_id"))
     return found.select("doc_id", "leaf", "subroot", "root", proof_digest().alias("proof_sha256"),
                         root_from(F.coalesce("tampered", "leaf")).alias("folded_root")).withColumn(
         "verified", F.col("folded_root") == F.col("root"))

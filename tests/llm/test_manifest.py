@@ -47,22 +47,23 @@ def expected(rows: list[tuple], arity: int) -> dict:
 
 @pytest.mark.parametrize("arity", [2, 3, 8])
 def test_proofs(spark, arity):
-    """Groups of 1, 8, 9 and 70 rows, a null and an empty group, a null id, a column name that clashes."""
-    sizes = {None: 9, "": 1, "a": 70, "b": 8, "é": 3}
+    """Groups of three levels and of a single row, a null and an empty group, a null id, a column name that clashes."""
+    sizes = {None: 9, "": 1, "a": arity**2 + 6, "b": 8, "é": 3}
     rows = [(i, g, f"text {i}", "x") for i, g in enumerate(g for g, n in sizes.items() for _ in range(n))] + [(None, "b", None, "x")]
     frame = spark.createDataFrame(rows, "doc_id long, lang string, text string, root string")
-    made = merkle_manifest(frame, row_digest(F.col("doc_id"), F.col("text")), F.col("lang"), F.col("doc_id"), arity)
-    got = {r.doc_id: (r.leaf, r.subroot, r.root, r.digest) for r in made.withColumn("digest", proof_digest()).collect()}
+    made = merkle_manifest(frame.withColumn("leaf", row_digest(F.col("doc_id"), F.col("text"))), F.col("lang"), F.col("doc_id"), arity)
+    found = made.select("*", proof_digest().alias("digest"), root_from(F.col("leaf")).alias("same"), root_from(F.sha2("leaf", 256)).alias("other")).collect()
+    got = {r.doc_id: (r.leaf, r.subroot, r.root, r.digest) for r in found}
     assert got == expected([(d, g, leaf(d, t)) for d, g, t, _ in rows], arity)
-    assert made.where(root_from(F.col("leaf")) != F.col("root")).count() == 0
-    assert made.where(root_from(F.sha2("leaf", 256)) == F.col("root")).count() == 0
+    assert all(r.same == r.root != r.other for r in found)
 
 
 def test_repeated_and_missing_rows(spark):
     same = spark.createDataFrame([(1, "a", "x")] * 20, "doc_id long, lang string, text string")
-    made = merkle_manifest(same, row_digest(F.col("text")), F.col("lang"), F.col("doc_id")).collect()
+    same = same.withColumn("leaf", row_digest(F.col("text")))
+    made = merkle_manifest(same, F.col("lang"), F.col("doc_id")).collect()
     assert len(made) == 20 and len({(r.subroot, r.root) for r in made}) == 1
-    none = merkle_manifest(same.limit(0), row_digest(F.col("text")), F.col("lang"), F.col("doc_id"))
+    none = merkle_manifest(same.limit(0), F.col("lang"), F.col("doc_id"))
     assert none.count() == 0 and none.columns == ["doc_id", "lang", "text", "leaf", "subroot", "root", "proof"]
 
 
