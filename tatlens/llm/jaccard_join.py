@@ -4,18 +4,21 @@ Candidates are found by several global token orders. For a size class, `m` order
 used; order i puts the i-th slice of the hashed shingles first. Sets as alike as the
 threshold asks differ in at most `d` shingles, so they share their whole leading slice
 under at least m - d of the orders: no link is lost, and unrelated documents that
-share a common phrase rarely agree on any slice. Pairs that meet are then filtered by
-size and by parity sketches (the number of sketch bits that differ never exceeds the
-number of shingles that differ), and only what passes is verified on the full sets.
+share a common phrase rarely agree on any slice. Pairs that meet are then compared under
+many more, finer orders at once: a sketch holds one bit per fine slice, slices that agree have
+equal bits, and a pair with more unequal bits than shingles it may differ in is dropped. Only
+what passes all orders is verified on the full sets.
 
-Equal sets are one node from the start. In a group of documents that may all be
-alike, a spanning forest of the candidates is verified first; after that only pairs
-that are still apart are tried. So large groups cost no more than a link per member,
-and still no link between components is missed.
+Equal sets are one node from the start. Groups of documents that may all be alike are
+joined in steps: a spanning forest of the candidates under a share of the orders, then one
+under all of them, then what is left. Every step looks only at slices whose holders are
+still apart, so large groups cost about a link per member, and no link between components
+is missed.
 
 Defined cases: a document with fewer words than a shingle is one shingle; one without
 words has none, links with nothing and is its own component; a null doc_id takes part,
-but is nobody's smallest id; repeated rows fall into one component.
+but is nobody's smallest id; repeated rows fall into one component; an empty table gives an
+empty result. `similar_documents` ignores other columns, `one_of_each` keeps them, whatever their names.
 """
 
 from __future__ import annotations
@@ -29,11 +32,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tatlens.llm.bytetext import NOT_SPACE, mix, shingle_sets, slices, word_hashes
-from tatlens.llm.linking import components, each_block, gathered, in_blocks, shared_keys, tree
+from tatlens.llm.linking import components, each_block, gathered, in_blocks, same_holders, tree
 from tatlens.llm.tables import Workspace, read_table
 
 GROWTH = 1.5
-SKETCH_WORDS = 8
+#: Bits of the shortest and the longest sketches.
+LEAST_BITS, MOST_BITS = 512, 65536
+#: One order in so many is tried first.
+FIRST_SHARE = 8
+#: Pairs per node up to which a block puts out all of them.
+FEW_PAIRS = 4
 #: About 16 MB of ids.
 BROADCAST_IDS = 1_000_000
 
@@ -72,15 +80,15 @@ def leading_slices(own: np.ndarray, threshold: Fraction) -> np.ndarray:
 
 
 def sketch(own: np.ndarray) -> np.ndarray:
-    """Parities of the numbers of shingles in 512 to 8192 hash classes, more for larger sets, as 64-bit words."""
-    bits = min(max(64 * SKETCH_WORDS, 1 << (len(own) - 1).bit_length()), 8192)
+    """Parities of the numbers of shingles in two to four times as many hash classes as there are shingles, as 64-bit words."""
+    bits = min(max(LEAST_BITS, 1 << (2 * len(own) - 1).bit_length()), MOST_BITS)
     odd = np.bincount((mix(own ^ np.uint64(99)) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
-def folded(words: np.ndarray, size: int = SKETCH_WORDS) -> np.ndarray:
-    """A sketch with fewer hash classes: classes that fall together add their parities."""
-    return np.bitwise_xor.reduce(words.reshape(-1, size), axis=0)
+def folded(words: np.ndarray, size: int) -> np.ndarray:
+    """Sketches with fewer hash classes: classes that fall together add their parities."""
+    return np.bitwise_xor.reduce(words.reshape(*words.shape[:-1], -1, size), axis=-2)
 
 
 def shingle_table(documents: DataFrame, words: int, threshold: Fraction) -> DataFrame:
@@ -88,7 +96,7 @@ def shingle_table(documents: DataFrame, words: int, threshold: Fraction) -> Data
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, keys, small, wide = [], [], [], [], []
+            sizes, nodes, keys, bits = [], [], [], []
             for texts in slices(batch.column(1)):
                 found, ranges = shingle_sets(*word_hashes(texts, NOT_SPACE), words)
                 for a, b in zip(ranges[:-1].tolist(), ranges[1:].tolist()):
@@ -96,79 +104,98 @@ def shingle_table(documents: DataFrame, words: int, threshold: Fraction) -> Data
                     sizes.append(b - a)
                     nodes.append(set_hash(own) if b > a else None)
                     keys.append(leading_slices(own, threshold).view(np.int64) if b > a else None)
-                    bits = sketch(own) if b > a else None
-                    wide.append(bits.tobytes() if b > a else None)
-                    small.append(folded(bits).tobytes() if b > a else None)
+                    bits.append(sketch(own).tobytes() if b > a else None)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
-                pa.array(small, pa.binary()), pa.array(wide, pa.binary())], ["doc_id", "text_hash", "n_shingles", "node", "keys", "sketch", "wide"])
+                pa.array(bits, pa.binary())], ["doc_id", "text_hash", "n_shingles", "node", "keys", "sketch"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text", F.xxhash64("text")).mapInArrow(
-        describe, f"doc_id {kind}, text_hash long, n_shingles long, node long, keys array<long>, sketch binary, wide binary")
+        describe, f"doc_id {kind}, text_hash long, n_shingles long, node long, keys array<long>, sketch binary")
 
 
 def set_hash(own: np.ndarray) -> int:
     return int(mix(mix(own ^ np.uint64(7)).sum(keepdims=True) + np.uint64(len(own)))[0].astype(np.int64))
 
 
+def apart_keys(holders: DataFrame, labels: DataFrame | None, space: Workspace, name: str) -> DataFrame:
+    """Of (key, node) rows, those whose key nodes of several components hold, as (key, node, component, size).
+
+    Of keys that exactly the same nodes hold, one stays: the others would bring the same pairs together.
+    """
+    if labels is None:
+        rows = holders.withColumn("component", F.col("node"))
+    else:
+        rows = space.write(holders.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), f"{name}-held")
+    same = [F.min("node").alias("_least"), F.max("node").alias("_most"), *same_holders()]
+    held = rows.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("_a"), F.max("component").alias("_b"), *same)
+    held = held.where("_a < _b").groupBy("size", "_least", "_most", "_one", "_two").agg(
+        F.min("key").alias("key"))
+    return space.write(rows.join(held.select("key", "size"), "key"), f"{name}-apart")
+
+
+def alike(size: np.ndarray, sketches: list[bytes], threshold: Fraction) -> np.ndarray:
+    """Which pairs of sets may be as alike as the threshold asks, by their sizes and sketches."""
+    n, share = size.astype(np.float32), float((1 - threshold) / (1 + threshold))
+    near = np.minimum(n[:, None], n) >= float(threshold) * np.maximum(n[:, None], n) - 1e-3
+    np.fill_diagonal(near, False)
+    width = np.asarray([len(x) // 8 for x in sketches])
+    for words in np.unique(width).tolist():
+        own = np.flatnonzero(width >= words)
+        if len(own) < 2 or not near[np.ix_(own, own)].any():
+            continue
+        bits = np.stack([folded(np.frombuffer(sketches[i], np.uint64), words) for i in own])
+        most = (share * (n[own][:, None] + n[own]) + 1e-2).astype(np.uint32)
+        # Sets with little in common exceed the limit within the first third of the bits.
+        apart, head = np.zeros((len(own), len(own)), np.uint32), words // 3 + 1
+        for column in np.ascontiguousarray(bits[:, :head].T):
+            apart += np.bitwise_count(column[:, None] ^ column)
+        x, y = np.nonzero(near[np.ix_(own, own)] & (apart <= most))
+        near[np.ix_(own, own)] = False
+        for at in range(0, len(x), 1 << 14):
+            i, j = x[at : at + (1 << 14)], y[at : at + (1 << 14)]
+            rest = np.bitwise_count(bits[i, head:] ^ bits[j, head:]).sum(axis=1, dtype=np.uint32)
+            near[own[i], own[j]] = apart[i, j] + rest <= most[i, j]
+    return near
+
+
 def candidates(members: DataFrame, nodes: DataFrame, threshold: Fraction, every: bool) -> DataFrame:
-    """Pairs of nodes (a, b) that share a key and may be alike enough.
+    """Pairs of nodes (a, b) of different components that share a key and agree under enough fine orders.
 
-    Of each block only a spanning forest comes out, or with `every` all pairs of different components.
+    A block with more than `FEW_PAIRS` pairs for each of its nodes puts out a spanning forest of them, marked with the key as
+    `open`; with `every`, all pairs come out.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        limit, share = float(threshold), float((1 - threshold) / (1 + threshold))
         for table, blocks in each_block(batches):
             node, size, own, part = (table[c].to_numpy() for c in ("node", "n_shingles", "own", "component"))
-            cross = table["low"].to_numpy() != table["high"].to_numpy()
-            bits = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
-            found = [np.zeros((0, 2), np.int64)]
+            cross, found = table["low"].to_numpy() != table["high"].to_numpy(), [np.zeros((0, 3), np.int64)]
             for a, b in blocks:
-                if every and (part[a:b] == part[a]).all():
+                if (part[a:b] == part[a]).all():
                     continue
-                n = size[a:b].astype(np.float64)
-                near = np.minimum(n[:, None], n) >= limit * np.maximum(n[:, None], n) - 1e-9
-                apart = np.zeros(near.shape, np.int64)
-                for k in range(SKETCH_WORDS):
-                    apart += np.bitwise_count(bits[a:b, k][:, None] ^ bits[a:b, k])
-                near &= apart <= share * (n[:, None] + n) + 1e-9
-                np.fill_diagonal(near, False)
+                near = alike(size[a:b], table["sketch"].slice(a, b - a).to_pylist(), threshold)
                 if cross[a]:
                     near &= own[a:b, None] != own[None, a:b]
-                if every:
-                    x, y = np.nonzero(np.triu(near & (part[a:b, None] != part[None, a:b])))
-                else:
+                near &= part[a:b, None] != part[None, a:b]
+                live = np.flatnonzero(near.any(axis=1))
+                if not len(live):
+                    continue
+                near = near[np.ix_(live, live)]
+                x, y = np.nonzero(np.triu(near))
+                cut = not every and len(x) > FEW_PAIRS * len(live)
+                if cut:
                     _, y = tree(near)
-                    x = np.flatnonzero(y != np.arange(b - a))
+                    x = np.flatnonzero(y != np.arange(len(live)))
                     y = y[x]
-                if len(x):
-                    found.append(np.sort(np.stack((node[a:b][x], node[a:b][y]), axis=1), axis=1))
+                ends = np.sort(np.stack((node[a:b][live[x]], node[a:b][live[y]]), axis=1), axis=1)
+                found.append(np.column_stack((ends, np.full(len(ends), table["key"][a].as_py() if cut else 0))))
             pairs = np.unique(np.concatenate(found), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(pairs[:, 2], mask=pairs[:, 2] == 0)],
+                                             ["a", "b", "open"])
 
-    blocks = in_blocks(members).join(nodes.select("node", "n_shingles", "sketch", "component"), "node").select(
+    blocks = in_blocks(members, 512, "component").join(nodes.select("node", "n_shingles", "sketch"), "node").select(
         "key", "low", "high", "own", "node", "n_shingles", "sketch", "component")
-    return gathered(blocks).mapInArrow(compare, "a long, b long").distinct()
-
-
-def likely(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs whose full sketches allow the threshold; this settles most pairs of large sets."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = float((1 - threshold) / (1 + threshold))
-        for batch in batches:
-            keep = []
-            for x, y, size in zip(batch.column(2), batch.column(3), batch.column(4).to_numpy()):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                least = min(len(x), len(y))
-                keep.append(np.bitwise_count(folded(x, least) ^ folded(y, least)).sum() <= share * size + 1e-9)
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    left, right = (nodes.select(F.col("node").alias(c), F.col("wide").alias(f"of_{c}"), F.col("n_shingles").alias(f"n_{c}")) for c in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b", (F.col("n_a") + F.col("n_b")).alias("size")).mapInArrow(
-        check, "a long, b long")
+    return gathered(blocks).mapInArrow(compare, "a long, b long, open long").distinct()
 
 
 def verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -218,24 +245,30 @@ def similar_documents(documents: DataFrame, words: int = 5, threshold: float = 0
     every = space.write(shingle_table(documents, words, limit), "shingles")
     table = space.write(every.select("doc_id", "text_hash", "n_shingles", "node"), "documents")
     nodes = space.write(every.where(F.col("node").isNotNull()).groupBy("node").agg(
-        F.min("doc_id").alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("wide").alias("wide"),
-        F.first("sketch").alias("sketch"), F.first("doc_id").alias("doc_id")), "nodes")
+        F.min("doc_id").alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"),
+        F.first("doc_id").alias("doc_id")), "nodes")
     keys = every.select(F.explode("keys").alias("key"), "node")
     shared = space.write(keys.groupBy("key").agg(F.min("node").alias("_a"), F.max("node").alias("_b")).where("_a != _b").select("key"), "shared")
-    members = shared_keys(space.write(keys.join(shared, "key").distinct(), "holders"), space, merge=True)
+    holders = space.write(keys.join(shared, "key").distinct(), "holders")
     space.drop("shingles")
-    light = nodes.select("node", "n_shingles", "sketch", F.col("node").alias("component"))
-    first = space.write(likely(space.write(candidates(members, light, limit, every=False), "near"), nodes, limit), "first")
-    ends = first.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = space.write(nodes.join(ends, "node").select("doc_id"), "wanted")
-    sets = space.write(full_sets(documents, wanted, words), "sets")
-    links = space.write(verified(first, sets, limit), "links")
-    labels = components(as_hubs(links), space, "forest")
-    light = light.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    second = likely(space.write(candidates(members, light, limit, every=True), "apart"), nodes, limit)
-    more = space.write(verified(second, sets, limit), "more-links")
-    if more.take(1):
-        labels = components(as_hubs(links.unionByName(more)), space, "all")
+    links, labels = None, None
+    part = holders.where(F.pmod("key", F.lit(FIRST_SHARE)) == 0)
+    for name in ("first", "next", "last"):
+        found = space.write(candidates(apart_keys(part, labels, space, name), nodes, limit, every=name == "last"), f"{name}-pairs")
+        open_keys = found.where(F.col("open").isNotNull()).select(F.col("open").alias("key")).distinct()
+        part = holders if name == "first" else holders.join(open_keys, "key")
+        pairs = found.select("a", "b").distinct()
+        if not pairs.take(1):
+            continue
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        sets = space.write(full_sets(documents, space.write(nodes.join(ends, "node").select("doc_id"), f"{name}-ends"), words), f"{name}-sets")
+        linked = space.write(verified(pairs, sets, limit), f"{name}-links")
+        space.drop(f"{name}-sets")
+        if linked.take(1):
+            links = linked if links is None else links.unionByName(linked)
+            labels = components(as_hubs(links), space, name)
+    if labels is None:
+        labels = nodes.select("node", F.col("node").alias("component"))
     least = space.write(labels.join(nodes.select("node", "least"), "node").groupBy("component").agg(
         F.min("least").alias("component_id")), "least")
     named = space.write(nodes.select("node", "least").join(labels.join(least, "component"), "node", "left").select(
@@ -250,12 +283,13 @@ def one_of_each(documents: DataFrame, words: int = 5, threshold: float = 0.8) ->
     found = similar_documents(documents, words, threshold)
     gone = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
     again = found.groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    gone, again = (space.write(rows.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct(), name)
+    gone, again = (space.write(rows.select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct(), name)
                    for rows, name in ((gone, "gone"), (again, "again")))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash"))
-    left = documents.withColumn("_text", F.xxhash64("text")).join(sized(gone), same, "left_anti")
+    rows = documents.select(F.struct("*").alias("document")).select("document", F.col("document.doc_id").alias("id"), F.xxhash64("document.text").alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("hash") == F.col("gone_hash"))
+    left = rows.join(sized(gone), same, "left_anti")
     once, repeated = (left.join(sized(again), same, how) for how in ("left_anti", "left_semi"))
-    return once.unionByName(repeated.dropDuplicates(["doc_id", "_text"])).drop("_text")
+    return once.unionByName(repeated.dropDuplicates(["id", "hash"])).select("document.*")
 
 
 def as_hubs(links: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tatlens.llm.tables import Workspace
@@ -19,26 +19,30 @@ from tatlens.llm.tables import Workspace
 BLOCK = ("key", "low", "high")
 
 
+def same_holders() -> list[Column]:
+    """Two 64-bit hashes over all nodes that hold a key; together with their number and extremes they tell groups of holders apart."""
+    return [F.bit_xor(F.xxhash64("node")).alias("_one"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("_two")]
+
+
 def shared_keys(keys: DataFrame, space: Workspace, name: str = "members", merge: bool = False) -> DataFrame:
     """Of distinct (key, node) rows, those whose key several nodes hold, with the number of holders as `size`.
 
     With `merge`, keys that exactly the same nodes hold become one key: they would bring the same pairs together.
     Holders count as the same if their number, their extremes and two 64-bit hashes over all of them agree.
     """
-    holders = [F.min("node").alias("_least"), F.max("node").alias("_most"), F.bit_xor(F.xxhash64("node")).alias("_one"),
-               F.bit_xor(F.xxhash64("node", F.lit(1))).alias("_two")] if merge else []
+    holders = [F.min("node").alias("_least"), F.max("node").alias("_most"), *same_holders()] if merge else []
     held = keys.groupBy("key").agg(F.count("node").alias("size"), *holders).where(F.col("size") > 1)
     if merge:
         held = held.groupBy("size", "_least", "_most", "_one", "_two").agg(F.min("key").alias("key")).select("key", "size")
     return space.write(keys.join(space.write(held, f"{name}-keys"), "key"), name)
 
 
-def in_blocks(members: DataFrame, limit: int = 1024) -> DataFrame:
+def in_blocks(members: DataFrame, limit: int = 1024, *more: str) -> DataFrame:
     """Members (key, node, size) as blocks: `own` is the member's part, `low` and `high` the parts of the block."""
     parts = F.ceil(F.col("size") / limit).cast("int")
     own = F.pmod(F.xxhash64("node", "key"), parts).cast("int")
     return members.withColumn("own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1))).select(
-        "key", F.least("own", "_other").alias("low"), F.greatest("own", "_other").alias("high"), "own", "node")
+        "key", F.least("own", "_other").alias("low"), F.greatest("own", "_other").alias("high"), "own", "node", *more)
 
 
 def gathered(blocks: DataFrame) -> DataFrame:
