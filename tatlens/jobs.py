@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tatlens.config import run_config
 from tatlens.plans import fact as FT
-from tatlens.plans import graph, models, refresh
+from tatlens.plans import graph, history, models, planning, refresh
 from tatlens.plans import journey as J
 from tatlens.plans import logistics as L
 from tatlens.plans import orders as O
@@ -523,12 +523,10 @@ def publish_fact(spark: SparkSession, source_dir: str, target: str, fmt: str = "
                  dynamic: bool = False) -> None:
     """Build the fact and publish it by placement date in large files.
 
-    ``dynamic`` replaces only the dates present, each rebuilt as a whole; the
-    default replaces the target.
+    ``dynamic`` replaces only placement dates inside the window, with the same
+    rows as a full publish; the default replaces the target.
     """
     src, run = _open(spark, source_dir)
-    if dynamic:
-        run = refresh.whole_dates(src, run)
     fact = FT.priority_delivery_fact(src, run)
     sinks.compact_write(refresh.from_cutoff(fact, run) if dynamic else fact, target, "dt", fmt=fmt, dynamic=dynamic)
 
@@ -609,8 +607,7 @@ def refresh_fact_partitions(spark: SparkSession, source_dir: str, target: str, s
                             fmt: str = "parquet") -> None:
     """Rebuild and replace only the fact partitions touched by rows loaded since ``since``."""
     src, run = _open(spark, source_dir)
-    whole = refresh.whole_dates(src, run)
-    fact = refresh.from_cutoff(refresh.refreshed_partitions(src, whole, since), whole)
+    fact = refresh.from_cutoff(refresh.refreshed_partitions(src, run, since), run)
     sinks.compact_write(fact, target, "dt", fmt=fmt, dynamic=True)
 
 
@@ -829,3 +826,36 @@ def current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     target = new_run_dir(spark, "current_orders")
     upsert_current_orders(spark, src["order_facts"], target)
     return sinks.read_snapshot(spark, target, order_facts_current(spark, source_dir).schema)
+
+
+# ---------------------------------------------------------------- planning and history
+
+def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status periods of every order: loads before the window are merged into the stored table first, then the window's."""
+    src, run = _open(spark, source_dir)
+    facts, table = src["order_facts"].select("order_id", "order_status", "dt"), new_run_dir(spark, "order_status_history")
+    recent = F.col("dt") >= F.lit(run.cutoff)
+    history.merge_loads(spark, facts.where(~recent), table)
+    return history.merge_loads(spark, facts.where(recent), table)
+
+
+def stage_sla_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time share per carrier, supplier city and the stage that overran most."""
+    src, run, rows = _cohort_rows(spark, source_dir)
+    seconds = planning.stage_seconds(L.attach_warehouse(rows, src["warehouse_orders"], run))
+    target = new_run_dir(spark, "stage_sla_breakdown")
+    sinks.stage_table(seconds, target)
+    return planning.stage_sla_breakdown(spark.read.schema(seconds.schema).parquet(target))
+
+
+def jit_stock_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products whose stocking would have spared most priority orders their just-in-time procurement."""
+    src, run = _open(spark, source_dir)
+    return planning.jit_stock_gaps(planning.missing_products(
+        G.priority_order_cohort(src["order_facts"], run), src["notes"], src["note_logs"], src["child_orders"], run))
+
+
+def priority_order_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected priority orders per delivery city for each day of a week."""
+    src, run = _open(spark, source_dir)
+    return planning.priority_order_forecast(G.priority_order_cohort(src["order_facts"], run), run)

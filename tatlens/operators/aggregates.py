@@ -60,3 +60,25 @@ def nearest_rank_percentile(df: DataFrame, keys: list[str], value: str, pct: int
     if count_name:
         cols.append(F.col("__n").cast("long").alias(count_name))
     return out.select(*cols, name)
+
+
+def exact_medians(df: DataFrame, key: str, value: str, name: str, low_bits: int = 12) -> DataFrame:
+    """Exact median of whole numbers per key, as twice the median so that it stays whole.
+
+    Equal values are counted first.  A coarse count by the values' high bits then finds the one or two ranges that hold the
+    middle, and only their values are ranked: no task ever holds all values of a key.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(key, F.col(value).cast("long").alias("__v")).agg(
+        F.count(F.lit(1)).alias("__c")).withColumn("__r", F.shiftright("__v", low_bits))
+    up_to = Window.partitionBy(key).orderBy("__r").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = counts.groupBy(key, "__r").agg(F.sum("__c").alias("__rows")).withColumn("__to", F.sum("__rows").over(up_to)).withColumn(
+        "__n", F.sum("__rows").over(Window.partitionBy(key)))
+    low, high = F.expr("(__n + 1) div 2"), F.expr("__n div 2 + 1")
+    before = F.col("__to") - F.col("__rows")
+    middle = ranges.where(((before < low) & (F.col("__to") >= low)) | ((before < high) & (F.col("__to") >= high))).select(
+        F.col(key).alias("__k"), F.col("__r").alias("__q"), before.alias("__before"), "__n")
+    within = Window.partitionBy(key, "__r").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.join(middle, F.col(key).eqNullSafe(F.col("__k")) & (F.col("__r") == F.col("__q"))).withColumn(
+        "__to", F.col("__before") + F.sum("__c").over(within))
+    return ranked.groupBy(key).agg((F.min(F.when(F.col("__to") >= low, F.col("__v"))) + F.min(
+        F.when(F.col("__to") >= high, F.col("__v")))).alias(name))

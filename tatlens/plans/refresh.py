@@ -10,7 +10,6 @@ is semi-joins on keys, so only key columns of the new rows are shuffled.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -69,22 +68,12 @@ def touched_dates(src, run: RunConfig, since: _dt.date) -> DataFrame:
     return reduce(DataFrame.unionByName, [h.select("dt") for h in hit]).distinct()
 
 
-def whole_dates(src, run: RunConfig) -> RunConfig:
-    """The run with its window moved back to the first placement date of its cohort.
+def from_cutoff(fact: DataFrame, run: RunConfig) -> DataFrame:
+    """Fact rows whose placement date can be replaced as a whole, and those without one.
 
-    Orders placed before the cutoff but loaded after it are only a part of
-    their date.  With the longer window every date from the new cutoff on is
-    complete, so replacing its partition loses no order.
+    An order is never loaded before it is placed, so all orders placed inside the window were loaded inside it. Of earlier
+    dates the window holds only late rows; replacing them would lose the orders published before.
     """
-    placed = F.to_date("order_placed_at")
-    first = G.priority_order_cohort(src["order_facts"], run).agg(F.min(placed)).first()[0]
-    if first is None or first >= run.cutoff:
-        return run
-    return replace(run, lookback_days=(run.run_date - first).days)
-
-
-def from_cutoff(fact: DataFrame, run: RunConfig) -> DataFrame:
-    """Fact rows placed inside the window, and those without a placement date."""
     return fact.where(F.col("dt").isNull() | (F.col("dt") >= F.lit(run.cutoff)))
 
 

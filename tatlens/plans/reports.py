@@ -408,7 +408,7 @@ def recent(df: DataFrame, run: RunConfig) -> DataFrame:
 
 
 def breach_driver_attribution(stage_rows: DataFrame) -> DataFrame:
-    """For breached rows: the stage that ran longest beyond its usual (median) length.
+    """For breached rows: the stage that ran longest beyond its usual (median) length, NULL if none did.
 
     Usual lengths are approximate medians over all delivered rows, computed
     in one aggregation and attached as a one-row side.
@@ -420,7 +420,7 @@ def breach_driver_attribution(stage_rows: DataFrame) -> DataFrame:
     j = breached.join(F.broadcast(med), "__one")
     excess = F.array(*[F.struct((F.col(s) - F.col(f"__m_{s}")).alias("excess"), F.lit(s).alias("stage"))
                        for s in STAGES])
-    top = F.array_max(F.filter(excess, lambda e: e["excess"].isNotNull()))
+    top = F.array_max(F.filter(excess, lambda e: e["excess"] > 0))
     out = j.select("order_id", "shipment_id", *STAGES, top.alias("__top"))
     return out.select("order_id", "shipment_id", F.col("__top.stage").alias("driver_stage"),
                       F.col("__top.excess").alias("excess_minutes"), *STAGES)

@@ -63,7 +63,7 @@ def test_attribution_matches_brute_force(spark, sf001):
     for r in rows:
         if r.breached_flag != 1:
             continue
-        cands = [(r[s] - medians[s], s) for s in STAGES if r[s] is not None]
+        cands = [(r[s] - medians[s], s) for s in STAGES if r[s] is not None and r[s] > medians[s]]
         best = max(cands) if cands else (None, None)
         want.append((r.order_id, r.shipment_id, best[1], None if best[0] is None else round(best[0], 6)))
     got = [(r.order_id, r.shipment_id, r.driver_stage, None if r.excess_minutes is None else round(r.excess_minutes, 6))

@@ -142,6 +142,24 @@ def test_dynamic_publish_keeps_published_orders(spark, sf001, scratch_dir):
     assert before and before <= after
 
 
+def test_dynamic_publish_equals_a_full_one(spark, sf0001, scratch_dir):
+    """Orders placed before the window, one of them with a wrong date in 1970, change neither the rows nor the reach of a dynamic run."""
+    source = os.path.join(scratch_dir, "sources")
+    os.mkdir(source)
+    for name in set(os.listdir(sf0001)) - {"order_facts.parquet"}:
+        os.symlink(f"{sf0001}/{name}", f"{source}/{name}")
+    orders = spark.read.parquet(f"{sf0001}/order_facts.parquet")
+    early = orders.where("dt >= '2024-02-01'").limit(40).withColumn("order_placed_at", F.expr(
+        "CASE WHEN hash(order_id) % 2 = 0 THEN TIMESTAMP_NTZ '1970-01-01 08:00:00' ELSE TIMESTAMP_NTZ '2023-12-30 08:00:00' END"))
+    early = early.withColumn("flash_priority_delivery_flag", F.lit(1)).withColumn("mercury_client", F.lit("MP")).withColumn("order_category", F.lit("B2C"))
+    orders.unionByName(early).write.parquet(f"{source}/order_facts.parquet")
+    for name, dynamic in (("full", False), ("dynamic", True)):
+        jobs.publish_fact(spark, source, f"{scratch_dir}/{name}", dynamic=dynamic)
+    full, dynamic = (spark.read.parquet(f"{scratch_dir}/{name}") for name in ("full", "dynamic"))
+    assert full.where("dt < '2024-01-01'").count() >= 40 and dynamic.where("dt < '2024-01-01'").count() == 0
+    assert bag(full.where("dt >= '2024-01-01'").collect()) == bag(dynamic.select(*full.columns).collect())
+
+
 def test_compact_write_creates_a_table(spark):
     sinks.compact_write(_rows(spark, ["2024-01-01", "2024-01-02"]), "compacted_orders")
     assert spark.table("compacted_orders").count() == 2
