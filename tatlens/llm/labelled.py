@@ -22,3 +22,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
     picked = space.write(known.where(F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
                          .coalesce(1), f"sample-{label}")
     return documents.select("doc_id", "text").join(picked, "doc_id").select("text", "label")
+
+
+def text_sample(documents: DataFrame, usable: Column, max_rows: int) -> DataFrame:
+    """About `max_rows` texts of the usable documents, chosen by a hash of their id."""
+    known = documents.where(usable & F.col("text").isNotNull())
+    share = min(1.0, max_rows / max(known.count(), 1))
+    return known.where(F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1 << 40)) < int(share * (1 << 40))).select("text")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tatlens.llm.tables import Workspace, read_table, schema_with
+from tatlens.llm.tables import Workspace, read_table, schema_with, unused
 
 BLANKS = b" \t\n\x0b\x0c\r"
 
@@ -108,10 +108,11 @@ def remove_repeated_lines(documents: DataFrame, min_docs: int = 3, min_chars: in
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch).select("doc_id", "key"))
     held = runs.held(min_docs)
-    gone = (lines.join(held, "key").where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
-            .groupBy(F.col("doc_id").alias("_gone_id")).agg(F.collect_set("key").alias("_gone")))
     given = documents.drop("n_lines", "n_dropped")
-    joined = given.join(gone, given["doc_id"].eqNullSafe(gone["_gone_id"]), "left").drop("_gone_id")
+    gone_id, gone_keys = unused(given, "gone_id"), unused(given, "gone")
+    gone = (lines.join(held, "key").where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
+            .groupBy(F.col("doc_id").alias(gone_id)).agg(F.collect_set("key").alias(gone_keys)))
+    joined = given.join(gone, given["doc_id"].eqNullSafe(gone[gone_id]), "left").drop(gone_id)
     at, text_at = len(given.columns), given.columns.index("text")
     names = [*given.columns, "n_lines", "n_dropped"]
 

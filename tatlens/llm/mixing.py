@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tatlens.llm.tables import Workspace, read_table
+from tatlens.llm.tables import Workspace, read_table, without
 
 #: At most 100 times so many documents of a source are large: targets under a hundredth of the source count as that.
 LARGE = 1000
@@ -91,16 +91,18 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.
              .where(F.floor(fraction * F.col("_place") + start) > F.floor(fraction * (F.col("_place") - 1) + start))
              .groupBy(F.col("_source").alias("_drawn_source")).agg(F.collect_set("doc_id").alias("_drawn")))
     rates = space.write(rates.join(drawn, rates["_source"].eqNullSafe(drawn["_drawn_source"]), "left").drop("_drawn_source"), "draws")
-    kept = documents.drop(*RESULTS)
     more = F.when(large, F.coalesce(F.array_contains("_drawn", F.col("doc_id")), F.lit(False))).otherwise(uniform("doc_id") < fraction)
-    return kept.withColumn("size", word_count()).join(rates, kept["source"].eqNullSafe(rates["_source"]), "left").select(
-        *kept.columns, "size", "source_size", "target", (F.floor("_rate") + more.cast("long")).alias("copies"))
+    rows = documents.select(F.struct("*").alias("document")).select(
+        "document", "document.doc_id", "document.source", word_count("document.text").alias("size"))
+    return rows.join(rates, rows["source"].eqNullSafe(rates["_source"]), "left").select(
+        *[F.col(f"document.`{c}`") for c in documents.columns if c not in RESULTS],
+        "size", "source_size", "target", (F.floor("_rate") + more.cast("long")).alias("copies"))
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:
     """Every document as many times as the mix takes it, without the columns of the decision."""
-    return mixed.where(F.col("copies") > 0).withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).drop("_copy", *RESULTS)
+    return mixed.where(F.col("copies") > 0).select(
+        F.explode(F.array_repeat(F.struct(*without(mixed, *RESULTS)), F.col("copies").cast("int"))).alias("document")).select("document.*")
 
 
 def source_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:

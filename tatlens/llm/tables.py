@@ -22,6 +22,14 @@ def without(df: DataFrame, *names: str) -> list[Column]:
     return [df[f"`{c}`"] for c in df.columns if c not in names]
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """The name, made longer until no column of the table has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def schema_with(df: DataFrame, **added: T.DataType) -> T.StructType:
     """The table's schema with further columns; a column of the same name makes way."""
     kept = [f for f in df.schema.fields if f.name not in added]

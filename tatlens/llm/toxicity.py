@@ -4,16 +4,19 @@ Many simple voters look at a text: groups of insult words and patterns in their
 use. A generative label model (two classes of vote vectors with one covariance)
 estimates by expectation-maximisation how accurate each voter is and how voters
 depend on each other, which gives every document a probability. A linear
-classifier over single words then learns those probabilities and scores any text,
-so words that no voter knows can count as well.
+classifier over single words then learns those probabilities and scores any text.
 
-The word groups start from `INSULTS` and grow by words that the labelled documents
-tie to toxic text, in any language; beginnings of words count like words. Fitting uses a bounded sample of labelled
-documents (`max_rows`); words are compared by hash, A-Z as a-z.
+The voters' words are those that labelled documents tie to toxic text, in any
+language, and those of a `lexicon` if the caller has one; beginnings of words count
+like words. The label model judges unlabelled documents too, so the classifier
+also learns insults that stand beside known ones but in no labelled text. Fitting
+uses bounded samples of labelled and of all documents (`max_rows` each); words are
+compared by hash, A-Z as a-z.
 
 Defined cases: a null or wordless text gets the score of a text without any known
-word; without toxic labels only `INSULTS` vote and count; repeated rows get the same
-score. Columns of the input stay, except those named like a result column.
+word; without toxic labels only the `lexicon` votes, and without that every text gets
+one low score; repeated rows get the same score; an empty table gives an empty result.
+Columns of the input stay, except those named like a result column.
 """
 
 from __future__ import annotations
@@ -29,10 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tatlens.llm.bytetext import ALPHANUMERIC, FOLDED, Texts, member, prefix_hash, slices, span_hash, words
-from tatlens.llm.labelled import labelled_sample
+from tatlens.llm.labelled import labelled_sample, text_sample
 from tatlens.llm.tables import Workspace, read_table, remainder, schema_with, share
 
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 #: Lengths in bytes of the word beginnings that count as terms of their own; they catch compounds and endings.
 BEGINNINGS = (4, 5, 6)
 GROUPS = 10
@@ -50,7 +52,8 @@ def terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hashed(names: tuple[str, ...]) -> np.ndarray:
-    return terms(next(slices(pa.array([" ".join(names)]))))[0][:: 1 + len(BEGINNINGS)]
+    """Ascending hashes of whole words."""
+    return np.unique(terms(next(slices(pa.array([" ".join(names)]))))[0][:: 1 + len(BEGINNINGS)])
 
 
 def counted(batch: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -78,8 +81,8 @@ class Votes:
         return votes
 
 
-def label_model(votes: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """Posterior chance of the positive class for each row of votes.
+def label_model(votes: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, float]:
+    """Weights and bias that turn a row of votes into the log odds of the positive class.
 
     Class means hold the voters' accuracies, the shared covariance their correlations.
     """
@@ -91,8 +94,13 @@ def label_model(votes: np.ndarray, rounds: int = 30) -> np.ndarray:
         a, b = votes - high, votes - low
         spread = ((a * chance[:, None]).T @ a + (b * (1 - chance)[:, None]).T @ b) / len(votes) + 0.02 * np.eye(votes.shape[1])
         weight = np.linalg.solve(spread, high - low)
-        chance = 1 / (1 + np.exp(-np.clip((votes - (high + low) / 2) @ weight + np.log(share / (1 - share)), -30, 30)))
-    return chance
+        bias = float(np.log(share / (1 - share)) - (high + low) @ weight / 2)
+        chance = logistic(votes @ weight + bias)
+    return weight, bias
+
+
+def logistic(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
 @dataclass
@@ -109,7 +117,7 @@ class ToxicityModel:
         return 1 / (1 + float(np.exp(-min(max(total, -30.0), 30.0))))
 
 
-def linked_terms(sample: DataFrame, usual: float, space: Workspace) -> tuple[np.ndarray, np.ndarray]:
+def linked_terms(sample: DataFrame, usual: float, space: Workspace, name: str) -> tuple[np.ndarray, np.ndarray]:
     """Terms that stand mostly in toxic documents, ascending, and how surely each does.
 
     The measure is a likelihood ratio against the usual share of toxic documents; it must exceed
@@ -125,7 +133,7 @@ def linked_terms(sample: DataFrame, usual: float, space: Workspace) -> tuple[np.
                 np.bincount(place, minlength=len(found)))], ["term", "toxic", "total"])
 
     terms = space.write(sample.mapInArrow(tally, "term long, toxic double, total long").groupBy("term").agg(
-        F.sum("toxic").alias("toxic"), F.sum("total").alias("total")), "terms")
+        F.sum("toxic").alias("toxic"), F.sum("total").alias("total")), name)
     share = F.least(F.col("toxic") / F.col("total"), F.lit(1 - 1e-9))
     sure = F.col("total") * (share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual)))
     found = terms.where(F.col("toxic") >= 0.8 * F.col("total")).select("term", sure.alias("sure")).where(
@@ -135,45 +143,69 @@ def linked_terms(sample: DataFrame, usual: float, space: Workspace) -> tuple[np.
     return term[order], found["sure"].to_numpy()[order]
 
 
-def fit_toxicity(sample: DataFrame, space: Workspace) -> ToxicityModel:
-    """Fit on (text, label) rows; a text that repeats counts once. Only counts of insults come to the driver."""
-    sample = space.write(sample.withColumn("_text", F.xxhash64("text")).dropDuplicates(["_text"]).drop("_text"), "sample")
-    seeds = np.sort(hashed(INSULTS))
-    usual = sample.agg(F.avg("label")).first()[0]
-    if usual in (None, 0.0, 1.0):
-        return ToxicityModel(seeds, np.full(len(seeds), 2.0), -2.5)
-    strong, sure = linked_terms(sample, usual, space)
-    order = np.argsort(np.argsort(-sure))
+def fit_toxicity(sample: DataFrame, space: Workspace, pool: DataFrame | None = None, lexicon: tuple[str, ...] = ()) -> ToxicityModel:
+    """Fit on (text, label) rows and on the texts of `pool`, by default those of the sample; a text that repeats counts once.
+
+    Only votes and counts of insults come to the driver.
+    """
+    sample = space.write(sample.groupBy(F.xxhash64("text").alias("name")).agg(
+        F.first("text").alias("text"), F.max("label").cast("double").alias("label")).drop("name"), "sample")
+    texts = sample.select("text") if pool is None else space.write(
+        pool.groupBy(F.xxhash64("text").alias("name")).agg(F.first("text").alias("text")).drop("name"), "pool")
+    seeds, usual = hashed(lexicon) if lexicon else np.zeros(0, np.uint64), sample.agg(F.avg("label")).first()[0]
+    strong, sure = linked_terms(sample, usual, space, "labelled-terms") if 0 < (usual or 0) < 1 else (seeds[:0], np.zeros(0))
     kept, first = np.unique(np.concatenate((strong, seeds)), return_index=True)
-    group = np.concatenate((1 + order % GROUPS, np.zeros(len(seeds), np.int64)))[first]
-    votes = Votes(kept, group)
+    if not len(kept):
+        return ToxicityModel(kept, np.zeros(0), -2.5)
+    voters = Votes(kept, np.concatenate((1 + np.argsort(np.argsort(-sure)) % GROUPS, np.zeros(len(seeds), np.int64)))[first])
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, given = [], []
+            given = [voters(own, counts) for own, counts in counted(batch.column(0))]
+            yield pa.RecordBatch.from_arrays([pa.array(given, pa.list_(pa.float64()))], ["votes"])
+
+    votes = texts.mapInArrow(vote, "votes array<double>").toArrow()["votes"]
+    if not len(votes):
+        return ToxicityModel(kept, np.full(len(kept), 2.0), -2.5)
+    weight, bias = label_model(np.stack(votes.to_numpy()))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            odds = np.asarray([voters(own, counts) @ weight + bias for own, counts in counted(batch.column(0))])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(logistic(odds))], ["text", "label"])
+
+    judged = space.write(texts.mapInArrow(judge, "text string, label double"), "judged")
+    usual = judged.agg(F.avg("label")).first()[0]
+    return fit_classifier(judged, np.union1d(kept, linked_terms(judged, usual, space, "judged-terms")[0]))
+
+
+def fit_classifier(judged: DataFrame, known: np.ndarray) -> ToxicityModel:
+    """Logistic regression of the labels, chances from 0 to 1, on the counts of the known terms."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, values = [], []
             for own, counts in counted(batch.column(0)):
-                known = member(own, votes.words)
-                given.append(votes(own, counts))
-                found.append((np.searchsorted(votes.words, own[known]), np.log1p(counts[known])))
+                held = member(own, known)
+                places.append(np.searchsorted(known, own[held]))
+                values.append(np.log1p(counts[held]))
             yield pa.RecordBatch.from_arrays([
-                pa.array(given, pa.list_(pa.float64())), pa.array([f[0] for f in found], pa.list_(pa.int64())),
-                pa.array([f[1] for f in found], pa.list_(pa.float64()))], ["votes", "terms", "counts"])
+                batch.column(1), pa.array(places, pa.list_(pa.int64())), pa.array(values, pa.list_(pa.float64()))], ["label", "terms", "counts"])
 
-    found = sample.mapInArrow(vote, "votes array<double>, terms array<long>, counts array<double>").toArrow()
-    docs = len(found)
-    chance = label_model(np.stack(found["votes"].to_numpy()))
+    found = judged.mapInArrow(count, "label double, terms array<long>, counts array<double>").toArrow()
+    docs, chance = len(found), found["label"].to_numpy()
     column = np.concatenate(found["terms"].to_numpy()).astype(np.int64)
     value = np.concatenate(found["counts"].to_numpy())
     row = np.repeat(np.arange(docs), [len(x) for x in found["terms"].to_numpy()])
-    weights, bias = np.zeros(len(kept)), -2.0
-    square = np.full(len(kept) + 1, 1e-8)
+    weights, bias = np.zeros(len(known)), -2.0
+    square = np.full(len(known) + 1, 1e-8)
     for _ in range(400):
-        error = chance - 1 / (1 + np.exp(-np.clip(bias + np.bincount(row, value * weights[column], docs), -30, 30)))
-        up = np.append(np.bincount(column, error[row] * value, len(kept)) / docs - 1e-5 * weights, error.mean())
+        error = chance - logistic(bias + np.bincount(row, value * weights[column], docs))
+        up = np.append(np.bincount(column, error[row] * value, len(known)) / docs - 1e-5 * weights, error.mean())
         square += up * up
         step = 0.3 * up / np.sqrt(square)
         weights, bias = weights + step[:-1], bias + step[-1]
-    return ToxicityModel(kept, weights, float(bias))
+    return ToxicityModel(known, weights, float(bias))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -203,5 +235,6 @@ def toxicity_scores(spark: SparkSession, sf_dir: str, max_rows: int = 20000) ->
     held_out = remainder(F.col("doc_id"), 5) == 0
     space = Workspace(spark, "toxicity")
     sample = labelled_sample(documents, read_table(spark, sf_dir, "labels"), "toxic", ~held_out, max_rows, space)
-    return score_toxicity(documents, fit_toxicity(sample, space)).select(
+    pool = text_sample(documents, ~held_out, max_rows)
+    return score_toxicity(documents, fit_toxicity(sample, space, pool)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -8,7 +8,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tatlens.llm.decontaminate import find_items, remove_items
 from tatlens.llm.embedding_dedup import near_embeddings
 from tatlens.llm.jaccard_join import one_of_each, similar_documents
@@ -19,7 +21,7 @@ from tatlens.llm.mixing import mix_sources, repeat_documents
 from tatlens.llm.quality import quality_scores
 from tatlens.llm.repeated_passages import remove_repeated_passages
 from tatlens.llm.tables import Workspace
-from tatlens.llm.toxicity import toxicity_scores
+from tatlens.llm.toxicity import fit_toxicity, score_toxicity, toxicity_scores
 from tatlens.llm.url_filters import filter_captures
 
 DOCS = "doc_id long, text string, source string, size string"
@@ -110,11 +112,44 @@ def test_languages(spark, sf001):
     assert {r.lang_pred for r in identify_languages(odd, fit_languages(documents)).collect()} == {"und"}
 
 
-@pytest.mark.parametrize(("scores", "label", "least"), [(toxicity_scores, "toxic", 0.9), (quality_scores, "quality", 0.97)])
-def test_held_out_accuracy(spark, sf001, scores, label, least):
+@pytest.mark.parametrize(("scores", "label", "recall", "precision"), [(toxicity_scores, "toxic", 0.6, 0.95), (quality_scores, "quality", 0.97, 0.97)])
+def test_held_out_recall_and_precision(spark, sf001, scores, label, recall, precision):
     labels = {r.doc_id: r[label] for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
-    rows = [r for r in scores(spark, sf001).collect() if r.held_out and labels.get(r.doc_id) is not None]
-    assert rows and np.mean([r.predicted == labels[r.doc_id] for r in rows]) >= least
+    rows = [(r.predicted, labels[r.doc_id]) for r in scores(spark, sf001).collect() if r.held_out and labels.get(r.doc_id) is not None]
+    right = rows.count((1, 1))
+    assert right >= recall * sum(y for _, y in rows) > 0 and right >= precision * sum(x for x, _ in rows)
+
+
+def test_insults_are_learnt_beside_known_ones(spark):
+    """No labelled text holds "snorf"; unlabelled texts hold two of four insults each. The insults are made up for the test."""
+    pairs = [("blarg", "grumf"), ("grumf", "zwock"), ("zwock", "blarg")]
+    more = [*pairs, ("snorf", "blarg"), ("grumf", "snorf"), ("snorf", "zwock")]
+    insulting = lambda seed, own: f"{prose(seed, 20)} {' '.join(own)} {' '.join(own)}"
+    labelled = [(insulting(i, pairs[i % 3]), 1) for i in range(30)] + [(prose(100 + i, 20), 0) for i in range(60)] + [(None, 0), ("", 0)]
+    pool = [(insulting(200 + i, more[i % 6]),) for i in range(60)] + [(prose(300 + i, 20),) for i in range(300)]
+    model = fit_toxicity(spark.createDataFrame(labelled, "text string, label int"), Workspace(spark, "toxicity"), spark.createDataFrame(pool, "text string"))
+    texts = [(1, "you snorf, snorf, snorf"), (2, "you BLARG, blarg zwock"), (3, prose(999, 20)), (4, None), (5, "")]
+    got = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()}
+    assert min(got[1], got[2]) > 0.5 > max(got[3], got[4], got[5]) and got[3] == got[4] == got[5]
+
+
+def test_toxicity_without_labels(spark):
+    none = spark.createDataFrame([], "text string, label int")
+    texts = spark.createDataFrame([(1, "a blarg text"), (2, "a text"), (3, None)], "doc_id long, text string")
+    for lexicon, pool in (((), None), (("blarg",), None)):
+        got = {r.doc_id: r.score for r in score_toxicity(texts, fit_toxicity(none, Workspace(spark, "toxicity"), pool, lexicon)).collect()}
+        assert got[2] == got[3] < 0.5 and (got[1] > got[2]) == bool(lexicon)
+
+
+def test_columns_with_inner_names_stay(docs):
+    """Names that the operators use inside come back with the input's values."""
+    names = ("gone", "gone_id", "_rate", "_source", "_drawn", "document", "_copy")
+    given = docs.select("doc_id", "text", "source", *[F.lit(n).alias(n) for n in names])
+    for result in (remove_repeated_lines(given), mix_sources(given), repeat_documents(mix_sources(given)), one_of_each(given)):
+        rows = result.select(*names).distinct().collect()
+        assert [tuple(r) for r in rows] == [names]
+    empty = given.limit(0)
+    assert not [r for result in (remove_repeated_lines(empty), mix_sources(empty), one_of_each(empty)) for r in result.collect()]
 
 
 def test_url_filters(spark):
@@ -133,3 +168,15 @@ def test_keys_with_the_same_holders_are_merged(spark):
     rows = [(1, 10), (1, 11), (2, 10), (2, 11), (3, 10), (3, 11), (3, 12), (4, 12)]
     merged = shared_keys(spark.createDataFrame(rows, "key long, node long"), Workspace(spark, "merged-keys"), merge=True)
     assert sorted((r.key, r.node, r.size) for r in merged.collect()) == [(1, 10, 2), (1, 11, 2), (3, 10, 3), (3, 11, 3), (3, 12, 3)]
+
+
+def test_stages_keep_every_column(spark, docs, tmp_path):
+    """Columns named like an operator's own come through each stage, from an empty table too."""
+    names = ["size", "score", "hits", "items", "n_words", "n_lines", "copies", "others", "gone"]
+    given = docs.select("doc_id", "text", "source", F.length("text").alias("n_chars"), *[F.lit(n).alias(n) for n in names])
+    spark.createDataFrame([(1, prose(11, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, 0, 1)], "doc_id long, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        result = stage(spark, given, str(tmp_path))
+        assert result.schema.names == given.schema.names and [tuple(r) for r in result.select(*names).distinct().collect()] == [tuple(names)], name
+        assert not result.where(F.length("text") != F.col("n_chars")).count() and stage(spark, given.limit(0), str(tmp_path)).count() == 0, name
