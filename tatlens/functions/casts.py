@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tatlens.functions._util import as_col
 
 
-def decimal_text(c) -> Column:
-    """A numeric id as plain decimal text (so numeric and text ids join as text)."""
-    return as_col(c).cast("string")
+def decimal_text(c, length: int = 100) -> Column:
+    """A number or id as plain text (so numeric and text ids join as text), cut at `length` characters."""
+    return F.substring(as_col(c).cast("string"), 1, length)
 
 
 def truncate_to_int(c) -> Column:

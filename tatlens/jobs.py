@@ -389,7 +389,7 @@ def ucode_availability_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_guarantee_credits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Child orders paid the priority guarantee more than once."""
     src, run = _open(spark, source_dir)
-    return R.duplicate_guarantee_credits(O.wallet_credits(src["wallet_txns"], run), src["wallet_txns"])
+    return R.duplicate_guarantee_credits(O.guarantee_payouts(src["wallet_txns"], run))
 
 
 def cancellation_timing(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -63,16 +63,18 @@ def priority_fees(legacy_orders: DataFrame, child_orders: DataFrame, run: RunCon
     return union_all(legacy, child, PRIORITY_FEES)
 
 
-def wallet_credits(wallet_txns: DataFrame, run: RunConfig) -> DataFrame:
-    """Guarantee payouts and the child order each names (text after the last blank)."""
+def guarantee_payouts(wallet_txns: DataFrame, run: RunConfig) -> DataFrame:
+    """Wallet transactions that pay the guarantee, with the child order each names (text after the last blank)."""
     return partition_lookback(wallet_txns, run.cutoff).where(
         (F.col("reason") == C.GUARANTEE_REASON) & (F.col("is_credit") == 1)
         & F.col("reason_info").contains(C.GUARANTEE_PHRASE)
-    ).select(
-        F.col("id").alias("txn_id"),
-        F.col("vendor_order_id").alias("parent_order_id"),
-        F.substring_index("reason_info", " ", -1).alias("child_order_id"),
-    )
+    ).withColumn("child_order_id", F.substring_index("reason_info", " ", -1))
+
+
+def wallet_credits(wallet_txns: DataFrame, run: RunConfig) -> DataFrame:
+    """Guarantee payouts and the orders they belong to."""
+    return guarantee_payouts(wallet_txns, run).select(
+        F.col("id").alias("txn_id"), F.col("vendor_order_id").alias("parent_order_id"), "child_order_id")
 
 
 def cashback_records(legacy_orders: DataFrame, child_orders: DataFrame, credits: DataFrame,

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tatlens.config import RunConfig
 from tatlens.functions import parse_text_time
@@ -18,6 +19,7 @@ ROW_COUNT_SOURCES = ("order_facts", "shipments", "trip_tasks", "trip_task_logs",
 # (source, key column, text time column) scanned for unparsable times.
 TEXT_TIME_COLUMNS = (("trip_tasks", "task_id", "created_on"), ("trip_task_logs", "id", "created_on"),
                      ("first_mile_logs", "id", "created_on"), ("notes", "id", "create_time"))
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def lookback_boundary_check(src, run: RunConfig, names=DATED_SOURCES) -> DataFrame:
@@ -34,19 +36,32 @@ def lookback_boundary_check(src, run: RunConfig, names=DATED_SOURCES) -> DataFra
     return reduce(DataFrame.unionByName, [one(n) for n in names])
 
 
+def row_hash(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes that together stand for a whole row.
+
+    Spark's hash skips NULLs, so each column's NULL flag is hashed too, and nested columns are hashed as JSON.
+    """
+    exact = {"timestampFormat": MICROSECONDS, "timestampNTZFormat": MICROSECONDS, "ignoreNullFields": "false"}
+    parts = []
+    for field in df.schema.fields:
+        column = df[f"`{field.name}`"]
+        nested = isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
+        parts += [column.isNull(), F.to_json(column, exact) if nested else column]
+    return [F.xxhash64(F.lit(seed), *parts).alias(f"__h{seed}") for seed in (1, 2)]
+
+
 def source_row_counts(src, names=ROW_COUNT_SOURCES) -> DataFrame:
     """Per source and load date: rows, distinct whole rows and rows with a NULL first column.
 
-    Whole rows are counted per value first (one shuffle per source), then
-    summed per date.
+    Rows are counted per 128-bit hash first (one shuffle of hashes per source, not of rows), then summed per date.
     """
     def one(name: str) -> DataFrame:
         df = src[name]
-        first = df.columns[0]
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__c"))
+        per_row = df.select("dt", df[f"`{df.columns[0]}`"].isNull().alias("__null"), *row_hash(df)).groupBy(
+            "dt", "__null", "__h1", "__h2").agg(F.count(F.lit(1)).alias("__c"))
         return per_row.groupBy("dt").agg(
             F.sum("__c").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
-            F.sum(F.when(F.col(first).isNull(), F.col("__c")).otherwise(0)).cast("long").alias("null_first"),
+            F.sum(F.when(F.col("__null"), F.col("__c")).otherwise(0)).cast("long").alias("null_first"),
         ).select(F.lit(name).alias("source_table"), "dt", "rows", "distinct_rows", "null_first")
     return reduce(DataFrame.unionByName, [one(n) for n in names])
 

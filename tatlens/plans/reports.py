@@ -351,13 +351,10 @@ def ucode_availability_rate(matched_checks: DataFrame) -> DataFrame:
         "ever_green", F.when(F.col("available") > 0, 1).otherwise(0))
 
 
-def duplicate_guarantee_credits(credits: DataFrame, wallet_txns: DataFrame) -> DataFrame:
+def duplicate_guarantee_credits(payouts: DataFrame) -> DataFrame:
     """Child orders paid the guarantee more than once."""
-    t = wallet_txns.select(F.col("id").alias("txn_id"), "amount", "created_at")
-    r = credits.join(t, "txn_id")
-    exact = F.col("amount").cast("decimal(38,6)")
-    out = r.groupBy("child_order_id").agg(
-        F.count(F.lit(1)).alias("credits"), F.sum(exact).cast("double").alias("total_amount"),
+    out = payouts.groupBy("child_order_id").agg(
+        F.count(F.lit(1)).alias("credits"), F.sum(F.col("amount").cast("decimal(38,6)")).cast("double").alias("total_amount"),
         F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
     return out.where(F.col("credits") >= 2)
 
@@ -490,13 +487,12 @@ def fact_row_reconciliation(cohort: DataFrame, fact: DataFrame) -> DataFrame:
     An order is multiplied when it has more fact rows than cohort rows, i.e.
     some side (shipments, fees, cashback, warehouse) matched it more than once.
     """
-    c = cohort.groupBy(F.to_date("order_placed_at").alias("dt"), "order_id").agg(F.count(F.lit(1)).alias("c"))
-    f = fact.groupBy("dt", "order_id").agg(F.count(F.lit(1)).alias("f"))
-    j = c.join(f, ["dt", "order_id"], "left")
+    every = cohort.select(F.to_date("order_placed_at").alias("dt"), "order_id", F.lit(1).alias("c"), F.lit(0).alias("f")).unionByName(
+        fact.select("dt", "order_id", F.lit(0).alias("c"), F.lit(1).alias("f")))
+    j = every.groupBy("dt", "order_id").agg(F.sum("c").alias("c"), F.sum("f").alias("f")).where(F.col("c") > 0)
     out = j.groupBy(F.col("dt").alias("placed_date")).agg(
         F.sum("c").cast("long").alias("cohort_rows"), F.count(F.lit(1)).alias("cohort_orders"),
-        F.sum(F.coalesce(F.col("f"), F.lit(0))).cast("long").alias("fact_rows"),
-        _count_if(F.col("f") > F.col("c")).alias("multiplied_orders"))
+        F.sum("f").cast("long").alias("fact_rows"), _count_if(F.col("f") > F.col("c")).alias("multiplied_orders"))
     return out.withColumn("fanout", F.col("fact_rows") / F.col("cohort_rows"))
 
 
