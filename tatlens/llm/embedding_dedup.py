@@ -1,10 +1,12 @@
 """Near-duplicate embeddings by Euclidean (p-stable) hashing with exact cosine checks.
 
 Vectors are scaled to length one, projected on random directions and cut into steps
-of fixed width; `projections` steps make one key, and `tables` independent keys let
-close vectors meet at least once. Whoever shares a key is compared exactly, in blocks.
-With the default setting a pair with cosine 0.93 is missed in 3 of 1,000 cases and one
-with 0.96 in fewer than 1 of 100,000. Equal vectors are compared once.
+of fixed width; several steps make one key, and independent keys (tables) let close
+vectors meet at least once. Whoever shares a key is compared exactly, in blocks.
+Keys get longer as the most frequent label gets more vectors, so that a vector meets
+about as many strangers in each table of a large corpus as of a small one, and tables
+are added so that near pairs meet as surely as before: a pair with cosine 0.93 is missed in 3 of
+1,000 cases and one with 0.96 in fewer than 1 of 100,000. Equal vectors are compared once.
 
 Only vectors with equal, non-null labels are compared. Defined cases: a vector that is
 null, zero, or holds null or non-finite numbers links with nothing, and so do vectors of
@@ -14,6 +16,7 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +33,22 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def step_agreement(cosine: float, width: float) -> float:
+    """The chance that two vectors of length one fall into the same step of a random projection."""
+    ratio = width / math.sqrt(max(2 - 2 * cosine, 1e-6))
+    return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-ratio * ratio / 2))
+
+
+def key_shape(vectors: int, threshold: float = 0.93, width: float = 1.5, missed: float = 0.003) -> tuple[int, int]:
+    """Tables and projections for so many vectors of one label.
+
+    Unrelated vectors (cosine 0) that share a given key stay at about one in `vectors`, with eight
+    projections at least; the tables follow from the share of pairs at the threshold that may be missed.
+    """
+    projections = max(8, math.ceil(math.log(max(vectors, 1)) / -math.log(step_agreement(0.0, width))))
+    return math.ceil(math.log(missed) / math.log1p(-step_agreement(threshold, width) ** projections)), projections
+
+
 def hash_vectors(vectors: np.ndarray, labels: np.ndarray, tables: int, projections: int, width: float, seed: int) -> np.ndarray:
     """One key per vector and table; the label is part of it."""
     draw = np.random.default_rng((seed, vectors.shape[1]))
@@ -42,8 +61,7 @@ def hash_vectors(vectors: np.ndarray, labels: np.ndarray, tables: int, projectio
     return key.view(np.int64)
 
 
-def near_embeddings(vectors: DataFrame, threshold: float = 0.93, tables: int = 32, projections: int = 8, width: float = 1.5,
-                    seed: int = 11) -> DataFrame:
+def near_embeddings(vectors: DataFrame, threshold: float = 0.93, width: float = 1.5, seed: int = 11) -> DataFrame:
     """Per row of (vec_id, embedding, label): vec_id, n_links, component_id and kept (the smallest id of its component)."""
     space = Workspace(vectors.sparkSession, "embeddings")
     sound = (F.col("label").isNotNull() & (F.size("embedding") > 0)
@@ -51,6 +69,8 @@ def near_embeddings(vectors: DataFrame, threshold: float = 0.93, tables: int = 3
              & F.exists("embedding", lambda x: x != 0))
     node = F.when(F.coalesce(sound, F.lit(False)), F.xxhash64("label", F.transform("embedding", lambda x: x + F.lit(0.0))))
     rows = space.write(vectors.select("vec_id", "label", "embedding", node.alias("node")), "rows")
+    largest = rows.where(F.col("node").isNotNull()).select("label", "node").distinct().groupBy("label").count().agg(F.max("count")).first()[0]
+    tables, projections = key_shape(largest or 0, threshold, width)
     distinct = rows.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("least"), F.first("label").alias("label"), F.first("embedding").alias("embedding"))
 

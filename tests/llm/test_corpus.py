@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tatlens.llm.decontaminate import find_items, remove_items
-from tatlens.llm.embedding_dedup import near_embeddings
+from tatlens.llm.embedding_dedup import hash_vectors, key_shape, near_embeddings, unit
 from tatlens.llm.jaccard_join import one_of_each, similar_documents
 from tatlens.llm.language import fit_languages, identify_languages
 from tatlens.llm.line_dedup import remove_repeated_lines
@@ -104,6 +104,23 @@ def test_embeddings(spark):
     assert [got[i][1] for i in range(43)] == near.argmax(axis=1).tolist() and all(got[i] == (0, i) for i in range(90, 94))
 
 
+def test_strangers_met_stay_level_and_near_vectors_meet():
+    """Random vectors of one label share keys with about as many others at any size; pairs at the threshold nearly always share one."""
+    draw, met = np.random.default_rng(8), []
+    for count in (2000, 8000, 32000):
+        tables, projections = key_shape(count)
+        keys = hash_vectors(unit(draw.standard_normal((count, 64))), np.zeros(count), tables, projections, 1.5, 11)
+        sizes = [np.unique(k, return_counts=True)[1] for k in keys.T]
+        met.append(sum(int((s * (s - 1)).sum()) for s in sizes) / count / tables)
+    assert max(met) < 3
+    one, other = unit(draw.standard_normal((4000, 64))), draw.standard_normal((4000, 64))
+    other = unit(other - (other * one).sum(axis=1, keepdims=True) * one)
+    for count in (100, 8000, 10**6):
+        shape = key_shape(count)
+        a, b = (hash_vectors(v, np.zeros(4000), *shape, 1.5, 11) for v in (one, 0.93 * one + np.sqrt(1 - 0.93**2) * other))
+        assert (a == b).any(axis=1).mean() > 0.98
+
+
 def test_languages(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = identify_languages(documents.where("doc_id % 5 = 0"), fit_languages(documents.where("doc_id % 5 > 0"))).collect()
