@@ -4,9 +4,12 @@ A line's key is a 128-bit hash of the line without outer white space and with
 A-Z in lower case. Keys live in levelled sorted runs: each batch of documents
 adds one run (key, number of documents, largest doc_id) sorted by key, and once
 a level holds `fanout` runs they are merged into one run of the next level.
-A batch is filtered by merge-anti-joining its lines with the runs, so lines
-already held by enough documents go. Only keys and ids are compared; texts are
-shuffled once, when the decisions return to them.
+`remove_known_lines` takes a corpus that arrives batch by batch: a batch's lines
+are merge-anti-joined with the runs of all earlier batches, then its own run is
+added; earlier texts are never read again. `remove_repeated_lines` takes a whole
+corpus, where the last holder keeps a line, so its runs are complete before any line
+goes. Only keys and ids are compared; texts are shuffled once, when the decisions
+return to them.
 
 Defined cases: a null or empty text is one empty line and stays as it is; lines
 with keys under `min_chars` code points always stay; rows that share a doc_id
@@ -57,18 +60,33 @@ def line_keys(documents: DataFrame, min_chars: int) -> DataFrame:
 
 
 class LineRuns:
-    """Levelled sorted runs of line keys in a shared folder."""
+    """Levelled sorted runs of line keys in a shared folder.
 
-    def __init__(self, space: Workspace, fanout: int = 4) -> None:
+    `index` lists the runs' paths by level. A later job that gets it goes on from there; runs that an index
+    has named are never deleted here, so a job that fails can start again from the last index.
+    """
+
+    def __init__(self, space: Workspace, fanout: int = 4, index: list[list[str]] | None = None) -> None:
         self.space, self.fanout, self.made = space, fanout, 0
-        self.levels: list[list[tuple[str, DataFrame]]] = []
+        self.levels = [list(level) for level in index or []]
+        self._unnamed: dict[str, str] = {}
+
+    def index(self) -> list[list[str]]:
+        self._unnamed.clear()
+        return [list(level) for level in self.levels]
 
     def _store(self, run: DataFrame, level: int) -> None:
         name = f"run-{self.made}"
         self.made += 1
         while len(self.levels) <= level:
             self.levels.append([])
-        self.levels[level].append((name, self.space.write(run.sortWithinPartitions("key"), name)))
+        self.space.write(run.sortWithinPartitions("key"), name)
+        path = f"{self.space.folder}/{name}"
+        self._unnamed[path] = name
+        self.levels[level].append(path)
+
+    def _open(self, paths: list[str]) -> list[DataFrame]:
+        return [self.space.spark.read.parquet(path) for path in paths]
 
     @staticmethod
     def _merged(runs: Iterable[DataFrame]) -> DataFrame:
@@ -85,14 +103,15 @@ class LineRuns:
         level = 0
         while len(self.levels[level]) >= self.fanout:
             old, self.levels[level] = self.levels[level], []
-            self._store(self._merged(run for _, run in old), level + 1)
-            for name, _ in old:
-                self.space.drop(name)
+            self._store(self._merged(self._open(old)), level + 1)
+            for path in old:
+                if path in self._unnamed:
+                    self.space.drop(self._unnamed.pop(path))
             level += 1
 
     def held(self, min_docs: int) -> DataFrame:
         """Keys that at least `min_docs` documents hold, with the document that keeps the line."""
-        runs = [run for level in self.levels for _, run in level]
+        runs = self._open([path for level in self.levels for path in level])
         return self.space.write(self._merged(runs).where(F.col("n_docs") >= min_docs).drop("n_docs"), f"held-{self.made}")
 
 
@@ -108,10 +127,29 @@ def remove_repeated_lines(documents: DataFrame, min_docs: int = 3, min_chars: in
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch).select("doc_id", "key"))
     held = runs.held(min_docs)
+    gone = lines.join(held, "key").where(~F.col("doc_id").eqNullSafe(F.col("last_doc"))).select("doc_id", "key")
+    return cut_lines(documents, gone, min_chars)
+
+
+def remove_known_lines(documents: DataFrame, runs: LineRuns, min_docs: int = 3, min_chars: int = 20) -> DataFrame:
+    """A new batch without the lines that at least `min_docs` documents of earlier batches hold; then its lines join the runs.
+
+    A document's rows must all come in one batch. Adds `n_lines` (lines before) and `n_dropped`.
+    """
+    lines = runs.space.write(line_keys(documents, min_chars), f"lines-{runs.made}")
+    if not any(runs.levels):
+        runs.add(lines)
+        return cut_lines(documents, lines.limit(0), min_chars)
+    held = runs.held(min_docs).hint("merge")
+    runs.add(lines.join(held, "key", "left_anti"))  # keys that are held already need no further count
+    return cut_lines(documents, lines.join(held, "key", "left_semi"), min_chars)
+
+
+def cut_lines(documents: DataFrame, gone: DataFrame, min_chars: int) -> DataFrame:
+    """Documents without the lines that (doc_id, key) rows name."""
     given = documents.drop("n_lines", "n_dropped")
     gone_id, gone_keys = unused(given, "gone_id"), unused(given, "gone")
-    gone = (lines.join(held, "key").where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
-            .groupBy(F.col("doc_id").alias(gone_id)).agg(F.collect_set("key").alias(gone_keys)))
+    gone = gone.groupBy(F.col("doc_id").alias(gone_id)).agg(F.collect_set("key").alias(gone_keys))
     joined = given.join(gone, given["doc_id"].eqNullSafe(gone[gone_id]), "left").drop(gone_id)
     at, text_at = len(given.columns), given.columns.index("text")
     names = [*given.columns, "n_lines", "n_dropped"]

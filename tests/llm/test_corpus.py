@@ -15,7 +15,7 @@ from tatlens.llm.decontaminate import find_items, remove_items
 from tatlens.llm.embedding_dedup import hash_vectors, key_shape, near_embeddings, unit
 from tatlens.llm.jaccard_join import one_of_each, similar_documents
 from tatlens.llm.language import fit_languages, identify_languages
-from tatlens.llm.line_dedup import remove_repeated_lines
+from tatlens.llm.line_dedup import LineRuns, remove_known_lines, remove_repeated_lines
 from tatlens.llm.linking import shared_keys
 from tatlens.llm.mixing import mix_sources, repeat_documents
 from tatlens.llm.quality import quality_scores
@@ -51,6 +51,23 @@ def test_lines(docs):
     assert got[(4, 1, 0)] is None and got[(6, 2, 0)] == "  \n "
 
 
+def test_lines_of_later_batches(spark):
+    """Every batch loses the lines that two earlier documents hold; runs outlive the job that wrote them and are merged on the way."""
+    line = lambda n: f"This is shared line number {n}."
+    batches = [[(1, line(1)), (2, line(1) + "\n" + line(2))], [(3, f" {line(1).upper()}\n{line(2)}"), (4, None)], [(5, line(2) + "\nown"), (5, line(3))],
+               [], [(6, line(3) + "\n" + line(3)), (7, line(3))], [(8, f"{line(1)}\n{line(2)}\n{line(3)}\nshort")]]
+    kept, index = {}, None
+    for rows in batches:
+        runs = LineRuns(Workspace(spark, "line-batches"), fanout=2, index=index)
+        for r in remove_known_lines(spark.createDataFrame(rows, "doc_id long, text string"), runs, min_docs=2).collect():
+            kept.setdefault(r.doc_id, []).append((r.text, r.n_dropped))
+        old, index = index, runs.index()
+        assert all(spark.read.parquet(path).columns for level in old or [] for path in level)
+    assert kept == {1: [(line(1), 0)], 2: [(line(1) + "\n" + line(2), 0)], 3: [(line(2), 1)], 4: [(None, 0)], 5: [("own", 1), (line(3), 0)],
+                    6: [(line(3) + "\n" + line(3), 0)], 7: [(line(3), 0)], 8: [("short", 3)]}
+    assert len(index) > 2 and sum(map(len, index)) <= 3
+
+
 def test_benchmark_passages(spark, docs):
     items = spark.createDataFrame([(1, prose(11, 30)), (1, prose(11, 30)), (2, "SHORT"), (3, None), (None, prose(12, 12))], "item_id long, text string")
     found = {r.doc_id: r for r in find_items(docs, items).collect()}
