@@ -21,6 +21,8 @@ of the input stay, except those named like a result column.
 from __future__ import annotations
 
 import pickle
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from typing import Any
 
@@ -36,93 +38,140 @@ from tatlens.llm.tables import Workspace, read_table, share
 HITS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
-class SuffixAutomaton:
-    """Generalised suffix automaton of word sequences, with the windows that end in each state."""
+class GrowingAutomaton:
+    """States and transitions while items are added; a transition's key is `state << 32 | word number`."""
 
-    def __init__(self, items: Iterable[tuple[Any, np.ndarray]], window: int) -> None:
-        self.next: list[dict[int, int]] = [{}]
-        self.link, self.length = [-1], [0]
-        items = [(item, hashes.tolist()) for item, hashes in items if len(hashes)]
-        for _, sequence in items:
-            last = 0
-            for word in sequence:
-                last = self._extend(last, word)
-        #: By state: lengths of windows that it stands for, each with its items.
-        self.windows: dict[int, dict[int, set]] = {}
-        for item, sequence in items:
-            size, state = min(window, len(sequence)), 0
-            for i, word in enumerate(sequence):
-                state = self.next[state][word]
-                if i + 1 >= size:
-                    at = state
-                    while self.length[self.link[at]] >= size:
-                        at = self.link[at]
-                    self.windows.setdefault(at, {}).setdefault(size, set()).add(item)
-        #: The nearest state with windows, the state itself included, going up by links.
-        self.above = [-1] * len(self.link)
-        for state in sorted(range(1, len(self.link)), key=self.length.__getitem__):
-            self.above[state] = state if state in self.windows else self.above[self.link[state]]
-        pairs = [mix(np.asarray(s[:-1], np.uint64) * np.uint64(3) + np.asarray(s[1:], np.uint64)) for _, s in items]
-        self.pairs = np.unique(np.concatenate([np.zeros(0, np.uint64), *pairs]))
-        self.shortest = min((min(window, len(s)) for _, s in items), default=1)
-        self.single = np.unique(np.asarray([s[0] for _, s in items if min(window, len(s)) == 1], np.uint64))
+    def __init__(self) -> None:
+        self.link, self.length = array("i", [-1]), array("i", [0])
+        self.edges: dict[int, int] = {}
+        #: By state: its newest transition; by transition: its word and the one of the same state before it.
+        self.newest, self.word, self.before = array("i", [-1]), array("i"), array("i")
+
+    def add(self, sequence: list[int]) -> None:
+        """Add an item's word numbers."""
+        last = 0
+        for word in sequence:
+            last = self._extend(last, word)
 
     def _extend(self, last: int, word: int) -> int:
         """Add a word after the string that ends in state `last`; returns the new string's state."""
-        known = self.next[last].get(word)
-        if known is not None and self.length[known] == self.length[last] + 1:
-            return known
+        known = self.edges.get(last << 32 | word)
         if known is not None:
-            return self._split(last, known, word)
-        new = self._state({}, self.length[last] + 1, 0)
+            return known if self.length[known] == self.length[last] + 1 else self._split(last, known, word)
+        new = self._state(self.length[last] + 1, 0)
         at = last
-        while at >= 0 and word not in self.next[at]:
-            self.next[at][word] = new
+        while at >= 0 and (at << 32 | word) not in self.edges:
+            self._connect(at, word, new)
             at = self.link[at]
         if at >= 0:
-            target = self.next[at][word]
+            target = self.edges[at << 32 | word]
             self.link[new] = target if self.length[target] == self.length[at] + 1 else self._split(at, target, word)
         return new
 
-    def _state(self, following: dict[int, int], length: int, link: int) -> int:
-        self.next.append(following)
+    def _state(self, length: int, link: int) -> int:
         self.length.append(length)
         self.link.append(link)
+        self.newest.append(-1)
         return len(self.link) - 1
 
+    def _connect(self, state: int, word: int, target: int) -> None:
+        self.edges[state << 32 | word] = target
+        self.word.append(word)
+        self.before.append(self.newest[state])
+        self.newest[state] = len(self.word) - 1
+
     def _split(self, at: int, target: int, word: int) -> int:
         """Give the strings of `target` that are no longer than those of `at` plus a word their own state."""
-        short = self._state(dict(self.next[target]), self.length[at] + 1, self.link[target])
+        short = self._state(self.length[at] + 1, self.link[target])
+        edge = self.newest[target]
+        while edge >= 0:
+            self._connect(short, self.word[edge], self.edges[target << 32 | self.word[edge]])
+            edge = self.before[edge]
         self.link[target] = short
-        while at >= 0 and self.next[at].get(word) == target:
-            self.next[at][word] = short
+        while at >= 0 and self.edges.get(at << 32 | word) == target:
+            self.edges[at << 32 | word] = short
             at = self.link[at]
         return short
 
-    def matches(self, sequence: list[int]) -> tuple[list[tuple[int, int]], set]:
+
+class SuffixAutomaton:
+    """Generalised suffix automaton of word sequences, with the windows that end in each state, in flat arrays."""
+
+    def __init__(self, items: Iterable[tuple[Any, np.ndarray]], window: int) -> None:
+        items = [(item, hashes) for item, hashes in items if len(hashes)]
+        self.items = [item for item, _ in items]
+        none = np.zeros(0, np.uint64)
+        self.vocabulary = np.unique(np.concatenate([none, *(h for _, h in items)]))
+        grown = GrowingAutomaton()
+        for _, hashes in items:
+            grown.add(np.searchsorted(self.vocabulary, hashes).tolist())
+        self.link, self.length = grown.link, grown.length
+        ends, sizes, owners = array("i"), array("i"), array("i")
+        for number, (_, hashes) in enumerate(items):
+            size, state = min(window, len(hashes)), 0
+            for i, word in enumerate(np.searchsorted(self.vocabulary, hashes).tolist()):
+                state = grown.edges[state << 32 | word]
+                if i + 1 >= size:
+                    at = state
+                    while self.length[self.link[at]] >= size:
+                        at = self.link[at]
+                    ends.append(at)
+                    sizes.append(size)
+                    owners.append(number)
+        keys = np.fromiter(grown.edges.keys(), np.int64, len(grown.edges))
+        targets = np.fromiter(grown.edges.values(), np.int32, len(grown.edges))
+        del grown
+        order = np.argsort(keys)
+        #: Transitions by key, and the states that they lead to.
+        self.keys, self.targets = array("q", keys[order].tobytes()), array("i", targets[order].tobytes())
+        found = np.unique(np.array([ends, sizes, owners], np.int32).reshape(3, -1), axis=1)
+        #: Windows by state: those of state s stand from `first[s]` to `first[s + 1]`.
+        self.sizes, self.owners = array("i", found[1].tobytes()), array("i", found[2].tobytes())
+        self.first = array("i", np.searchsorted(found[0], np.arange(len(self.link) + 1)).astype(np.int32).tobytes())
+        #: The nearest state with windows, the state itself included, going up by links.
+        self.above = array("i", [-1]) * len(self.link)
+        for state in np.argsort(np.asarray(self.length), kind="stable")[1:].tolist():
+            self.above[state] = state if self.first[state] < self.first[state + 1] else self.above[self.link[state]]
+        self.pairs = np.unique(np.concatenate([none, *(mix(h[:-1] * np.uint64(3) + h[1:]) for _, h in items)]))
+        self.shortest = min((min(window, len(h)) for _, h in items), default=1)
+        self.single = np.unique(np.asarray([h[0] for _, h in items if min(window, len(h)) == 1], np.uint64))
+
+    def after(self, state: int, word: int) -> int:
+        """The state that a word leads to, 0 if none."""
+        key = state << 32 | word
+        at = bisect_left(self.keys, key)
+        return self.targets[at] if at < len(self.keys) and self.keys[at] == key else 0
+
+    def matches(self, hashes: np.ndarray) -> tuple[list[tuple[int, int]], set]:
         """Word ranges of all windows in the sequence, overlapping ones joined, and their items."""
         spans: list[tuple[int, int]] = []
-        found: set = set()
+        found: set[int] = set()
+        if not len(self.vocabulary):
+            return spans, found
+        numbers = np.searchsorted(self.vocabulary, hashes)
+        known = self.vocabulary[np.minimum(numbers, len(self.vocabulary) - 1)] == hashes
         state = length = 0
-        for i, word in enumerate(sequence):
-            while state and word not in self.next[state]:
+        for i, word in enumerate(np.where(known, numbers, len(self.vocabulary)).tolist()):
+            following = self.after(state, word)
+            while state and not following:
                 state = self.link[state]
                 length = self.length[state]
-            state = self.next[state].get(word, 0)
+                following = self.after(state, word)
+            state = following
             length = length + 1 if state else 0
             at, longest = self.above[state], 0
             while at >= 0:
-                for size, items in self.windows[at].items():
-                    if size <= length:
-                        longest = max(longest, size)
-                        found |= items
+                for k in range(self.first[at], self.first[at + 1]):
+                    if self.sizes[k] <= length:
+                        longest = max(longest, self.sizes[k])
+                        found.add(self.owners[k])
                 at = self.above[self.link[at]]
             if longest:
                 start = i + 1 - longest
                 while spans and spans[-1][1] >= start:
                     start = min(start, spans.pop()[0])
                 spans.append((start, i + 1))
-        return spans, found
+        return spans, {self.items[number] for number in found}
 
     def candidates(self, hashes: np.ndarray) -> np.ndarray:
         """Words that may lie in a window: those in a known pair with a neighbour, or items by themselves."""
@@ -181,7 +230,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, window: int = 10, par
                         spans, seen = [], set()
                         for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
                             if b - a >= own.shortest:
-                                more, new = own.matches(hashes[first + a : first + b].tolist())
+                                more, new = own.matches(hashes[first + a : first + b])
                                 spans += [(a + x, a + y) for x, y in more]
                                 seen |= new
                         if spans:

@@ -6,8 +6,10 @@ excess of capped sources goes to the others by weight. With a source's rate
 (target / size) every document is taken floor(rate) times, plus once more with
 probability equal to the fraction, decided by a seeded hash of its id. The few
 documents that each hold over 1/`LARGE` of their source's target would make the
-sum swing, so they share one hash-seeded draw per source: evenly spaced places
-in order of size get the copy, each document still with the same probability.
+sum swing, so they share hash-seeded draws: evenly spaced places in order of size
+get the copy, each document still with the same probability. A draw takes
+documents of similar size that together fill about `DRAW` copies; those too large
+for that share one draw per source.
 Only built-in DataFrame functions run; the sources' table has one row per source.
 
 Defined cases: a null source is a source of its own, last in order; a null or
@@ -26,6 +28,8 @@ from tatlens.llm.tables import Workspace, read_table, without
 
 #: At most 100 times so many documents of a source are large: targets under a hundredth of the source count as that.
 LARGE = 1000
+#: Copies that the documents of one draw fill, so that a source's large documents spread over many tasks.
+DRAW = 64
 RESULTS = ("size", "source_size", "target", "copies")
 
 
@@ -80,21 +84,26 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.
         F.col("source").alias("_source"), "source_size", "target",
         F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("_rate")), "rates")
     fraction = F.col("_rate") - F.floor("_rate")
-    large = F.col("size") * LARGE > F.greatest(F.col("target"), F.col("source_size") / 100)
+    room = F.greatest(F.col("target"), F.col("source_size") / 100)
+    large = F.col("size") * LARGE > room
 
     def uniform(*by: str) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), *by), F.lit(1 << 52)) / float(1 << 52)
 
-    place = F.row_number().over(Window.partitionBy("_source").orderBy(F.desc("size"), "doc_id"))
-    start = uniform("_source")
-    drawn = (sized.join(rates, sized["source"].eqNullSafe(rates["_source"])).where(large).withColumn("_place", place)
-             .where(F.floor(fraction * F.col("_place") + start) > F.floor(fraction * (F.col("_place") - 1) + start))
-             .groupBy(F.col("_source").alias("_drawn_source")).agg(F.collect_set("doc_id").alias("_drawn")))
-    rates = space.write(rates.join(drawn, rates["_source"].eqNullSafe(drawn["_drawn_source"]), "left").drop("_drawn_source"), "draws")
+    band = F.ceil(F.log2(F.greatest(F.col("size"), F.lit(1))))
+    draws = F.floor(room / (DRAW * F.pow(F.lit(2.0), band)))
+    draw = F.when(draws > 1, (band + 1) * (1 << 40) + F.floor(uniform("doc_id", "size") * draws)).otherwise(0)
+    place = F.row_number().over(Window.partitionBy("_source", "_draw").orderBy(F.desc("size"), "doc_id"))
+    start = uniform("_source", "_draw")
+    drawn = space.write(
+        sized.join(rates, sized["source"].eqNullSafe(rates["_source"])).where(large).withColumn("_draw", draw).withColumn("_place", place)
+        .where(F.floor(fraction * F.col("_place") + start) > F.floor(fraction * (F.col("_place") - 1) + start))
+        .groupBy(F.col("_source").alias("_drawn_source"), F.col("_draw").alias("_drawn_in")).agg(F.collect_set("doc_id").alias("_drawn")), "drawn")
     more = F.when(large, F.coalesce(F.array_contains("_drawn", F.col("doc_id")), F.lit(False))).otherwise(uniform("doc_id") < fraction)
     rows = documents.select(F.struct("*").alias("document")).select(
         "document", "document.doc_id", "document.source", word_count("document.text").alias("size"))
-    return rows.join(rates, rows["source"].eqNullSafe(rates["_source"]), "left").select(
+    rated = rows.join(rates, rows["source"].eqNullSafe(rates["_source"]), "left").withColumn("_draw", draw)
+    return rated.join(drawn, rated["_source"].eqNullSafe(drawn["_drawn_source"]) & (rated["_draw"] == drawn["_drawn_in"]), "left").select(
         *[F.col(f"document.`{c}`") for c in documents.columns if c not in RESULTS],
         "size", "source_size", "target", (F.floor("_rate") + more.cast("long")).alias("copies"))
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tatlens.llm.decontaminate import find_items, remove_items
+from tatlens.llm.decontaminate import SuffixAutomaton, find_items, remove_items
 from tatlens.llm.embedding_dedup import hash_vectors, key_shape, near_embeddings, unit
 from tatlens.llm.jaccard_join import one_of_each, similar_documents
 from tatlens.llm.language import fit_languages, identify_languages
@@ -77,6 +77,25 @@ def test_benchmark_passages(spark, docs):
     assert not [r for r in find_items(cleaned, items).collect() if r.hits] and cleaned.columns == docs.columns
 
 
+@pytest.mark.parametrize("window", [1, 2, 4])
+def test_windows_of_few_words(window):
+    """Few different words make many overlapping windows; each must be found with all of its items."""
+    draw = np.random.default_rng(window)
+    for _ in range(60):
+        items = [(n, draw.integers(0, 4, draw.integers(0, 12)).astype(np.uint64)) for n in range(6)]
+        text = draw.integers(0, 5, 40).astype(np.uint64)
+        hit, found = np.zeros(len(text), bool), set()
+        for item, words in items:
+            size = min(window, len(words))
+            for i in range(len(words) - size + 1 if size else 0):
+                for j in range(len(text) - size + 1):
+                    if (text[j : j + size] == words[i : i + size]).all():
+                        hit[j : j + size] = True
+                        found.add(item)
+        spans, names = SuffixAutomaton(items, window).matches(text)
+        assert names == found and {i for a, b in spans for i in range(a, b)} == set(np.flatnonzero(hit).tolist())
+
+
 def test_similar_documents(docs):
     got = {r.doc_id: r.component_id for r in similar_documents(docs).collect()}
     assert (got[1], got[2], got[3], got[20], got[21], got[4], got[5]) == (1, 1, 1, 20, 20, 4, 5)
@@ -96,8 +115,9 @@ def test_repeated_passages(docs):
         for i in range(len(text) - 399):
             if starts[text[i : i + 400]] > 1:
                 gone[i : i + 400] = True
-        expected.append((doc, len(text), int(gone.sum()), hashlib.sha256(np.frombuffer(text, np.uint8)[~gone].tobytes()).hexdigest()))
-    got = [(r.doc_id, r.n_bytes, r.n_removed, hashlib.sha256(r.kept).hexdigest()) for r in remove_repeated_passages(docs).collect()]
+        spans = int((np.diff(np.concatenate(([0], gone.astype(int)))) == 1).sum())
+        expected.append((doc, len(text), int(gone.sum()), spans, hashlib.sha256(np.frombuffer(text, np.uint8)[~gone].tobytes()).hexdigest()))
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in remove_repeated_passages(docs).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str) and sum(r[2] for r in got) > 0
 
 
@@ -109,6 +129,17 @@ def test_mix_reaches_targets(docs):
     assert repeat_documents(mix_sources(docs)).count() == sum(r.copies for r in rows)
 
 
+def test_large_documents_share_draws(spark):
+    """500 documents of 3 sizes fill each source: all are large, and the taken words still meet the targets closely."""
+    rows = [(i, " ".join("a" * (1 + i % 3) for _ in range(20 * 2 ** (i % 3))), f"s{i % 2}") for i in range(1000)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(7)).collect()
+    taken, target = defaultdict(int), {}
+    for r in mixed:
+        taken[r.source] += r["size"] * r.copies
+        target[r.source] = r.target
+    assert len(mixed) == 1000 and all(abs(taken[s] / target[s] - 1) < 0.03 for s in target)
+
+
 def test_embeddings(spark):
     draw = np.random.default_rng(4)
     base = draw.standard_normal((30, 16))
