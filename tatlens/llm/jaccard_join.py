@@ -9,6 +9,12 @@ many more, finer orders at once: a sketch holds one bit per fine slice, slices t
 equal bits, and a pair with more unequal bits than shingles it may differ in is dropped. Only
 what passes all orders is verified on the full sets.
 
+Shingles that many documents hold, such as those of a licence text, are left out of the slices: two
+sets differ in no more shingles without them, so the same number of slices agrees. Where that
+leaves a set with so many empty slices that all agreeing ones may be empty, its slices with
+all shingles are keys too. Which shingles count as common is learnt from a sample of at most
+`SAMPLE_DOCUMENTS` documents; it only decides how many candidates there are, never which links are found.
+
 Equal sets are one node from the start. Groups of documents that may all be alike are
 joined in steps: a spanning forest of the candidates under a share of the orders, then one
 under all of them, then what is left. Every step looks only at slices whose holders are
@@ -23,17 +29,19 @@ empty result. `similar_documents` ignores other columns, `one_of_each` keeps the
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tatlens.llm.bytetext import NOT_SPACE, mix, shingle_sets, slices, word_hashes
+from tatlens.llm.bytetext import NOT_SPACE, member, mix, shingle_sets, slices, word_hashes
 from tatlens.llm.linking import components, each_block, gathered, in_blocks, same_holders, tree
-from tatlens.llm.tables import Workspace, read_table
+from tatlens.llm.tables import Workspace, read_table, share
 
 GROWTH = 1.5
 #: Bits of the shortest and the longest sketches.
@@ -42,6 +50,10 @@ LEAST_BITS, MOST_BITS = 512, 65536
 FIRST_SHARE = 8
 #: Pairs per node up to which a block puts out all of them.
 FEW_PAIRS = 4
+#: Common shingles are those of at least `COMMON` texts among a sixteenth of the documents, up to `SAMPLE_DOCUMENTS` of them.
+SAMPLE_DOCUMENTS, COMMON, MOST_COMMON = 40_000, 3, 250_000
+#: Keys are compared in up to `MOST_PASSES` passes of about `PASS_KEYS`, so that only one pass's shuffle files are on disk.
+PASS_KEYS, MOST_PASSES = 8_000_000, 8
 #: About 16 MB of ids.
 BROADCAST_IDS = 1_000_000
 
@@ -62,23 +74,37 @@ def differing(size: int, threshold: Fraction) -> int:
     return int(size * (1 - threshold) / (1 + threshold))
 
 
-def leading_slices(own: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """A key for the slice that each order puts first, in the set's class and the next if it has partners there."""
+def leading_slices(own: np.ndarray, threshold: Fraction, rare: np.ndarray | None = None) -> np.ndarray:
+    """A key for the slice that each order puts first, in the set's class and the next if it has partners there.
+
+    `rare` are the set's shingles that are not common.
+    """
     size, keys = len(own), []
     first = int(np.searchsorted(CLASSES, size))
-    mixed = mix(own)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed)))
     for c in (first, first + 1) if size >= threshold * (int(CLASSES[first]) + 1) else (first,):
         apart = differing(2 * int(CLASSES[c]), threshold)
         orders = apart + 1 + apart // 20
-        edges = np.searchsorted(own >> np.uint64(32), (np.arange(orders + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(orders))
-        edges[-1] = size
-        key = mix(sums[edges[1:]] - sums[edges[:-1]] + mix(np.arange(orders, dtype=np.uint64) + np.uint64(c << 40)))
-        empty = edges[1:] == edges[:-1]
-        keys.append(key[~empty] if empty.sum() < orders - apart else key)
+        # The set's own partners are no larger than size / threshold, so they agree with it in at least so many slices.
+        agreeing = orders - differing(size + min(int(CLASSES[c]), int(size / threshold)), threshold)
+        if rare is not None and len(rare) < size:
+            key, empty = slice_keys(rare, orders, c)
+            keys.append(key[~empty])
+            if empty.sum() < agreeing:
+                continue
+        key, empty = slice_keys(own, orders, c)
+        keys.append(key[~empty] if empty.sum() < agreeing else key)
     return np.unique(np.concatenate(keys))
 
 
+def slice_keys(own: np.ndarray, orders: int, c: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each slice of a sorted set, and which slices are empty."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(own))))
+    edges = np.searchsorted(own >> np.uint64(32), (np.arange(orders + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(orders))
+    edges[-1] = len(own)
+    key = mix(sums[edges[1:]] - sums[edges[:-1]] + mix(np.arange(orders, dtype=np.uint64) + np.uint64(c << 40)))
+    return key, edges[1:] == edges[:-1]
+
+
 def sketch(own: np.ndarray) -> np.ndarray:
     """Parities of the numbers of shingles in two to four times as many hash classes as there are shingles, as 64-bit words."""
     bits = min(max(LEAST_BITS, 1 << (2 * len(own) - 1).bit_length()), MOST_BITS)
@@ -91,19 +117,38 @@ def folded(words: np.ndarray, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(words.reshape(*words.shape[:-1], -1, size), axis=-2)
 
 
-def shingle_table(documents: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+def common_shingles(documents: DataFrame, words: int) -> np.ndarray:
+    """Hashes of shingles that several texts of a sample hold, ascending; the most common ones, if there are very many."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch.column(0)):
+                found, _ = shingle_sets(*word_hashes(texts, NOT_SPACE), words)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["shingle"])
+
+    part = min(1 / 16, SAMPLE_DOCUMENTS / max(documents.count(), 1))
+    sample = documents.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < int(part * (1 << 40))).distinct()
+    held = sample.mapInArrow(collect, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"))
+    most = held.where(F.col("texts") >= COMMON).orderBy(F.desc("texts"), "shingle").limit(MOST_COMMON)
+    return np.sort(most.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
+
+
+def shingle_table(documents: DataFrame, words: int, threshold: Fraction, common: np.ndarray | None = None) -> DataFrame:
     """Per document its number of shingles, a hash of the whole set (`node`), its keys and its sketch."""
+    shared = share(documents.sparkSession, np.zeros(0, np.uint64) if common is None else common)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pickle.loads(shared.value)
         for batch in batches:
             sizes, nodes, keys, bits = [], [], [], []
             for texts in slices(batch.column(1)):
                 found, ranges = shingle_sets(*word_hashes(texts, NOT_SPACE), words)
+                rare = ~member(found, known)
                 for a, b in zip(ranges[:-1].tolist(), ranges[1:].tolist()):
                     own = found[a:b]
                     sizes.append(b - a)
                     nodes.append(set_hash(own) if b > a else None)
-                    keys.append(leading_slices(own, threshold).view(np.int64) if b > a else None)
+                    keys.append(leading_slices(own, threshold, own[rare[a:b]]).view(np.int64) if b > a else None)
                     bits.append(sketch(own).tobytes() if b > a else None)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
@@ -238,18 +283,29 @@ def sized(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
+def key_holders(every: DataFrame, space: Workspace) -> DataFrame:
+    """The distinct (key, node) rows of keys that several nodes hold."""
+    total = every.where(F.col("node").isNotNull()).agg(F.sum(F.size("keys"))).first()[0] or 0
+    passes, parts = min(MOST_PASSES, 1 + total // PASS_KEYS), []
+    for i in range(passes):
+        keys = every.select(F.explode("keys").alias("key"), "node").where(F.pmod("key", F.lit(passes)) == i)
+        held = keys.groupBy("key").agg(F.min("node").alias("_a"), F.max("node").alias("_b"))
+        shared = space.write(held.where("_a != _b").select("key"), f"shared-{i}")
+        parts.append(space.write(keys.join(shared, "key").distinct(), f"holders-{i}"))
+        space.drop(f"shared-{i}")
+    return reduce(DataFrame.unionByName, parts)
+
+
 def similar_documents(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Per row of (doc_id, text): doc_id, n_shingles, component_id (the smallest doc_id reachable by links) and text_hash."""
     spark, limit = documents.sparkSession, Fraction(threshold).limit_denominator(10000)
     space = Workspace(spark, "jaccard-join")
-    every = space.write(shingle_table(documents, words, limit), "shingles")
+    every = space.write(shingle_table(documents, words, limit, common_shingles(documents, words)), "shingles")
     table = space.write(every.select("doc_id", "text_hash", "n_shingles", "node"), "documents")
     nodes = space.write(every.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.min("doc_id").alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"),
         F.first("doc_id").alias("doc_id")), "nodes")
-    keys = every.select(F.explode("keys").alias("key"), "node")
-    shared = space.write(keys.groupBy("key").agg(F.min("node").alias("_a"), F.max("node").alias("_b")).where("_a != _b").select("key"), "shared")
-    holders = space.write(keys.join(shared, "key").distinct(), "holders")
+    holders = key_holders(every, space)
     space.drop("shingles")
     links, labels = None, None
     part = holders.where(F.pmod("key", F.lit(FIRST_SHARE)) == 0)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tatlens.llm.jaccard_join import apart_keys, candidates, one_of_each, shingle_table, similar_documents
+from tatlens.llm.jaccard_join import apart_keys, candidates, leading_slices, one_of_each, shingle_table, similar_documents
 from tatlens.llm.tables import Workspace
 
+#: The largest hash.
+TOP = np.iinfo(np.uint64).max
+
 
 def edited(base: list[str], changes: int, draw) -> str:
     words = list(base)
@@ -64,6 +69,26 @@ def test_pairs_stay_few_among_texts_that_are_alike_but_not_linked(spark):
     assert candidates(held, nodes, 0.8, every=True).count() < 800
 
 
+def test_unrelated_sets_share_no_key():
+    """Slices that are empty in both sets do not make them candidates."""
+    draw = np.random.default_rng(4)
+    keys = np.concatenate([leading_slices(np.sort(draw.integers(0, TOP, size, np.uint64)), Fraction(4, 5)) for size in range(300, 700)])
+    assert len(np.unique(keys)) == len(keys)
+
+
+def test_common_shingles_lose_no_link():
+    """Sets of which a part, nearly all or all shingles are common still meet those that are alike enough."""
+    draw, limit = np.random.default_rng(6), Fraction(4, 5)
+    for size in (3, 10, 40, 300):
+        for shared in (0.0, 0.3, 0.9, 1.0):
+            one = draw.integers(0, TOP, size, np.uint64)
+            other = np.append(one[: size - size // 10], draw.integers(0, TOP, size // 10, np.uint64))
+            common = one[: int(size * shared)]
+            one, other = np.sort(one), np.sort(other)
+            keys = [leading_slices(x, limit, x[~np.isin(x, common)]) for x in (one, other)]
+            assert len(np.intersect1d(*keys))
+
+
 def test_other_columns_and_repeated_rows(spark):
     rows = [(1, "same text here", "a", "b"), (1, "same text here", "a", "b"), (2, "same text here", None, "c"), (3, None, "d", "e")]
     kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string, _text string, id string"))
