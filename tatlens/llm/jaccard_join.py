@@ -307,7 +307,7 @@ def similar_documents(documents: DataFrame, words: int = 5, threshold: float = 0
         F.first("doc_id").alias("doc_id")), "nodes")
     holders = key_holders(every, space)
     space.drop("shingles")
-    links, labels = None, None
+    labels = None
     part = holders.where(F.pmod("key", F.lit(FIRST_SHARE)) == 0)
     for name in ("first", "next", "last"):
         found = space.write(candidates(apart_keys(part, labels, space, name), nodes, limit, every=name == "last"), f"{name}-pairs")
@@ -321,8 +321,7 @@ def similar_documents(documents: DataFrame, words: int = 5, threshold: float = 0
         linked = space.write(verified(pairs, sets, limit), f"{name}-links")
         space.drop(f"{name}-sets")
         if linked.take(1):
-            links = linked if links is None else links.unionByName(linked)
-            labels = components(as_hubs(links), space, name)
+            labels = joined_labels(labels, linked, space, name)
     if labels is None:
         labels = nodes.select("node", F.col("node").alias("component"))
     least = space.write(labels.join(nodes.select("node", "least"), "node").groupBy("component").agg(
@@ -353,6 +352,19 @@ def as_hubs(links: DataFrame) -> DataFrame:
     return links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("hub")).distinct()
 
 
+def joined_labels(labels: DataFrame | None, links: DataFrame, space: Workspace, name: str) -> DataFrame:
+    """Components (node, component) after further links (a, b). Components are joined as wholes, so earlier links are not read again."""
+    if labels is None:
+        return components(space.write(as_hubs(links), f"{name}-hubs"), space, name)
+    for end in ("a", "b"):
+        known = labels.select(F.col("node").alias(end), "component")
+        links = links.join(known, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    found = components(space.write(as_hubs(links.distinct()), f"{name}-hubs"), space, name)
+    above = found.select(F.col("node").alias("component"), F.col("component").alias("_above"))
+    old = labels.join(above, "component", "left").select("node", F.coalesce("_above", "component").alias("component"))
+    return space.write(old.unionByName(found.join(labels, "node", "left_anti")), f"{name}-labels")
+
+
 def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its number of 3-word shingles and its component of documents with similarity 0.9 or more."""
     return similar_documents(read_table(spark, sf_dir, "documents").select("doc_id", "text"), words=3, threshold=0.9).drop(

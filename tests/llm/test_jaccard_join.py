@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tatlens.llm.jaccard_join import apart_keys, candidates, leading_slices, one_of_each, shingle_table, similar_documents
+from tatlens.llm.jaccard_join import apart_keys, candidates, joined_labels, leading_slices, one_of_each, shingle_table, similar_documents
 from tatlens.llm.tables import Workspace
 
 #: The largest hash.
@@ -89,6 +89,14 @@ def test_common_shingles_lose_no_link():
             assert len(np.intersect1d(*keys))
 
 
+def test_later_links_join_whole_components(spark):
+    space = Workspace(spark, "joined-labels")
+    first, later = (spark.createDataFrame(rows, "a long, b long") for rows in ([(1, 2), (3, 4), (5, 6)], [(2, 4), (7, 8), (6, 9)]))
+    found = joined_labels(joined_labels(None, first, space, "first"), later, space, "later")
+    assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 1), (3, 1), (4, 1), (5, 5), (6, 5), (9, 5), (7, 7), (8, 7)}
+    assert found.count() == 9
+
+
 def test_other_columns_and_repeated_rows(spark):
     rows = [(1, "same text here", "a", "b"), (1, "same text here", "a", "b"), (2, "same text here", None, "c"), (3, None, "d", "e")]
     kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string, _text string, id string"))
